@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from screentime.operators.blocks import counted_frames
+from screentime.operators.blocks import counted_frames, fact_ctes
 from screentime.operators.frames import KEYS
-from screentime.operators.intervals import frames_in_context
+from screentime.operators.grid import grid_ctes
+from screentime.operators.intervals import frames_in_context, interval_ctes
 from screentime.operators.quality import SPECIAL_IDS
+from screentime.operators.sql import with_ctes
 
 SEASON_ID = ["version_season", "castaway_id"]
 
@@ -212,3 +214,161 @@ def rerun_frame_agreement(frames_a: DataFrame, frames_b: DataFrame) -> DataFrame
         F.count(F.when(F.col("_a") == F.col("_b"), 1)).alias("n_equal"),
     )
     return per.withColumn("agreement", (F.col("n_equal") / F.col("n_shared")).cast("double"))
+
+
+# Reference SQL (DuckDB) of the analyses, over the expressions of the frames,
+# intervals, grid and blocks modules.
+NAMED_FACT_SQL = "named AS (SELECT * FROM fact WHERE castaway_id NOT IN ('unknown', 'host', ''))"
+
+SEASON_SCREEN_TOTALS_SQL = with_ctes(
+    """
+SELECT version_season, castaway_id, CAST(sum(screen_time) AS BIGINT) AS total_screen_time, count(*) AS n_episodes,
+       min(episode) AS first_episode, max(episode) AS last_episode
+FROM fact GROUP BY ALL
+""",
+    *fact_ctes(),
+)
+
+EPISODE_SCREEN_SHARE_SQL = with_ctes(
+    """
+SELECT version_season, castaway_id, episode, screen_time,
+       screen_time / sum(screen_time) OVER (PARTITION BY version_season, episode) AS share
+FROM named
+""",
+    *fact_ctes(),
+    NAMED_FACT_SQL,
+)
+
+TOP_SCREEN_TIME_PER_EPISODE_SQL = with_ctes(
+    """
+SELECT * FROM (
+  SELECT version_season, episode, castaway_id, screen_time,
+         CAST(rank() OVER (PARTITION BY version_season, episode ORDER BY screen_time DESC) AS INTEGER) AS rank
+  FROM named)
+WHERE rank <= 3
+""",
+    *fact_ctes(),
+    NAMED_FACT_SQL,
+)
+
+CUMULATIVE_SCREEN_TIME_SQL = with_ctes(
+    """
+SELECT version_season, castaway_id, episode, screen_time,
+       CAST(sum(screen_time) OVER (PARTITION BY version_season, castaway_id ORDER BY episode
+                                   RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+         AS cumulative_screen_time
+FROM fact
+""",
+    *fact_ctes(),
+)
+
+SCREEN_TIME_TREND_SQL = with_ctes(
+    """
+SELECT version_season, castaway_id, episode, screen_time,
+       lag(episode) OVER w AS prev_episode,
+       CAST(screen_time - lag(screen_time) OVER w AS BIGINT) AS delta
+FROM fact
+WINDOW w AS (PARTITION BY version_season, castaway_id ORDER BY episode)
+""",
+    *fact_ctes(),
+)
+
+CAREER_SCREEN_TIME_SQL = with_ctes(
+    """
+SELECT castaway_id, count(DISTINCT version_season) AS n_seasons, CAST(sum(screen_time) AS BIGINT) AS total_screen_time,
+       list_sort(list(DISTINCT version_season)) AS seasons
+FROM fact f
+WHERE EXISTS (SELECT 1 FROM castaways c WHERE c.version_season = f.version_season AND c.castaway_id = f.castaway_id)
+GROUP BY ALL
+""",
+    *fact_ctes(),
+)
+
+VERSION_SUMMARY_SQL = with_ctes(
+    """
+SELECT version, n_seasons, n_episodes, total_screen_time,
+       host / total_screen_time AS host_share, unknown / total_screen_time AS unknown_share
+FROM (
+  SELECT regexp_extract(version_season, '^[A-Za-z]+') AS version,
+         count(DISTINCT version_season) AS n_seasons,
+         count(DISTINCT version_season || '|' || CAST(episode AS VARCHAR)) AS n_episodes,
+         CAST(sum(screen_time) AS BIGINT) AS total_screen_time,
+         coalesce(sum(screen_time) FILTER (WHERE castaway_id = 'host'), 0) AS host,
+         coalesce(sum(screen_time) FILTER (WHERE castaway_id = 'unknown'), 0) AS unknown
+  FROM fact GROUP BY ALL)
+""",
+    *fact_ctes(),
+)
+
+SECONDS_PER_CONFESSIONAL_SQL = with_ctes(
+    """
+SELECT version_season, castaway_id, CAST(s.st AS BIGINT) AS screen_time, CAST(c.n AS BIGINT) AS confessionals,
+       CASE WHEN c.n <> 0 THEN s.st / c.n END AS ratio
+FROM (SELECT version_season, castaway_id, sum(screen_time) AS st FROM fact GROUP BY ALL) s
+JOIN (SELECT version_season, castaway_id, sum(confessional_count) AS n
+      FROM (SELECT DISTINCT * FROM confessionals) GROUP BY ALL) c USING (version_season, castaway_id)
+""",
+    *fact_ctes(),
+)
+
+EPISODE_FACE_COVERAGE_SQL = with_ctes(
+    """
+SELECT e.version_season, e.episode, coalesce(g.n_ticks, 0) AS n_ticks, coalesce(g.n_with_frame, 0) AS n_with_frame,
+       coalesce(g.n_named, 0) AS n_named, CASE WHEN g.n_ticks > 0 THEN g.n_named / g.n_ticks END AS coverage
+FROM eps e
+LEFT JOIN (
+  SELECT version_season, episode, count(*) AS n_ticks, count(*) FILTER (WHERE has_frame) AS n_with_frame,
+         count(*) FILTER (WHERE has_frame AND
+           len(list_filter(ids, lambda x: x IS NOT NULL AND x NOT IN ('unknown', 'host', ''))) > 0) AS n_named
+  FROM gridjoin GROUP BY ALL) g USING (version_season, episode)
+WHERE e.status = 'ok'
+""",
+    *grid_ctes(),
+)
+
+SEGMENTS_SQL = """
+present AS (
+  SELECT DISTINCT version_season, episode, episode_ts, sampling_interval, castaway_id
+  FROM (SELECT version_season, episode, episode_ts, sampling_interval, unnest(ids) AS castaway_id
+        FROM gridjoin WHERE has_frame)
+  WHERE castaway_id IS NOT NULL
+),
+segments AS (
+  SELECT version_season, episode, castaway_id, min(episode_ts) AS start_ts, max(episode_ts) AS end_ts,
+         count(*) AS n_frames, CAST(sum(sampling_interval) AS BIGINT) AS seconds
+  FROM (SELECT *, episode_ts // sampling_interval
+                  - row_number() OVER (PARTITION BY version_season, episode, castaway_id ORDER BY episode_ts) AS run
+        FROM present)
+  GROUP BY version_season, episode, castaway_id, run
+)
+"""
+
+PRESENCE_SEGMENTS_SQL = with_ctes("SELECT * FROM segments", *grid_ctes(), SEGMENTS_SQL)
+
+LONGEST_APPEARANCE_SQL = with_ctes(
+    """
+SELECT version_season, episode, castaway_id, count(*) AS n_segments, max(longest) AS longest_seconds,
+       min(start_ts) FILTER (WHERE seconds = longest) AS longest_start
+FROM (SELECT *, max(seconds) OVER (PARTITION BY version_season, episode, castaway_id) AS longest FROM segments)
+GROUP BY ALL
+""",
+    *grid_ctes(),
+    SEGMENTS_SQL,
+)
+
+RERUN_FRAME_AGREEMENT_SQL = with_ctes(
+    """
+SELECT version_season, episode, count(*) AS n_shared, count(*) FILTER (WHERE a.m = b.m) AS n_equal,
+       count(*) FILTER (WHERE a.m = b.m) / count(*) AS agreement
+FROM (SELECT f.version_season, f.episode, f.episode_ts,
+             list_sort(coalesce(list_filter(f.ids, lambda x: x IS NOT NULL), []::VARCHAR[])) AS m
+      FROM frames f JOIN eps e USING (version_season, episode) WHERE e.status = 'ok') a
+JOIN (SELECT f.version_season, f.episode, f.episode_ts,
+             list_sort(coalesce(list_filter(f.ids, lambda x: x IS NOT NULL), []::VARCHAR[])) AS m
+      FROM r_frames f JOIN r_eps e USING (version_season, episode) WHERE e.status = 'ok') b
+  USING (version_season, episode, episode_ts)
+GROUP BY ALL
+""",
+    *interval_ctes(),
+    *interval_ctes("frame_log_rerun", "r_"),
+)

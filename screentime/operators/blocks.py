@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screentime.operators.frames import KEYS, distinct_frames
+from screentime.operators.grid import grid_ctes
 from screentime.operators.intervals import frames_in_context
+from screentime.operators.sql import with_ctes
 
 FACT_COLUMNS = ["version_season", "castaway_id", "episode", "screen_time"]
 BLOCK_KEYS = ["version_season", "castaway_id", "episode", "blocks"]
@@ -148,27 +150,79 @@ def rounding_gain(log: DataFrame, block_size: int = 5) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): blocks and the fact from the literal grid join.
-BLOCKS_SQL = """
-dets AS (
+# Reference SQL (DuckDB): detections, blocks and the fact from the literal
+# grid join. ``{p}`` prefixes the chain of one log, ``{q}`` the tables of one
+# block size ``{b}``.
+DETS_SQL = """
+{p}dets AS (
   SELECT version_season, episode, episode_ts, sampling_interval, unnest(ids) AS castaway_id
-  FROM gridjoin WHERE has_frame
-),
-blocks AS (
+  FROM {p}gridjoin WHERE has_frame
+)
+"""
+
+BLOCKS_SQL = """
+{p}{q}blocks AS (
   SELECT version_season, castaway_id, episode,
          CAST(floor(episode_ts / {b}) * {b} AS BIGINT) AS blocks,
          CAST(sum(sampling_interval) AS BIGINT) AS screen_blocks
-  FROM dets WHERE castaway_id IS NOT NULL GROUP BY ALL
+  FROM {p}dets WHERE castaway_id IS NOT NULL GROUP BY ALL
 ),
-rounded AS (
+{p}{q}rounded AS (
   SELECT *, CAST(CASE WHEN screen_blocks * 2 >= {b} THEN greatest(screen_blocks, {b})
                       ELSE least(screen_blocks, {b}) END AS BIGINT) AS likely_screen_time
-  FROM blocks
+  FROM {p}{q}blocks
 ),
-fact AS (
+{p}{q}fact AS (
   SELECT version_season, castaway_id, episode, CAST(sum(likely_screen_time) AS BIGINT) AS screen_time
-  FROM rounded GROUP BY ALL
+  FROM {p}{q}rounded GROUP BY ALL
 )
 """
 
-SCREEN_TIME_FACT_SQL = "SELECT version_season, castaway_id, episode, screen_time FROM fact"
+
+def blocks_sql(block_size: int = 5, p: str = "", q: str = "") -> str:
+    return BLOCKS_SQL.format(b=int(block_size), p=p, q=q)
+
+
+def fact_ctes(log: str = "frame_log", block_size: int = 5, p: str = "") -> list[str]:
+    """Every expression from the raw ``log`` to ``{p}fact`` with block size ``block_size``."""
+    return [*grid_ctes(log, p), DETS_SQL.format(p=p), blocks_sql(block_size, p)]
+
+
+SCREEN_TIME_FACT_SQL = with_ctes("SELECT version_season, castaway_id, episode, screen_time FROM fact", *fact_ctes())
+
+BLOCK_COUNT_SQL = with_ctes(
+    "SELECT version_season, castaway_id, episode, blocks, screen_blocks FROM blocks", *fact_ctes()
+)
+
+BLOCK_ROUNDING_SQL = with_ctes(
+    "SELECT version_season, castaway_id, episode, blocks, screen_blocks, likely_screen_time FROM rounded",
+    *fact_ctes(),
+)
+
+BLOCK_SIZE_SENSITIVITY_SQL = with_ctes(
+    """
+SELECT f.version_season, f.castaway_id, f.episode, r.raw_seconds,
+       f.screen_time AS st_5, f30.screen_time AS st_30, f60.screen_time AS st_60
+FROM fact f
+JOIN b30_fact f30 USING (version_season, castaway_id, episode)
+JOIN b60_fact f60 USING (version_season, castaway_id, episode)
+JOIN (SELECT version_season, castaway_id, episode, CAST(sum(screen_blocks) AS BIGINT) AS raw_seconds
+      FROM blocks GROUP BY ALL) r USING (version_season, castaway_id, episode)
+""",
+    *fact_ctes(),
+    blocks_sql(30, q="b30_"),
+    blocks_sql(60, q="b60_"),
+)
+
+ROUNDING_GAIN_SQL = with_ctes(
+    """
+SELECT version_season, castaway_id, episode,
+       CAST(sum(screen_blocks) AS BIGINT) AS raw_seconds,
+       CAST(sum(likely_screen_time) AS BIGINT) AS screen_time,
+       CAST(sum(likely_screen_time) - sum(screen_blocks) AS BIGINT) AS gain,
+       count(*) AS n_blocks,
+       count(*) FILTER (WHERE likely_screen_time > screen_blocks) AS blocks_rounded_up
+FROM rounded GROUP BY ALL
+""",
+    *fact_ctes(),
+)

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentime.operators.blocks import counted_frames
+from screentime.operators.grid import grid_ctes
 from screentime.operators.quality import SPECIAL_IDS
+from screentime.operators.sql import with_ctes
 from screentime.session import checkpoint_root
 
 CHECKPOINT_EVERY = 5
@@ -150,3 +152,47 @@ def co_appearance_rank(
             if change is None or change < tolerance:
                 break
     return ranks.select("version_season", F.col("node").alias("castaway_id"), "rank")
+
+
+# Reference SQL (DuckDB): pairs from the literal grid join, and components as
+# the transitive closure of the strong edges (a recursive expression).
+PAIRS_SQL = """
+people AS (
+  SELECT version_season, episode, sampling_interval,
+         list_sort(list_distinct(list_filter(ids, lambda x: x IS NOT NULL AND x NOT IN ('unknown', 'host', ''))))
+           AS s
+  FROM gridjoin WHERE has_frame
+),
+pairs AS (
+  SELECT version_season, id_a, id_b, CAST(sum(sampling_interval) AS BIGINT) AS shared_seconds,
+         count(*) AS n_frames, count(DISTINCT episode) AS n_episodes
+  FROM (SELECT version_season, episode, sampling_interval, id_a, unnest(list_filter(s, lambda y: y > id_a)) AS id_b
+        FROM (SELECT version_season, episode, sampling_interval, s, unnest(s) AS id_a FROM people))
+  GROUP BY ALL
+)
+"""
+
+CO_APPEARANCE_PAIRS_SQL = with_ctes("SELECT * FROM pairs", *grid_ctes(), PAIRS_SQL)
+
+CO_APPEARANCE_COMPONENTS_SQL = with_ctes(
+    """
+SELECT version_season, node AS castaway_id, min(r) AS component, count(DISTINCT r) AS component_size
+FROM reach GROUP BY ALL
+""",
+    *grid_ctes(),
+    PAIRS_SQL,
+    """
+edges AS (
+  SELECT version_season, id_a AS src, id_b AS dst FROM pairs WHERE shared_seconds >= 60
+  UNION ALL
+  SELECT version_season, id_b, id_a FROM pairs WHERE shared_seconds >= 60
+),
+reach(version_season, node, r) AS (
+  SELECT version_season, src, src FROM edges
+  UNION
+  SELECT reach.version_season, reach.node, edges.dst
+  FROM reach JOIN edges ON reach.version_season = edges.version_season AND reach.r = edges.src
+)
+""",
+    recursive=True,
+)

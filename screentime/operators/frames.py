@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screentime.functions import episode_of, label_id, label_ids, name_problem, second_of, season_of
+from screentime.operators.sql import with_ctes
 
 KEYS = ["version_season", "episode"]
 
@@ -81,36 +82,66 @@ def face_label_ids(log: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) of the parsed, de-duplicated frames, as common table
-# expressions other reference queries start from: ``raw`` (every row, parsed),
-# ``frames`` (distinct parsed frames with ``ids``). DuckDB has no look-around,
-# so the name patterns use capture groups and the label rule is a CASE.
+# expressions other reference statements start from: ``{p}raw`` (every row,
+# parsed), ``{p}parsed`` (rows whose name parses) and ``{p}frames`` (distinct
+# parsed frames with ``ids``); ``p`` is a name prefix so that two logs can
+# share one statement. DuckDB has no look-around, so the name patterns use
+# capture groups and the label rule is a CASE over the label ``{x}``.
 LABEL_ID_SQL = (
-    "CASE WHEN starts_with(x, 'unknown') THEN 'unknown' "
-    "WHEN starts_with(x, 'host') THEN 'host' "
-    "WHEN contains(x, '-') THEN regexp_extract(x, '^(.*)-', 1) "
-    "WHEN contains(x, 'unknown') OR contains(x, 'host') THEN regexp_extract(x, 'unknown|host', 0) END"
+    "CASE WHEN starts_with({x}, 'unknown') THEN 'unknown' "
+    "WHEN starts_with({x}, 'host') THEN 'host' "
+    "WHEN contains({x}, '-') THEN regexp_extract({x}, '^(.*)-', 1) "
+    "WHEN contains({x}, 'unknown') OR contains({x}, 'host') THEN regexp_extract({x}, 'unknown|host', 0) END"
 )
 
 PARSED_FRAMES_SQL = """
-raw AS (
+{p}raw AS (
   SELECT file, faces, landed_at,
          nullif(upper(regexp_extract(file, '^[a-z]+[0-9]+')), '') AS version_season,
          try_cast(nullif(regexp_extract(file, '[0-9]E([0-9]+)', 1), '') AS INTEGER) AS episode,
          try_cast(nullif(regexp_extract(file, '_([0-9]+)', 1), '') AS INTEGER) AS episode_ts
   FROM {log}
 ),
-parsed AS (
-  SELECT * FROM raw
+{p}parsed AS (
+  SELECT * FROM {p}raw
   WHERE version_season IS NOT NULL AND episode IS NOT NULL AND episode_ts IS NOT NULL
 ),
-frames AS (
+{p}frames AS (
   SELECT version_season, episode, episode_ts, file, faces,
          list_transform(faces, lambda x: {label_id}) AS ids
-  FROM (SELECT DISTINCT version_season, episode, episode_ts, file, faces FROM parsed)
+  FROM (SELECT DISTINCT version_season, episode, episode_ts, file, faces FROM {p}parsed)
 )
 """
 
 
-def parsed_frames_sql(log: str = "frame_log") -> str:
+def label_id_sql(x: str) -> str:
+    """The label rule over the DuckDB expression ``x``."""
+    return LABEL_ID_SQL.format(x=x)
+
+
+def parsed_frames_sql(log: str = "frame_log", p: str = "") -> str:
     """The ``raw``, ``parsed`` and ``frames`` expressions over the table ``log``."""
-    return PARSED_FRAMES_SQL.format(log=log, label_id=LABEL_ID_SQL)
+    return PARSED_FRAMES_SQL.format(log=log, p=p, label_id=label_id_sql("x"))
+
+
+FRAME_PARSE_SQL = with_ctes(
+    """
+SELECT file, version_season, episode, episode_ts,
+       list_transform(faces, lambda x: {label_id}) AS castaway_ids
+FROM raw
+""".format(label_id=label_id_sql("x")),
+    parsed_frames_sql(),
+)
+
+FACE_LABEL_IDS_SQL = """
+SELECT file, CAST(i AS INTEGER) AS position, faces[i] AS label, {label_id} AS castaway_id
+FROM (SELECT file, faces, unnest(range(1, len(faces) + 1)) AS i FROM frame_log WHERE len(faces) > 0)
+""".format(label_id=label_id_sql("faces[i]"))
+
+FRAME_LOG_INGEST_SQL = with_ctes(
+    """
+SELECT version_season, episode, episode_ts, file, faces, min(landed_at) AS landed_at
+FROM parsed GROUP BY ALL
+""",
+    parsed_frames_sql(),
+)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screentime.operators.frames import KEYS
-from screentime.operators.intervals import ok_intervals
+from screentime.operators.intervals import interval_ctes, ok_intervals
+from screentime.operators.sql import with_ctes
 
 # Ticks generated per row in the first explode; a long episode becomes several
 # rows before the second explode, so no single array grows with the episode.
@@ -80,24 +81,44 @@ def detections_unnested(grid_join: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): the grid built literally and left-joined to frames,
-# from the ``frames`` and ``eps`` expressions.
+# Reference SQL (DuckDB): the grid built literally and left-joined to the
+# frames, from the ``{p}frames`` and ``{p}eps`` expressions.
 GRID_SQL = """
-grid AS (
-  SELECT version_season, episode, unnest(generate_series(sampling_interval, max_ts, sampling_interval)) AS episode_ts,
+{p}grid AS (
+  SELECT version_season, episode,
+         CAST(unnest(generate_series(sampling_interval, max_ts, sampling_interval)) AS INTEGER) AS episode_ts,
          sampling_interval
-  FROM eps WHERE status = 'ok' AND max_ts >= sampling_interval
+  FROM {p}eps WHERE status = 'ok' AND max_ts >= sampling_interval
 ),
-gridjoin AS (
+{p}gridjoin AS (
   SELECT g.*, f.ids, f.episode_ts IS NOT NULL AS has_frame
-  FROM grid g LEFT JOIN frames f USING (version_season, episode, episode_ts)
+  FROM {p}grid g LEFT JOIN {p}frames f USING (version_season, episode, episode_ts)
 )
 """
 
-TIME_GRID_SQL = "SELECT version_season, episode, CAST(episode_ts AS INTEGER) AS episode_ts, sampling_interval FROM grid"
 
-GRID_FRAME_JOIN_SQL = """
-SELECT version_season, episode, CAST(episode_ts AS INTEGER) AS episode_ts, sampling_interval, has_frame,
+def grid_ctes(log: str = "frame_log", p: str = "") -> list[str]:
+    """Frames, intervals, the grid and its join to the frames of ``log``."""
+    return [*interval_ctes(log, p), GRID_SQL.format(p=p)]
+
+
+TIME_GRID_SQL = with_ctes("SELECT version_season, episode, episode_ts, sampling_interval FROM grid", *grid_ctes())
+
+GRID_FRAME_JOIN_SQL = with_ctes(
+    """
+SELECT version_season, episode, episode_ts, sampling_interval, has_frame,
        CAST(CASE WHEN has_frame THEN coalesce(len(list_filter(ids, lambda x: x IS NOT NULL)), 0) END AS INTEGER) AS n_ids
 FROM gridjoin
-"""
+""",
+    *grid_ctes(),
+)
+
+DETECTIONS_UNNESTED_SQL = with_ctes(
+    """
+SELECT version_season, episode, episode_ts, sampling_interval,
+       unnest(CASE WHEN len(list_filter(ids, lambda x: x IS NOT NULL)) > 0
+                   THEN list_filter(ids, lambda x: x IS NOT NULL) ELSE [NULL::VARCHAR] END) AS castaway_id
+FROM gridjoin
+""",
+    *grid_ctes(),
+)

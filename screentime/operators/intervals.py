@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from screentime.operators.frames import KEYS
+from screentime.operators.frames import KEYS, parsed_frames_sql
+from screentime.operators.sql import with_ctes
 
 CHUNK_BITS = 12
 CHUNK = "_chunk"
@@ -152,29 +153,69 @@ def season_interval_mix(intervals: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): ``eps`` = one row per episode with its interval and
-# status, from the ``frames`` expression of the frames module.
+# Reference SQL (DuckDB): ``{p}eps`` = one row per episode with its interval
+# and status, and ``{p}labels`` = the season labels, from the ``{p}frames``
+# expression of the frames module.
 EPISODE_INTERVALS_SQL = """
-secs AS (
-  SELECT version_season, episode, episode_ts, count(*) AS n FROM frames GROUP BY ALL
+{p}secs AS (
+  SELECT version_season, episode, episode_ts, count(*) AS n FROM {p}frames GROUP BY ALL
 ),
-secgaps AS (
+{p}secgaps AS (
   SELECT *, episode_ts - lag(episode_ts) OVER (PARTITION BY version_season, episode ORDER BY episode_ts) AS gap
-  FROM secs
+  FROM {p}secs
 ),
-eps AS (
+{p}eps AS (
   SELECT version_season, episode, CAST(sum(n) AS BIGINT) AS n_frames,
          min(episode_ts) AS first_ts, max(episode_ts) AS max_ts,
          CASE WHEN sum(n) = 1 THEN 'one_frame' WHEN max(n) > 1 THEN 'repeated_second' ELSE 'ok' END AS status,
          CAST(CASE WHEN sum(n) > 1 AND max(n) = 1 THEN min(gap) END AS INTEGER) AS sampling_interval
-  FROM secgaps GROUP BY ALL
+  FROM {p}secgaps GROUP BY ALL
+),
+{p}labels AS (
+  SELECT version_season, sampling_interval FROM (
+    SELECT version_season, sampling_interval,
+           row_number() OVER (PARTITION BY version_season ORDER BY episode) AS rn
+    FROM {p}eps)
+  WHERE rn = 1
 )
 """
 
-EPISODE_SAMPLING_INTERVAL_SQL = """
-SELECT version_season, episode, n_frames, first_ts, max_ts, sampling_interval, status FROM eps
-"""
 
-SEASON_INTERVAL_LABEL_SQL = """
-SELECT version_season, arg_min(sampling_interval, episode) AS sampling_interval FROM eps GROUP BY ALL
-"""
+def episode_intervals_sql(p: str = "") -> str:
+    return EPISODE_INTERVALS_SQL.format(p=p)
+
+
+def interval_ctes(log: str = "frame_log", p: str = "") -> list[str]:
+    """Parsed frames and episode intervals of the table ``log``."""
+    return [parsed_frames_sql(log, p), episode_intervals_sql(p)]
+
+
+EPISODE_SAMPLING_INTERVAL_SQL = with_ctes(
+    "SELECT version_season, episode, n_frames, first_ts, max_ts, sampling_interval, status FROM eps",
+    *interval_ctes(),
+)
+
+SEASON_INTERVAL_LABEL_SQL = with_ctes("SELECT version_season, sampling_interval FROM labels", *interval_ctes())
+
+FRAME_GAPS_SQL = with_ctes(
+    """
+SELECT version_season, episode, episode_ts,
+       CAST(episode_ts - lag(episode_ts) OVER (PARTITION BY version_season, episode ORDER BY episode_ts) AS INTEGER)
+         AS gap
+FROM frames
+""",
+    *interval_ctes(),
+)
+
+SEASON_INTERVAL_MIX_SQL = with_ctes(
+    """
+SELECT e.version_season, count(*) AS n_episodes,
+       list_sort(list(DISTINCT e.sampling_interval)) AS intervals,
+       any_value(l.sampling_interval) AS label,
+       count(DISTINCT e.sampling_interval) > 1 AS mixed
+FROM eps e JOIN labels l USING (version_season)
+WHERE e.status = 'ok'
+GROUP BY e.version_season
+""",
+    *interval_ctes(),
+)

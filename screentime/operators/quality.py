@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screentime.operators.frames import KEYS, distinct_frames, parse_names, parsed_rows, unparsed_rows
-from screentime.operators.intervals import frames_in_context
+from screentime.operators.blocks import fact_ctes
+from screentime.operators.frames import KEYS, distinct_frames, parse_names, parsed_frames_sql, parsed_rows, unparsed_rows
+from screentime.operators.intervals import frames_in_context, interval_ctes
+from screentime.operators.sql import with_ctes
 
 SPECIAL_IDS = ["unknown", "host"]
 DAY_MICROS = 24 * 3600 * 1_000_000
@@ -234,3 +236,177 @@ def history_drift(fact: DataFrame, history: DataFrame) -> DataFrame:
         "new_screen_time",
         "n_old_rows",
     ).where(F.col("status").isNotNull())
+
+
+# Reference SQL (DuckDB) of the checks, over the expressions of the frames,
+# intervals and blocks modules.
+QUALITY_REPORT_SQL = with_ctes(
+    """
+SELECT * FROM (
+  SELECT 'unparsed_name' AS "check", version_season, episode, count(*) AS n
+  FROM raw WHERE version_season IS NULL OR episode IS NULL OR episode_ts IS NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'repeated_frame', p.version_season, p.episode, p.n - f.n
+  FROM (SELECT version_season, episode, count(*) AS n FROM parsed GROUP BY ALL) p
+  JOIN (SELECT version_season, episode, count(*) AS n FROM frames GROUP BY ALL) f USING (version_season, episode)
+  UNION ALL
+  SELECT 'one_frame', version_season, episode, 1 FROM eps WHERE status = 'one_frame'
+  UNION ALL
+  SELECT 'repeated_second', version_season, episode, count(*) FROM secs WHERE n > 1 GROUP BY ALL
+  UNION ALL
+  SELECT 'second_zero', f.version_season, f.episode, count(*)
+  FROM frames f JOIN eps e USING (version_season, episode)
+  WHERE e.status = 'ok' AND f.episode_ts = 0 GROUP BY ALL
+  UNION ALL
+  SELECT 'off_grid', f.version_season, f.episode, count(*)
+  FROM frames f JOIN eps e USING (version_season, episode)
+  WHERE e.status = 'ok' AND f.episode_ts > 0 AND f.episode_ts % e.sampling_interval <> 0 GROUP BY ALL
+) WHERE n > 0
+""",
+    *interval_ctes(),
+)
+
+CONFLICTING_FRAMES_SQL = with_ctes(
+    """
+SELECT file, version_season, episode, episode_ts, count(*) AS n_versions, CAST(sum(r) AS BIGINT) AS n_rows,
+       min(f) AS first_landed, max(l) AS last_landed
+FROM (SELECT file, version_season, episode, episode_ts, faces, count(*) AS r,
+             min(landed_at) AS f, max(landed_at) AS l
+      FROM parsed GROUP BY ALL)
+GROUP BY ALL HAVING count(*) >= 2
+""",
+    parsed_frames_sql(),
+)
+
+DIMENSION_KEY_DUPLICATES_SQL = """
+SELECT version_season, castaway_id, CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_distinct,
+       coalesce(list_sort(list(DISTINCT episode) FILTER (WHERE episode IS NOT NULL)), []::INTEGER[]) AS exits
+FROM (SELECT *, count(*) AS c FROM castaways GROUP BY ALL)
+GROUP BY ALL HAVING sum(c) >= 2
+"""
+
+UNMATCHED_FACT_IDS_SQL = with_ctes(
+    """
+SELECT version_season, castaway_id,
+       CASE WHEN castaway_id IN ('unknown', 'host') THEN 'special'
+            WHEN castaway_id IN (SELECT castaway_id FROM castaways WHERE castaway_id IS NOT NULL) THEN 'other_season'
+            ELSE 'not_in_cast' END AS kind,
+       CAST(sum(screen_time) AS BIGINT) AS screen_time, count(*) AS n_episodes
+FROM fact p
+WHERE NOT EXISTS (SELECT 1 FROM castaways c
+                  WHERE c.version_season = p.version_season AND c.castaway_id = p.castaway_id)
+GROUP BY ALL
+""",
+    *fact_ctes(),
+)
+
+AFTER_EXIT_SCREEN_TIME_SQL = with_ctes(
+    """
+SELECT f.version_season, f.castaway_id, f.episode, x.exit_episode, f.screen_time
+FROM fact f
+JOIN (SELECT version_season, castaway_id, max(episode) AS exit_episode
+      FROM castaways WHERE episode IS NOT NULL GROUP BY ALL) x USING (version_season, castaway_id)
+WHERE f.episode > x.exit_episode
+""",
+    *fact_ctes(),
+)
+
+UNKNOWN_FACE_RATE_SQL = with_ctes(
+    """
+SELECT version_season, episode, n_labels, n_unknown, n_host, n_no_id,
+       CASE WHEN n_labels > 0 THEN n_unknown / n_labels END AS unknown_share
+FROM (
+  SELECT version_season, episode,
+         CAST(sum(coalesce(len(ids), 0)) AS BIGINT) AS n_labels,
+         CAST(sum(coalesce(len(list_filter(ids, lambda x: x = 'unknown')), 0)) AS BIGINT) AS n_unknown,
+         CAST(sum(coalesce(len(list_filter(ids, lambda x: x = 'host')), 0)) AS BIGINT) AS n_host,
+         CAST(sum(coalesce(len(list_filter(ids, lambda x: x IS NULL)), 0)) AS BIGINT) AS n_no_id
+  FROM frames GROUP BY ALL)
+""",
+    parsed_frames_sql(),
+)
+
+LANDING_LATENCY_SQL = with_ctes(
+    """
+SELECT version_season, episode, count(*) AS n_rows, min(landed_at) AS first_landed, max(landed_at) AS last_landed,
+       (epoch_us(max(landed_at)) - epoch_us(min(landed_at))) / 3600e6 AS span_hours
+FROM parsed GROUP BY ALL
+""",
+    parsed_frames_sql(),
+)
+
+LATE_FRAMES_SQL = with_ctes(
+    """
+SELECT version_season, episode, first_landed, count(*) AS n_late,
+       count(*) FILTER (WHERE landed_at = pair_first) AS n_late_new,
+       max(delay) / 3600e6 AS max_delay_hours
+FROM (
+  SELECT p.version_season, p.episode, p.landed_at, e.first_landed, q.pair_first,
+         epoch_us(p.landed_at) - epoch_us(e.first_landed) AS delay
+  FROM parsed p
+  JOIN (SELECT version_season, episode, min(landed_at) AS first_landed FROM parsed GROUP BY ALL) e
+    USING (version_season, episode)
+  JOIN (SELECT file, faces, min(landed_at) AS pair_first FROM parsed GROUP BY ALL) q
+    ON p.file = q.file AND p.faces IS NOT DISTINCT FROM q.faces
+)
+WHERE delay > 86400e6
+GROUP BY version_season, episode, first_landed
+""",
+    parsed_frames_sql(),
+)
+
+FRAME_NAME_QUARANTINE_SQL = with_ctes(
+    """
+SELECT 'frame_log' AS source, file, landed_at,
+       CASE WHEN version_season IS NULL THEN 'no_season' WHEN episode IS NULL THEN 'no_episode'
+            ELSE 'no_second' END AS reason
+FROM raw WHERE version_season IS NULL OR episode IS NULL OR episode_ts IS NULL
+UNION ALL
+SELECT 'frame_log_rerun', file, landed_at,
+       CASE WHEN version_season IS NULL THEN 'no_season' WHEN episode IS NULL THEN 'no_episode'
+            ELSE 'no_second' END
+FROM r_raw WHERE version_season IS NULL OR episode IS NULL OR episode_ts IS NULL
+""",
+    parsed_frames_sql(),
+    parsed_frames_sql("frame_log_rerun", "r_"),
+)
+
+CONFESSIONAL_COVERAGE_SQL = with_ctes(
+    """
+SELECT coalesce(s.version_season, c.version_season) AS version_season,
+       CASE WHEN s.castaway_id IS NOT NULL AND c.castaway_id IS NOT NULL THEN 'both'
+            WHEN s.castaway_id IS NOT NULL THEN 'screen_only' ELSE 'confessional_only' END AS status,
+       count(*) AS n_keys
+FROM (SELECT DISTINCT version_season, castaway_id, episode FROM fact
+      WHERE castaway_id NOT IN ('unknown', 'host')) s
+FULL JOIN (SELECT DISTINCT version_season, castaway_id, episode FROM confessionals) c
+  ON s.version_season = c.version_season AND s.castaway_id = c.castaway_id AND s.episode = c.episode
+GROUP BY ALL
+""",
+    *fact_ctes(),
+)
+
+HISTORY_DRIFT_SQL = with_ctes(
+    """
+SELECT version_season, episode, castaway_id,
+       CASE WHEN NOT has_old THEN 'added' WHEN NOT has_new THEN 'removed' ELSE 'changed' END AS status,
+       old_screen_time, new_screen_time, n_old_rows
+FROM (
+  SELECT coalesce(n.version_season, o.version_season) AS version_season,
+         coalesce(n.episode, o.episode) AS episode,
+         coalesce(n.castaway_id, o.castaway_id) AS castaway_id,
+         o.old_screen_time, n.screen_time AS new_screen_time, o.n_old_rows,
+         n.castaway_id IS NOT NULL AS has_new, o.castaway_id IS NOT NULL AS has_old
+  FROM fact n
+  FULL JOIN (SELECT version_season, episode, castaway_id, max(screen_time) AS old_screen_time,
+                    count(*) AS n_old_rows
+             FROM fact_history
+             WHERE version_season IS NOT NULL AND castaway_id IS NOT NULL
+               AND version_season IN (SELECT version_season FROM fact)
+             GROUP BY ALL) o
+    ON n.version_season = o.version_season AND n.episode = o.episode AND n.castaway_id = o.castaway_id
+)
+WHERE NOT has_old OR NOT has_new OR new_screen_time <> old_screen_time OR n_old_rows > 1
+""",
+    *fact_ctes(),
+)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screentime.functions import na_text, strict_sum, title_case
+from screentime.operators.blocks import fact_ctes
+from screentime.operators.sql import with_ctes
 
 SEASON_ID = ["version_season", "castaway_id"]
 
@@ -181,3 +183,149 @@ def confessional_trend_fit(report: DataFrame) -> DataFrame:
         F.when(fits, F.col("_my") - slope * F.col("_mx")).alias("intercept"),
         F.when(fits & (F.col("_ny") >= 2), r2).alias("r2"),
     )
+
+
+# Reference SQL (DuckDB) of the reports, over the fact expressions of the
+# blocks module (``fact`` for the first log, ``r_fact`` for the second run).
+CONFESSIONAL_REPORT_BODY = """
+{name} AS (
+  SELECT version_season, castaway, sum(screen_time) / 60.0 AS screen_minutes,
+         CAST(CASE WHEN count(*) = count(confessional_count) THEN sum(confessional_count) END AS BIGINT)
+           AS confessional_count
+  FROM (SELECT f.version_season, c.castaway, f.screen_time, c.confessional_count
+        FROM {fact} f LEFT JOIN confessionals c
+          ON f.version_season = c.version_season AND f.castaway_id = c.castaway_id AND f.episode = c.episode)
+  WHERE castaway IS NOT NULL
+  GROUP BY ALL
+)
+"""
+
+EXIT_REPORT_BODY = """
+exit_report AS (
+  SELECT version_season, castaway_id,
+         'Ep. ' || coalesce(CAST(ex AS VARCHAR), 'NA') || ' - ' || coalesce(nm, castaway_id) AS full_name,
+         ex AS episode, CAST(sum(screen_time) AS BIGINT) AS total_screen_time
+  FROM (SELECT f.version_season, f.castaway_id, f.screen_time, c.episode AS ex, c.full_name AS nm
+        FROM fact f LEFT JOIN castaways c
+          ON f.version_season = c.version_season AND f.castaway_id = c.castaway_id)
+  GROUP BY ALL
+)
+"""
+
+# Title case of an id: a letter is upper-cased at the start or after a
+# character that is neither letter nor digit, lower-cased otherwise.
+TITLE_CASE_EXPR = (
+    "array_to_string(list_transform(range(1, length({x}) + 1), lambda i: "
+    "CASE WHEN i = 1 OR NOT regexp_matches(substr({x}, i - 1, 1), '[\\p{{L}}\\p{{N}}]') "
+    "THEN upper(substr({x}, i, 1)) ELSE lower(substr({x}, i, 1)) END), '')"
+)
+
+INTERVAL_TOTALS_BODY = """
+totals AS (
+  SELECT source, version_season, sampling_interval, castaway_id, full_name,
+         CAST(sum(screen_time) AS BIGINT) AS total_screen_time
+  FROM (
+    SELECT 'frame_log' AS source, f.version_season, l.sampling_interval, f.castaway_id,
+           coalesce(c.full_name, {title}) AS full_name, f.screen_time
+    FROM fact f LEFT JOIN labels l USING (version_season)
+    LEFT JOIN castaways c ON c.version_season = f.version_season AND c.castaway_id = f.castaway_id
+    UNION ALL
+    SELECT 'frame_log_rerun', f.version_season, l.sampling_interval, f.castaway_id,
+           coalesce(c.full_name, {title}), f.screen_time
+    FROM r_fact f LEFT JOIN r_labels l USING (version_season)
+    LEFT JOIN castaways c ON c.version_season = f.version_season AND c.castaway_id = f.castaway_id
+  ) GROUP BY ALL
+),
+comparison AS (
+  SELECT t.version_season, t.castaway_id, t.full_name, s.ix AS interval_x, s.iy AS interval_y,
+         sum(t.total_screen_time) FILTER (WHERE t.source = 'frame_log') / 60.0 AS x,
+         sum(t.total_screen_time) FILTER (WHERE t.source = 'frame_log_rerun') / 60.0 AS y
+  FROM totals t
+  JOIN (SELECT version_season,
+               max(sampling_interval) FILTER (WHERE source = 'frame_log') AS ix,
+               max(sampling_interval) FILTER (WHERE source = 'frame_log_rerun') AS iy
+        FROM totals GROUP BY ALL) s USING (version_season)
+  WHERE s.ix IS NOT NULL AND s.iy IS NOT NULL AND s.ix <> s.iy
+  GROUP BY ALL
+)
+""".format(title=TITLE_CASE_EXPR.format(x="f.castaway_id"))
+
+
+def _two_runs() -> list[str]:
+    return [*fact_ctes(), *fact_ctes("frame_log_rerun", 5, "r_")]
+
+
+CONFESSIONAL_REPORT_SQL = with_ctes(
+    "SELECT * FROM report", *fact_ctes(), CONFESSIONAL_REPORT_BODY.format(name="report", fact="fact")
+)
+
+EXIT_EPISODE_REPORT_SQL = with_ctes("SELECT * FROM exit_report", *fact_ctes(), EXIT_REPORT_BODY)
+
+EXIT_LABEL_ORDER_SQL = with_ctes(
+    """
+SELECT version_season, full_name, median_episode,
+       CAST(row_number() OVER (PARTITION BY version_season ORDER BY median_episode ASC NULLS LAST, full_name)
+            AS INTEGER) AS sort_key
+FROM (SELECT version_season, full_name, CAST(median(episode) AS DOUBLE) AS median_episode
+      FROM exit_report GROUP BY ALL)
+""",
+    *fact_ctes(),
+    EXIT_REPORT_BODY,
+)
+
+INTERVAL_TOTALS_SQL = with_ctes("SELECT * FROM totals", *_two_runs(), INTERVAL_TOTALS_BODY)
+
+INTERVAL_COMPARISON_SQL = with_ctes("SELECT * FROM comparison", *_two_runs(), INTERVAL_TOTALS_BODY)
+
+COMPARISON_IN_RANGE_SQL = with_ctes(
+    "SELECT * FROM comparison WHERE x BETWEEN 0 AND 100 AND y BETWEEN 0 AND 100", *_two_runs(), INTERVAL_TOTALS_BODY
+)
+
+COMPARE_INTERVALS_SQL = with_ctes(
+    """
+SELECT 'frame_log' AS source, l.sampling_interval, r.version_season, r.castaway, r.screen_minutes,
+       r.confessional_count
+FROM report r LEFT JOIN labels l USING (version_season)
+UNION ALL
+SELECT 'frame_log_rerun', l.sampling_interval, r.version_season, r.castaway, r.screen_minutes, r.confessional_count
+FROM r_report r LEFT JOIN r_labels l USING (version_season)
+""",
+    *_two_runs(),
+    CONFESSIONAL_REPORT_BODY.format(name="report", fact="fact"),
+    CONFESSIONAL_REPORT_BODY.format(name="r_report", fact="r_fact"),
+)
+
+# The cast season with most rows (ties by version, then season) is the
+# default selection.
+CASTAWAY_FILTER_SQL = """
+SELECT c.castaway_id, c.version, c.season, c.version_season, c.castaway, c.full_name, c.episode
+FROM castaways c
+JOIN (SELECT version, season FROM castaways GROUP BY ALL ORDER BY count(*) DESC, version, season LIMIT 1) k
+  ON c.version = k.version AND c.season = k.season
+"""
+
+PORTRAIT_MANIFEST_BODY = """
+SELECT season, castaway_id, castaway,
+       coalesce(version_season, 'NA') || coalesce(castaway_id, 'NA') || '.png' AS url_suffix,
+       'img/us' || coalesce(CAST(season AS VARCHAR), 'NA') || '/cast/' AS folder,
+       coalesce(castaway_id, 'NA') || '-' || coalesce(lower(castaway), 'NA') || '.png' AS file,
+       '{base}' || coalesce(version_season, 'NA') || coalesce(castaway_id, 'NA') || '.png' AS url
+FROM castaways
+"""
+
+CONFESSIONAL_TREND_FIT_SQL = with_ctes(
+    """
+SELECT version_season, n,
+       CASE WHEN nx >= 2 THEN slope END AS slope,
+       CASE WHEN nx >= 2 THEN intercept END AS intercept,
+       CASE WHEN nx >= 2 AND ny >= 2 THEN r2 END AS r2
+FROM (SELECT version_season, count(*) AS n,
+             count(DISTINCT screen_minutes) AS nx, count(DISTINCT confessional_count) AS ny,
+             regr_slope(confessional_count, screen_minutes) AS slope,
+             regr_intercept(confessional_count, screen_minutes) AS intercept,
+             regr_r2(confessional_count, screen_minutes) AS r2
+      FROM report WHERE confessional_count IS NOT NULL GROUP BY ALL)
+""",
+    *fact_ctes(),
+    CONFESSIONAL_REPORT_BODY.format(name="report", fact="fact"),
+)

@@ -8,9 +8,10 @@ and compare with the Spark plans.
 from __future__ import annotations
 
 
-def with_ctes(body: str, *ctes: str) -> str:
+def with_ctes(body: str, *ctes: str, recursive: bool = False) -> str:
     """``WITH <ctes> <body>``; each cte text is one or more ``name AS (...)``."""
     parts = [c.strip().rstrip(",") for c in ctes if c.strip()]
     if not parts:
         return body.strip()
-    return "WITH " + ",\n".join(parts) + "\n" + body.strip()
+    head = "WITH RECURSIVE " if recursive else "WITH "
+    return head + ",\n".join(parts) + "\n" + body.strip()

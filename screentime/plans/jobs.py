@@ -16,6 +16,7 @@ from screentime.operators import analytics, approx, blocks, coappearance, grid,
 from screentime.operators import frames as frame_ops
 from screentime.operators.matching import weak_match_filter as weak_match_fact
 from screentime.operators.model import exit_episode_model as fit_exit_model
+from screentime.operators.sql import with_ctes
 from screentime.plans import store
 from screentime.session import work_dir
 from screentime.sources import read_castaways, read_confessionals, read_fact_history, read_frame_log
@@ -374,3 +375,55 @@ def episode_fact_upsert(spark: SparkSession, folder: str, days_per_run: int = 90
 def frame_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "ingest")
     return store.frame_log_ingest(spark, _log(spark, folder), f"{root}/clean", f"{root}/quarantine")
+
+
+# ------------------------------------------------------------ reference SQL
+
+# Reference SQL (DuckDB) of the jobs that save tables: what they return, read
+# back. The default season of a job is the season with most parsed rows.
+LARGEST_SEASON_CTE = """
+largest AS (SELECT version_season FROM parsed GROUP BY ALL ORDER BY count(*) DESC, version_season LIMIT 1)
+"""
+
+ALL_SEASONS_BACKFILL_SQL = blocks.SCREEN_TIME_FACT_SQL
+EPISODE_FACT_UPSERT_SQL = blocks.SCREEN_TIME_FACT_SQL
+
+SEASON_FACT_REFRESH_SQL = with_ctes(
+    """
+SELECT version_season, castaway_id, episode, screen_time FROM fact
+WHERE version_season IN (SELECT version_season FROM largest)
+""",
+    *blocks.fact_ctes(),
+    LARGEST_SEASON_CTE,
+)
+
+FACTS_BY_INTERVAL_WRITE_SQL = with_ctes(
+    """
+SELECT f.version_season, l.sampling_interval, f.castaway_id, f.episode, f.screen_time
+FROM fact f JOIN labels l USING (version_season) WHERE l.sampling_interval IS NOT NULL
+""",
+    *blocks.fact_ctes(),
+)
+
+FACT_SLICE_SQL = with_ctes(
+    """
+SELECT f.version_season, l.sampling_interval, f.castaway_id, f.episode, f.screen_time
+FROM fact f JOIN labels l USING (version_season)
+WHERE l.sampling_interval IS NOT NULL AND f.version_season IN (SELECT version_season FROM largest)
+""",
+    *blocks.fact_ctes(),
+    LARGEST_SEASON_CTE,
+)
+
+FACT_HISTORY_MERGE_SQL = with_ctes(
+    """
+SELECT version_season, episode, castaway_id, screen_time FROM fact
+UNION ALL
+SELECT version_season, episode, castaway_id, screen_time FROM fact_history
+WHERE version_season IS NOT NULL AND castaway_id IS NOT NULL
+  AND version_season NOT IN (SELECT version_season FROM fact)
+""",
+    *blocks.fact_ctes(),
+)
+
+PORTRAIT_MANIFEST_SQL = reports.PORTRAIT_MANIFEST_BODY.format(base=PORTRAIT_BASE_URL)

@@ -9,6 +9,7 @@ shuffle partitions.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,15 +45,21 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required: every executor must reach the
+    folder. A session in local mode without the setting (a test or a laptop
+    run) gets a fresh temporary folder, set once as its checkpoint folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; the jobs write their tables and "
-            "checkpoints under that shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; the jobs write their tables and "
+                "checkpoints under that shared folder"
+            )
+        root = tempfile.mkdtemp(prefix="screentime-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 

@@ -10,7 +10,8 @@ Two layouts are read, each with a fixed schema (never inferred):
 A multi-line JSON document cannot be split, so each file is one task: land
 many moderate files rather than one large one. Records whose fields have the
 wrong type are not dropped silently: the reader keeps the raw text in
-``_corrupt_record`` and :func:`split_corrupt` moves them to a quarantine.
+``_corrupt_record`` and :func:`split_corrupt` moves them, with records that
+carry no file name, to a quarantine.
 """
 
 from __future__ import annotations
@@ -59,19 +60,27 @@ def read_frame_json(spark: SparkSession, path: str, layout: str) -> DataFrame:
             F.inline(F.arrays_zip(F.col("file").alias("file"), F.col("faces").alias("faces"))),
             F.lit(None).cast("string").alias(CORRUPT),
         )
-        bad = docs.where(F.col(CORRUPT).isNotNull()).select(
+        # A document that failed to parse keeps only its raw text; reading the
+        # file column as well is what lets Spark scan the corrupt-record column.
+        bad = docs.where(F.col(CORRUPT).isNotNull() | F.col("file").isNull()).select(
             F.lit(None).cast("string").alias("file"),
             F.lit(None).cast("array<string>").alias("faces"),
-            CORRUPT,
+            F.coalesce(F.col(CORRUPT), F.to_json(F.struct("file", "faces"))).alias(CORRUPT),
         )
         return good.unionByName(bad)
     raise ValueError(f"unknown layout {layout!r}; expected 'records' or 'columns'")
 
 
 def split_corrupt(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good rows ``file, faces``, quarantined raw text ``_corrupt_record``)."""
-    good = rows.where(F.col(CORRUPT).isNull()).select("file", "faces")
-    bad = rows.where(F.col(CORRUPT).isNotNull()).select(CORRUPT)
+    """(good rows ``file, faces``, quarantined raw text ``_corrupt_record``).
+
+    A record is quarantined when a field has the wrong type or the file name
+    is missing; a missing or null face list is a valid (empty) frame."""
+    is_bad = F.col(CORRUPT).isNotNull() | F.col("file").isNull()
+    good = rows.where(~is_bad).select("file", "faces")
+    bad = rows.where(is_bad).select(
+        F.coalesce(F.col(CORRUPT), F.to_json(F.struct("file", "faces"))).alias(CORRUPT)
+    )
     return good, bad
 
 
