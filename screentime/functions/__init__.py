@@ -3,7 +3,7 @@ helpers and null-aware aggregates. All are built-in Spark expressions, so they
 stay inside whole-stage code generation."""
 
 from screentime.functions.aggregates import strict_sum
-from screentime.functions.labels import LABEL_PATTERN, label_id, label_ids
+from screentime.functions.labels import LABEL_PATTERN, label_id, label_id_by_pattern, label_ids
 from screentime.functions.names import (
     EPISODE_PATTERN,
     SEASON_PATTERN,
@@ -22,6 +22,7 @@ __all__ = [
     "SECOND_PATTERN",
     "episode_of",
     "label_id",
+    "label_id_by_pattern",
     "label_ids",
     "na_text",
     "name_problem",

@@ -47,15 +47,23 @@ def distinct_frames(log: DataFrame) -> DataFrame:
 
     Columns: version_season, episode, episode_ts, file, faces, ids (the person
     id of each label, NULL where a label names nobody), landed_at (earliest
-    copy) and n_copies. The aggregate combines copies before the shuffle, so a
-    file re-sent many times costs one row per task, not one per copy.
+    copy) and n_copies. Copies are combined on the raw pair before the shuffle
+    (a file re-sent many times costs one row per task, not one per copy); the
+    name is parsed and the labels resolved once per distinct frame, after it.
     """
-    frames = (
-        parsed_rows(log)
-        .groupBy("version_season", "episode", "episode_ts", "file", "faces")
-        .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("n_copies"))
+    pairs = log.groupBy("file", "faces").agg(
+        F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("n_copies")
+    )
+    return parsed_rows(pairs).select(
+        "version_season",
+        "episode",
+        "episode_ts",
+        "file",
+        "faces",
+        "landed_at",
+        "n_copies",
+        label_ids(F.col("faces")).alias("ids"),
     )
-    return frames.withColumn("ids", label_ids(F.col("faces")))
 
 
 def frame_parse(log: DataFrame) -> DataFrame:
