@@ -294,29 +294,59 @@ def _day(col):
 
 
 def upsert_days(
-    spark: SparkSession, log: DataFrame, first_day: dt.date, last_day: dt.date, path: str, block_size: int = 5
+    spark: SparkSession,
+    log: DataFrame,
+    first_day: dt.date,
+    last_day: dt.date,
+    path: str,
+    block_size: int = 5,
+    known_until: dt.date | None = None,
 ) -> None:
     """Apply the landing days ``first_day``..``last_day`` (UTC) to the episode
-    table: recompute, from every row landed up to the end of ``last_day``, the
-    episodes those days touched, and replace exactly their rows.
+    table: recompute the episodes those days touched from every row landed up
+    to the end of ``known_until`` (default ``last_day``), and replace exactly
+    their rows.
 
     Applying a run of days at once leaves the same table as applying them one
     day after the other: an episode's rows only depend on the rows landed up
     to its last touching day, and no later day of the run touches it again
-    without recomputing it. Replaying a day gives the same table."""
-    landed = log.where(_day("landed_at") <= F.lit(last_day))
+    without recomputing it. Replaying an earlier day with ``known_until`` set
+    to the last finished day recomputes its episodes from everything known,
+    so the table does not change."""
+    until = max(last_day, known_until or last_day)
     touched = (
-        parsed_rows(landed.where(_day("landed_at") >= F.lit(first_day))).select(*KEYS).distinct()
+        parsed_rows(log.where((_day("landed_at") >= F.lit(first_day)) & (_day("landed_at") <= F.lit(last_day))))
+        .select(*KEYS)
+        .distinct()
     )
+    # The touched seasons (a short list) become file-name prefixes that the
+    # Parquet scan can use to skip row groups of other seasons.
+    seasons = sorted(r[0] for r in touched.select("version_season").distinct().collect())
+    if not seasons:
+        return
+    landed = log.where((_day("landed_at") <= F.lit(until)) & season_prefixes(seasons))
     frames = distinct_frames(landed).join(touched, KEYS, "left_semi")
     replace_episodes(fact_from_frames(frames, block_size), touched, path)
 
 
+def season_prefixes(seasons: list[str]):
+    """Rows whose file name starts with one of the seasons' lower-case codes
+    (a superset of the seasons' rows: ``us1`` also matches ``us12``)."""
+    cond = F.lit(False)
+    for season in seasons:
+        cond = cond | F.col("file").startswith(season.lower())
+    return cond
+
+
 def landing_days(log: DataFrame) -> list[dt.date]:
     """Distinct UTC landing days of the log (one small row per day)."""
     return sorted(r[0] for r in log.select(_day("landed_at").alias("d")).distinct().collect())
 
 
+def last_finished_day(spark: SparkSession, progress_path: str) -> dt.date | None:
+    return max((dt.date.fromisoformat(d) for d in finished_steps(spark, progress_path)), default=None)
+
+
 def episode_fact_upsert(
     spark: SparkSession,
     log: DataFrame,
@@ -328,8 +358,7 @@ def episode_fact_upsert(
     """Run the daily upsert over every landing day after the last finished
     one, ``days_per_run`` days per table write, recording each finished day.
     Returns the episode table."""
-    done = finished_steps(spark, progress_path)
-    last_done = max((dt.date.fromisoformat(d) for d in done), default=None)
+    last_done = last_finished_day(spark, progress_path)
     days = [d for d in landing_days(log) if last_done is None or d > last_done]
     for start in range(0, len(days), days_per_run):
         run = days[start : start + days_per_run]
@@ -338,6 +367,12 @@ def episode_fact_upsert(
     return read_episode_table(spark, path)
 
 
+def replay_day(spark: SparkSession, log: DataFrame, day: dt.date, path: str, progress_path: str, block_size: int = 5):
+    """Apply one landing day again (after a doubtful write, or to repair its
+    episodes); the table ends as it was when the day was applied last."""
+    upsert_days(spark, log, day, day, path, block_size, last_finished_day(spark, progress_path))
+
+
 # ---------------------------------------------------------------- ingest
 
 
