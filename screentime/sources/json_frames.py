@@ -16,7 +16,7 @@ carry no file name, to a quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,6 +49,11 @@ def _reader(spark: SparkSession, schema: T.StructType):
     )
 
 
+def _is_bad_document() -> Column:
+    """A columns-layout document that failed to parse or has no file list."""
+    return F.col(CORRUPT).isNotNull() | F.col("file").isNull() | (F.coalesce(F.size("faces"), F.lit(0)) < 0)
+
+
 def read_frame_json(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Rows ``file, faces, _corrupt_record`` of the JSON frame documents under
     ``path`` in the given layout ('records' or 'columns')."""
@@ -56,13 +61,12 @@ def read_frame_json(spark: SparkSession, path: str, layout: str) -> DataFrame:
         return _reader(spark, RECORDS).json(path)
     if layout == "columns":
         docs = _reader(spark, COLUMNS).json(path)
-        good = docs.where(F.col(CORRUPT).isNull()).select(
+        good = docs.where(~_is_bad_document()).select(
             F.inline(F.arrays_zip(F.col("file").alias("file"), F.col("faces").alias("faces"))),
             F.lit(None).cast("string").alias(CORRUPT),
         )
-        # A document that failed to parse keeps only its raw text; reading the
-        # file column as well is what lets Spark scan the corrupt-record column.
-        bad = docs.where(F.col(CORRUPT).isNotNull() | F.col("file").isNull()).select(
+        # A document that failed to parse keeps only its raw text.
+        bad = docs.where(_is_bad_document()).select(
             F.lit(None).cast("string").alias("file"),
             F.lit(None).cast("array<string>").alias("faces"),
             F.coalesce(F.col(CORRUPT), F.to_json(F.struct("file", "faces"))).alias(CORRUPT),
@@ -71,12 +75,21 @@ def read_frame_json(spark: SparkSession, path: str, layout: str) -> DataFrame:
     raise ValueError(f"unknown layout {layout!r}; expected 'records' or 'columns'")
 
 
+def _is_bad() -> Column:
+    """A record with a field of the wrong type, or without a file name.
+
+    The JSON parser checks only the fields a query reads, so the test reads
+    every field: the size of the face list is never negative, but asking for
+    it makes the parser check that the field is a list of strings."""
+    return F.col(CORRUPT).isNotNull() | F.col("file").isNull() | (F.coalesce(F.size("faces"), F.lit(0)) < 0)
+
+
 def split_corrupt(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good rows ``file, faces``, quarantined raw text ``_corrupt_record``).
 
     A record is quarantined when a field has the wrong type or the file name
     is missing; a missing or null face list is a valid (empty) frame."""
-    is_bad = F.col(CORRUPT).isNotNull() | F.col("file").isNull()
+    is_bad = _is_bad()
     good = rows.where(~is_bad).select("file", "faces")
     bad = rows.where(is_bad).select(
         F.coalesce(F.col(CORRUPT), F.to_json(F.struct("file", "faces"))).alias(CORRUPT)
