@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from screentime.operators.blocks import counted_frames, fact_ctes
 from screentime.operators.frames import KEYS
 from screentime.operators.grid import grid_ctes
-from screentime.operators.intervals import frames_in_context, interval_ctes
+from screentime.operators.intervals import frames_with_interval, interval_ctes
 from screentime.operators.quality import SPECIAL_IDS
 from screentime.operators.sql import with_ctes
 
@@ -144,7 +144,7 @@ def episode_face_coverage(frames: DataFrame) -> DataFrame:
 
     The number of ticks is ``floor(max_second / interval)``; ticks with a frame
     are exactly the counted frames, so the grid itself is not built."""
-    framed = frames_in_context(frames).where(F.col("status") == "ok")
+    framed = frames_with_interval(frames)
     i = F.col("sampling_interval")
     ts = F.col("episode_ts")
     on_grid = (ts >= i) & (ts % i == 0)
@@ -204,7 +204,7 @@ def rerun_frame_agreement(frames_a: DataFrame, frames_b: DataFrame) -> DataFrame
     (labels without an id ignored) are compared as multisets."""
 
     def ok(frames: DataFrame, name: str) -> DataFrame:
-        framed = frames_in_context(frames).where(F.col("status") == "ok")
+        framed = frames_with_interval(frames)
         ids = F.array_sort(F.filter(F.col("ids"), lambda x: x.isNotNull()))
         return framed.select(*KEYS, "episode_ts", F.coalesce(ids, F.array().cast("array<string>")).alias(name))
 

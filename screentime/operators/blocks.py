@@ -7,10 +7,10 @@ total counts as measured. The fact sums the rounded blocks per season, person
 and episode.
 
 Plan: one scan; a de-duplicating aggregate over the raw log (copies combined
-before the shuffle); one shuffle of the distinct frames by season, episode and
-chunk for the ordered gaps, with the small chunk-summary table joined back on
-the same keys; a filter that keeps frames on the grid; then partial/final hash
-aggregates over the detections, which are far fewer than the frames.
+before the shuffle); the episode intervals from per-second counts (small
+tables: one row per second, then per chunk, then per episode) joined to the
+distinct frames on (season, episode); a filter that keeps frames on the
+grid; then partial/final hash aggregates over the detections.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from screentime.operators.frames import KEYS, distinct_frames
 from screentime.operators.grid import grid_ctes
-from screentime.operators.intervals import frames_in_context
+from screentime.operators.intervals import frames_with_interval
 from screentime.operators.sql import with_ctes
 
 FACT_COLUMNS = ["version_season", "castaway_id", "episode", "screen_time"]
@@ -40,10 +40,10 @@ def counted_frames(frames: DataFrame) -> DataFrame:
     Joining the grid of ticks to the frames and dropping ticks without a
     frame keeps exactly these frames (each tick is unique in its episode), so
     the grid itself is never built here."""
-    framed = frames_in_context(frames)
+    framed = frames_with_interval(frames)
     i = F.col("sampling_interval")
     ts = F.col("episode_ts")
-    return framed.where((F.col("status") == "ok") & (ts >= i) & (ts % i == 0))
+    return framed.where((ts >= i) & (ts % i == 0))
 
 
 def detections(frames: DataFrame) -> DataFrame:

@@ -4,13 +4,18 @@ An episode's interval is the smallest gap between its sorted seconds. Episodes
 with a single frame, or with two distinct frames at the same second, have no
 interval and yield no screen time.
 
-Gaps need the frames of an episode in order. Ordering a whole episode in one
-window partition would put an arbitrarily large episode into one task, so the
-seconds are cut into fixed chunks of ``2**CHUNK_BITS`` seconds: the window
-orders one chunk at a time (a bounded partition), and the first frame of a
-chunk takes its previous second from the last second of the nearest earlier
-chunk, found on the much smaller table of chunk summaries. Equal seconds give
-a gap of 0, which marks an episode with a repeated second.
+The interval is found from the episode's distinct seconds, not its frames:
+frames are first counted per second (a map-side combined aggregate, so a
+second that many deliveries share costs one row per task), then ordered.
+Ordering a whole episode in one window partition would put an arbitrarily
+long episode into one task, so the seconds are cut into fixed chunks of
+``2**CHUNK_BITS`` seconds: the window orders one chunk at a time (at most
+``2**CHUNK_BITS`` rows), and the first second of a chunk takes its previous
+second from the last second of the nearest earlier chunk, found on the much
+smaller table of chunk summaries. The result is one row per episode, which
+the frames join on (season, episode).
+
+Per-frame gaps (:func:`frame_gaps`) order the frames themselves the same way.
 """
 
 from __future__ import annotations
@@ -25,58 +30,55 @@ CHUNK_BITS = 12
 CHUNK = "_chunk"
 
 
-def chunked_frames(frames: DataFrame) -> DataFrame:
-    """Frames with their chunk (``second >> CHUNK_BITS``) and ``_prev``, the
-    previous second within the same chunk in increasing order (NULL for the
-    chunk's first frame; equal seconds give a gap of 0)."""
-    ts = F.col("episode_ts")
+def _with_chunk(df: DataFrame) -> DataFrame:
     # Seconds of parsed frames are never NULL; the coalesce makes the chunk a
-    # non-nullable column, so joining on it adds no inferred NULL filter that
-    # would make the two reads of the frames differ and stop shuffle reuse.
-    with_chunk = frames.withColumn(CHUNK, F.coalesce(F.shiftright(ts, CHUNK_BITS), F.lit(0)))
-    in_chunk = Window.partitionBy(*KEYS, CHUNK).orderBy("episode_ts")
-    return with_chunk.withColumn("_prev", F.lag("episode_ts").over(in_chunk))
+    # non-nullable column, so a join on it adds no inferred NULL filter.
+    return df.withColumn(CHUNK, F.coalesce(F.shiftright(F.col("episode_ts"), CHUNK_BITS), F.lit(0)))
 
 
-def chunk_summaries(chunked: DataFrame) -> DataFrame:
-    """One row per episode and chunk, carrying the episode's figures.
+def second_counts(frames: DataFrame) -> DataFrame:
+    """One row per season, episode and second with ``n_at_second``, the
+    number of distinct frames taken at that second."""
+    return frames.groupBy(*KEYS, "episode_ts").agg(F.count(F.lit(1)).alias("n_at_second"))
 
-    Per chunk: its frame count, first and last second and smallest inner gap.
-    Across the chunks of an episode (a small table ordered by chunk): the gap
-    from the previous chunk's last second to this chunk's first, then the
-    episode-wide frame count, second range and smallest gap. Columns:
-    version_season, episode, _chunk, _prev_last, n_frames, first_ts, max_ts,
-    sampling_interval, status.
-    """
+
+def chunk_summaries(seconds: DataFrame) -> DataFrame:
+    """One row per episode and chunk of :func:`second_counts`: frame count,
+    first and last second, smallest gap inside the chunk and to the previous
+    chunk's last second (``_prev_last``), and the most frames at one second."""
+    in_chunk = Window.partitionBy(*KEYS, CHUNK).orderBy("episode_ts")
     ts = F.col("episode_ts")
+    chunked = _with_chunk(seconds).withColumn("_prev", F.lag("episode_ts").over(in_chunk))
     per_chunk = chunked.groupBy(*KEYS, CHUNK).agg(
-        F.count(F.lit(1)).alias("_n"),
+        F.sum("n_at_second").alias("_n"),
         F.min(ts).alias("_first"),
         F.max(ts).alias("_last"),
         F.min(ts - F.col("_prev")).alias("_gap"),
+        F.max("n_at_second").alias("_most"),
     )
     by_chunk = Window.partitionBy(*KEYS).orderBy(CHUNK)
-    per_chunk = per_chunk.withColumn("_prev_last", F.lag("_last").over(by_chunk))
-    whole = Window.partitionBy(*KEYS)
+    return per_chunk.withColumn("_prev_last", F.lag("_last").over(by_chunk))
+
+
+def episode_sampling_interval(frames: DataFrame) -> DataFrame:
+    """One row per season and episode: n_frames, first_ts, max_ts,
+    sampling_interval and status ('ok', 'one_frame' or 'repeated_second')."""
+    chunks = chunk_summaries(second_counts(frames.select(*KEYS, "episode_ts")))
     smallest = F.least(F.col("_gap"), F.col("_first") - F.col("_prev_last"))
-    per_chunk = per_chunk.select(
-        *KEYS,
-        CHUNK,
-        "_prev_last",
-        F.sum("_n").over(whole).alias("n_frames"),
-        F.min("_first").over(whole).alias("first_ts"),
-        F.max("_last").over(whole).alias("max_ts"),
-        F.min(smallest).over(whole).alias("_min_gap"),
+    per_episode = chunks.groupBy(*KEYS).agg(
+        F.sum("_n").cast("bigint").alias("n_frames"),
+        F.min("_first").alias("first_ts"),
+        F.max("_last").alias("max_ts"),
+        F.min(smallest).alias("_min_gap"),
+        F.max("_most").alias("_most"),
     )
     status = (
         F.when(F.col("n_frames") == 1, F.lit("one_frame"))
-        .when(F.col("_min_gap") == 0, F.lit("repeated_second"))
+        .when(F.col("_most") > 1, F.lit("repeated_second"))
         .otherwise(F.lit("ok"))
     )
-    return per_chunk.select(
+    return per_episode.select(
         *KEYS,
-        CHUNK,
-        "_prev_last",
         "n_frames",
         "first_ts",
         "max_ts",
@@ -85,40 +87,28 @@ def chunk_summaries(chunked: DataFrame) -> DataFrame:
     )
 
 
-def frames_in_context(frames: DataFrame) -> DataFrame:
-    """Distinct frames with their episode's ``sampling_interval`` and
-    ``status`` and ``gap`` (second minus the previous second of the episode).
-
-    The frames are shuffled once, by season, episode and chunk; the chunk
-    figures are joined back on the same keys, so the frame side keeps its
-    partitioning and only the small summary side moves.
-    """
-    chunked = chunked_frames(frames)
-    info = chunk_summaries(chunked).select(*KEYS, CHUNK, "_prev_last", "sampling_interval", "status", "max_ts")
-    joined = chunked.join(info, [*KEYS, CHUNK])
-    gap = (F.col("episode_ts") - F.coalesce(F.col("_prev"), F.col("_prev_last"))).cast("int")
-    return joined.withColumn("gap", gap).drop(CHUNK, "_prev", "_prev_last")
+def frames_with_interval(frames: DataFrame) -> DataFrame:
+    """Frames of episodes that have an interval, with ``sampling_interval``
+    and ``max_ts`` (the episode's last second). The episode table has one row
+    per episode; adaptive execution broadcasts it when it is small and
+    otherwise joins on (season, episode), splitting a hot episode."""
+    return frames.join(ok_intervals(episode_sampling_interval(frames)), KEYS)
 
 
 def frame_gaps(frames: DataFrame) -> DataFrame:
-    """Gap from each distinct frame to the previous frame of its episode."""
-    return frames_in_context(frames.select(*KEYS, "episode_ts")).select(*KEYS, "episode_ts", "gap")
+    """Gap from each distinct frame to the previous frame of its episode, in
+    increasing second order (NULL for the first frame; frames sharing a
+    second: one takes the gap to the previous second, the others 0).
 
-
-def episode_sampling_interval(frames: DataFrame) -> DataFrame:
-    """One row per season and episode: n_frames, first_ts, max_ts,
-    sampling_interval and status ('ok', 'one_frame' or 'repeated_second')."""
-    info = chunk_summaries(chunked_frames(frames.select(*KEYS, "episode_ts")))
-    first_chunk = F.min(F.struct(CHUNK, "n_frames", "first_ts", "max_ts", "sampling_interval", "status"))
-    per_episode = info.groupBy(*KEYS).agg(first_chunk.alias("_e"))
-    return per_episode.select(
-        *KEYS,
-        F.col("_e.n_frames").cast("bigint").alias("n_frames"),
-        F.col("_e.first_ts").alias("first_ts"),
-        F.col("_e.max_ts").alias("max_ts"),
-        F.col("_e.sampling_interval").alias("sampling_interval"),
-        F.col("_e.status").alias("status"),
-    )
+    Frames are ordered within their chunk; the first frame of a chunk takes
+    its previous second from the chunk summaries, joined on the same keys."""
+    secs = frames.select(*KEYS, "episode_ts")
+    in_chunk = Window.partitionBy(*KEYS, CHUNK).orderBy("episode_ts")
+    chunked = _with_chunk(secs).withColumn("_prev", F.lag("episode_ts").over(in_chunk))
+    starts = chunk_summaries(second_counts(secs)).select(*KEYS, CHUNK, "_prev_last")
+    joined = chunked.join(starts, [*KEYS, CHUNK])
+    gap = (F.col("episode_ts") - F.coalesce(F.col("_prev"), F.col("_prev_last"))).cast("int")
+    return joined.select(*KEYS, "episode_ts", gap.alias("gap"))
 
 
 def ok_intervals(intervals: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from screentime.operators.blocks import fact_ctes
 from screentime.operators.frames import KEYS, distinct_frames, parse_names, parsed_frames_sql, parsed_rows, unparsed_rows
-from screentime.operators.intervals import frames_in_context, interval_ctes
+from screentime.operators.intervals import episode_sampling_interval, interval_ctes
 from screentime.operators.sql import with_ctes
 
 SPECIAL_IDS = ["unknown", "host"]
@@ -21,6 +21,48 @@ HOUR_MICROS = 3600 * 1_000_000
 QUALITY_CHECKS = ["unparsed_name", "repeated_frame", "one_frame", "repeated_second", "second_zero", "off_grid"]
 
 
+def episode_checks(frames: DataFrame) -> DataFrame:
+    """Per season and episode of distinct frames: n_distinct, repeated_frame
+    (copies beyond the first, from ``n_copies``), one_frame, repeated_second,
+    second_zero and off_grid.
+
+    Built from one row per second (frames combined per task before the
+    shuffle) joined to one row per episode, so no step holds an episode's
+    frames together."""
+    seconds = frames.groupBy(*KEYS, "episode_ts").agg(
+        F.count(F.lit(1)).alias("n_at_second"),
+        F.sum(F.col("n_copies") - 1).alias("_extra"),
+    )
+    info = episode_sampling_interval(frames).select(*KEYS, "sampling_interval", "status")
+    ok = F.col("status") == "ok"
+    ts = F.col("episode_ts")
+    i = F.col("sampling_interval")
+    n = F.col("n_at_second")
+    return (
+        seconds.join(info, KEYS)
+        .groupBy(*KEYS)
+        .agg(
+            F.sum(n).alias("n_distinct"),
+            F.sum("_extra").cast("bigint").alias("repeated_frame"),
+            F.max(F.when(F.col("status") == "one_frame", 1).otherwise(0)).cast("bigint").alias("one_frame"),
+            F.count(F.when(n > 1, 1)).alias("repeated_second"),
+            F.sum(F.when(ok & (ts == 0), n).otherwise(0)).cast("bigint").alias("second_zero"),
+            F.sum(F.when(ok & (ts > 0) & (ts % i != 0), n).otherwise(0)).cast("bigint").alias("off_grid"),
+        )
+    )
+
+
+def stack_checks(per_episode: DataFrame, checks: list[str]) -> DataFrame:
+    """One row per check and episode (``check, version_season, episode, n``)
+    from one column per check."""
+    return per_episode.select(
+        *KEYS,
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("n")) for c in checks])
+        ).alias("_c"),
+    ).select(F.col("_c.check").alias("check"), *KEYS, F.col("_c.n").alias("n"))
+
+
 def quality_report(log: DataFrame) -> DataFrame:
     """One row per check, season and episode with a positive count ``n``.
 
@@ -38,24 +80,7 @@ def quality_report(log: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.lit("unparsed_name").alias("check"), *KEYS, "n")
     )
-    framed = frames_in_context(distinct_frames(log))
-    ok = F.col("status") == "ok"
-    ts = F.col("episode_ts")
-    i = F.col("sampling_interval")
-    per_episode = framed.groupBy(*KEYS).agg(
-        F.sum(F.col("n_copies") - 1).alias("repeated_frame"),
-        F.max(F.when(F.col("status") == "one_frame", 1).otherwise(0)).cast("bigint").alias("one_frame"),
-        F.count_distinct(F.when(F.col("gap") == 0, ts)).alias("repeated_second"),
-        F.count(F.when(ok & (ts == 0), 1)).alias("second_zero"),
-        F.count(F.when(ok & (ts > 0) & (ts % i != 0), 1)).alias("off_grid"),
-    )
-    checks = QUALITY_CHECKS[1:]
-    stacked = per_episode.select(
-        *KEYS,
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("n")) for c in checks])
-        ).alias("_c"),
-    ).select(F.col("_c.check").alias("check"), *KEYS, F.col("_c.n").alias("n"))
+    stacked = stack_checks(episode_checks(distinct_frames(log)), QUALITY_CHECKS[1:])
     return unparsed.unionByName(stacked).where(F.col("n") > 0)
 
 
