@@ -99,11 +99,37 @@ def fact_from_frames(frames: DataFrame, block_size: int = 5) -> DataFrame:
     return fact_from_blocks(block_rounding(blocks, block_size))
 
 
-def screen_time_fact(log: DataFrame, block_size: int = 5) -> DataFrame:
-    """Seconds each person is on screen per season and episode, from a raw frame log."""
+def screen_time_fact(log: DataFrame, block_size: int = 5, strict: bool = False) -> DataFrame:
+    """Seconds each person is on screen per season and episode, from a raw frame log.
+
+    Lenient (the default): unparsable rows and episodes without an interval
+    give no rows and are counted by the quality report. Strict: raise
+    :class:`UnusableFramesError` before returning when the log has any of
+    them (one small aggregate is run to find out)."""
+    if strict:
+        check_usable(log)
     return fact_from_frames(distinct_frames(log), block_size)
 
 
+class UnusableFramesError(ValueError):
+    """The frame log holds rows or episodes the screen-time rules cannot use."""
+
+
+STRICT_CHECKS = ("unparsed_name", "one_frame", "repeated_second")
+
+
+def check_usable(log: DataFrame, shown: int = 10) -> None:
+    """Raise :class:`UnusableFramesError` naming up to ``shown`` problems when
+    a name does not parse or an episode has no interval."""
+    from screentime.operators.quality import quality_report
+
+    problems = quality_report(log).where(F.col("check").isin(*STRICT_CHECKS))
+    found = problems.orderBy("check", "version_season", "episode").limit(shown).collect()
+    if found:
+        listed = ", ".join(f"{r['check']} {r['version_season']} E{r['episode']} (n={r['n']})" for r in found)
+        raise UnusableFramesError(f"frame log has unusable rows or episodes: {listed}")
+
+
 def block_size_sensitivity(log: DataFrame, block_sizes: tuple[int, ...] = (5, 30, 60)) -> DataFrame:
     """The fact under several block sizes side by side, with the raw seconds.
 

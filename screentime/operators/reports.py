@@ -90,6 +90,8 @@ def interval_totals(
 def interval_comparison(totals: DataFrame, source_x: str, source_y: str) -> DataFrame:
     """Per person, total minutes under run ``x`` against run ``y`` side by side,
     for seasons where both runs have different, non-NULL interval labels."""
+    if source_x == source_y:
+        raise ValueError(f"compare two different runs, got {source_x!r} twice")
     is_x = F.col("source") == source_x
     is_y = F.col("source") == source_y
     seasons = (

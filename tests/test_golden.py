@@ -123,3 +123,25 @@ def test_fact_plan_scans_frames_once_per_branch(spark):
     """The fact reads only the file and faces columns of the log."""
     plan = screen_time_fact(_log(spark, GOLDEN).where(F.lit(True)), 5)._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan or "window" in plan.lower()
+
+
+def test_strict_mode_raises_on_unusable_input(spark):
+    import pytest
+
+    from screentime.operators.blocks import UnusableFramesError
+
+    with pytest.raises(UnusableFramesError, match="one_frame"):
+        screen_time_fact(_log(spark, GOLDEN), 5, strict=True)
+    usable = [r for r in GOLDEN if not r[0].startswith("us42E05")]
+    assert {tuple(r) for r in screen_time_fact(_log(spark, usable), 5, strict=True).collect()} == EXPECTED | {
+        ("US42", "US0600", 2, 10)
+    }
+
+
+def test_comparison_needs_two_runs(spark):
+    import pytest
+
+    from screentime.operators.reports import interval_comparison
+
+    with pytest.raises(ValueError):
+        interval_comparison(spark.range(1), "frame_log", "frame_log")
