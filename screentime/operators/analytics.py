@@ -10,7 +10,7 @@ from screentime.operators.blocks import counted_frames, fact_ctes
 from screentime.operators.frames import KEYS
 from screentime.operators.grid import grid_ctes
 from screentime.operators.intervals import frames_with_interval, interval_ctes
-from screentime.operators.quality import SPECIAL_IDS
+from screentime.operators.quality import SPECIAL_IDS, exit_episodes
 from screentime.operators.sql import with_ctes
 
 SEASON_ID = ["version_season", "castaway_id"]
@@ -216,6 +216,42 @@ def rerun_frame_agreement(frames_a: DataFrame, frames_b: DataFrame) -> DataFrame
     return per.withColumn("agreement", (F.col("n_equal") / F.col("n_shared")).cast("double"))
 
 
+def cast_presence_by_episode(fact: DataFrame, castaways: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Per season and episode with an interval: cast members still in the
+    game (largest known exit episode at or after the episode), how many of
+    them have screen time in it, and that share.
+
+    The in-game count is a range count: exits and episodes of a season are
+    ordered by episode number, descending, in one window (a season holds its
+    episodes and cast, not its frames), and a running count of exits gives
+    each episode the exits at or after it. No episode is paired with every
+    cast member."""
+    exits = exit_episodes(castaways)
+    episodes = intervals.where(F.col("status") == "ok").select(*KEYS)
+    events = exits.select(
+        "version_season", F.col("exit_episode").alias("_at"), F.lit(1).alias("_exit"), F.lit(None).cast("int").alias("episode")
+    ).unionByName(episodes.select("version_season", F.col("episode").alias("_at"), F.lit(0).alias("_exit"), "episode"))
+    order = (
+        Window.partitionBy("version_season")
+        .orderBy(F.desc("_at"), F.desc("_exit"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    in_game = (
+        events.withColumn("n_in_game", F.sum("_exit").over(order).cast("bigint"))
+        .where(F.col("_exit") == 0)
+        .select(*KEYS, "n_in_game")
+    )
+    seen = (
+        fact.join(exits, SEASON_ID)
+        .where(F.col("episode") <= F.col("exit_episode"))
+        .groupBy(*KEYS)
+        .agg(F.count(F.lit(1)).alias("n_seen"))
+    )
+    joined = in_game.join(seen, KEYS, "left").withColumn("n_seen", F.coalesce(F.col("n_seen"), F.lit(0)).cast("bigint"))
+    share = F.when(F.col("n_in_game") > 0, F.col("n_seen") / F.col("n_in_game"))
+    return joined.select(*KEYS, "n_in_game", "n_seen", share.cast("double").alias("presence_rate"))
+
+
 # Reference SQL (DuckDB) of the analyses, over the expressions of the frames,
 # intervals, grid and blocks modules.
 NAMED_FACT_SQL = "named AS (SELECT * FROM fact WHERE castaway_id NOT IN ('unknown', 'host', ''))"
@@ -372,3 +408,23 @@ GROUP BY ALL
     *interval_ctes(),
     *interval_ctes("frame_log_rerun", "r_"),
 )
+
+CAST_PRESENCE_BY_EPISODE_SQL = with_ctes(
+    """
+SELECT version_season, episode, n_in_game, n_seen,
+       CASE WHEN n_in_game > 0 THEN n_seen / n_in_game END AS presence_rate
+FROM (
+  SELECT e.version_season, e.episode,
+         (SELECT count(*) FROM exits x
+          WHERE x.version_season = e.version_season AND x.exit_episode >= e.episode) AS n_in_game,
+         (SELECT count(*) FROM fact f JOIN exits x USING (version_season, castaway_id)
+          WHERE f.version_season = e.version_season AND f.episode = e.episode AND x.exit_episode >= e.episode)
+           AS n_seen
+  FROM eps e WHERE e.status = 'ok')
+""",
+    *fact_ctes(),
+    """
+exits AS (SELECT version_season, castaway_id, max(episode) AS exit_episode
+          FROM castaways WHERE episode IS NOT NULL GROUP BY ALL)
+""",
+)

@@ -252,6 +252,16 @@ def version_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.version_summary(_fact(spark, folder))
 
 
+def cast_presence_by_episode(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the cast still in the game that the detector finds on screen,
+    per season and episode."""
+    return analytics.cast_presence_by_episode(
+        _fact(spark, folder),
+        read_castaways(spark, folder),
+        intervals.episode_sampling_interval(_frames(spark, folder)),
+    )
+
+
 def seconds_per_confessional(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.seconds_per_confessional(_fact(spark, folder), read_confessionals(spark, folder))
 
