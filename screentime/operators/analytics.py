@@ -254,7 +254,7 @@ def cast_presence_by_episode(fact: DataFrame, castaways: DataFrame, intervals: D
 
 # Reference SQL (DuckDB) of the analyses, over the expressions of the frames,
 # intervals, grid and blocks modules.
-NAMED_FACT_SQL = "named AS (SELECT * FROM fact WHERE castaway_id NOT IN ('unknown', 'host', ''))"
+NAMED_FACT_CTE = "named AS (SELECT * FROM fact WHERE castaway_id NOT IN ('unknown', 'host', ''))"
 
 SEASON_SCREEN_TOTALS_SQL = with_ctes(
     """
@@ -272,7 +272,7 @@ SELECT version_season, castaway_id, episode, screen_time,
 FROM named
 """,
     *fact_ctes(),
-    NAMED_FACT_SQL,
+    NAMED_FACT_CTE,
 )
 
 TOP_SCREEN_TIME_PER_EPISODE_SQL = with_ctes(
@@ -284,7 +284,7 @@ SELECT * FROM (
 WHERE rank <= 3
 """,
     *fact_ctes(),
-    NAMED_FACT_SQL,
+    NAMED_FACT_CTE,
 )
 
 CUMULATIVE_SCREEN_TIME_SQL = with_ctes(
@@ -362,7 +362,7 @@ WHERE e.status = 'ok'
     *grid_ctes(),
 )
 
-SEGMENTS_SQL = """
+SEGMENTS_CTE = """
 present AS (
   SELECT DISTINCT version_season, episode, episode_ts, sampling_interval, castaway_id
   FROM (SELECT version_season, episode, episode_ts, sampling_interval, unnest(ids) AS castaway_id
@@ -379,7 +379,7 @@ segments AS (
 )
 """
 
-PRESENCE_SEGMENTS_SQL = with_ctes("SELECT * FROM segments", *grid_ctes(), SEGMENTS_SQL)
+PRESENCE_SEGMENTS_SQL = with_ctes("SELECT * FROM segments", *grid_ctes(), SEGMENTS_CTE)
 
 LONGEST_APPEARANCE_SQL = with_ctes(
     """
@@ -389,7 +389,7 @@ FROM (SELECT *, max(seconds) OVER (PARTITION BY version_season, episode, castawa
 GROUP BY ALL
 """,
     *grid_ctes(),
-    SEGMENTS_SQL,
+    SEGMENTS_CTE,
 )
 
 RERUN_FRAME_AGREEMENT_SQL = with_ctes(

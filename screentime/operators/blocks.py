@@ -179,14 +179,14 @@ def rounding_gain(log: DataFrame, block_size: int = 5) -> DataFrame:
 # Reference SQL (DuckDB): detections, blocks and the fact from the literal
 # grid join. ``{p}`` prefixes the chain of one log, ``{q}`` the tables of one
 # block size ``{b}``.
-DETS_SQL = """
+DETECTIONS_CTE = """
 {p}dets AS (
   SELECT version_season, episode, episode_ts, sampling_interval, unnest(ids) AS castaway_id
   FROM {p}gridjoin WHERE has_frame
 )
 """
 
-BLOCKS_SQL = """
+BLOCKS_CTE = """
 {p}{q}blocks AS (
   SELECT version_season, castaway_id, episode,
          CAST(floor(episode_ts / {b}) * {b} AS BIGINT) AS blocks,
@@ -206,12 +206,12 @@ BLOCKS_SQL = """
 
 
 def blocks_sql(block_size: int = 5, p: str = "", q: str = "") -> str:
-    return BLOCKS_SQL.format(b=int(block_size), p=p, q=q)
+    return BLOCKS_CTE.format(b=int(block_size), p=p, q=q)
 
 
 def fact_ctes(log: str = "frame_log", block_size: int = 5, p: str = "") -> list[str]:
     """Every expression from the raw ``log`` to ``{p}fact`` with block size ``block_size``."""
-    return [*grid_ctes(log, p), DETS_SQL.format(p=p), blocks_sql(block_size, p)]
+    return [*grid_ctes(log, p), DETECTIONS_CTE.format(p=p), blocks_sql(block_size, p)]
 
 
 SCREEN_TIME_FACT_SQL = with_ctes("SELECT version_season, castaway_id, episode, screen_time FROM fact", *fact_ctes())

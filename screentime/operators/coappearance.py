@@ -156,7 +156,7 @@ def co_appearance_rank(
 
 # Reference SQL (DuckDB): pairs from the literal grid join, and components as
 # the transitive closure of the strong edges (a recursive expression).
-PAIRS_SQL = """
+PAIRS_CTE = """
 people AS (
   SELECT version_season, episode, sampling_interval,
          list_sort(list_distinct(list_filter(ids, lambda x: x IS NOT NULL AND x NOT IN ('unknown', 'host', ''))))
@@ -172,7 +172,7 @@ pairs AS (
 )
 """
 
-CO_APPEARANCE_PAIRS_SQL = with_ctes("SELECT * FROM pairs", *grid_ctes(), PAIRS_SQL)
+CO_APPEARANCE_PAIRS_SQL = with_ctes("SELECT * FROM pairs", *grid_ctes(), PAIRS_CTE)
 
 CO_APPEARANCE_COMPONENTS_SQL = with_ctes(
     """
@@ -180,7 +180,7 @@ SELECT version_season, node AS castaway_id, min(r) AS component, count(DISTINCT
 FROM reach GROUP BY ALL
 """,
     *grid_ctes(),
-    PAIRS_SQL,
+    PAIRS_CTE,
     """
 edges AS (
   SELECT version_season, id_a AS src, id_b AS dst FROM pairs WHERE shared_seconds >= 60

@@ -95,14 +95,14 @@ def face_label_ids(log: DataFrame) -> DataFrame:
 # parsed frames with ``ids``); ``p`` is a name prefix so that two logs can
 # share one statement. DuckDB has no look-around, so the name patterns use
 # capture groups and the label rule is a CASE over the label ``{x}``.
-LABEL_ID_SQL = (
+LABEL_ID_EXPR = (
     "CASE WHEN starts_with({x}, 'unknown') THEN 'unknown' "
     "WHEN starts_with({x}, 'host') THEN 'host' "
     "WHEN contains({x}, '-') THEN regexp_extract({x}, '^(.*)-', 1) "
     "WHEN contains({x}, 'unknown') OR contains({x}, 'host') THEN regexp_extract({x}, 'unknown|host', 0) END"
 )
 
-PARSED_FRAMES_SQL = """
+PARSED_FRAMES_CTE = """
 {p}raw AS (
   SELECT file, faces, landed_at,
          nullif(upper(regexp_extract(file, '^[a-z]+[0-9]+')), '') AS version_season,
@@ -124,12 +124,12 @@ PARSED_FRAMES_SQL = """
 
 def label_id_sql(x: str) -> str:
     """The label rule over the DuckDB expression ``x``."""
-    return LABEL_ID_SQL.format(x=x)
+    return LABEL_ID_EXPR.format(x=x)
 
 
 def parsed_frames_sql(log: str = "frame_log", p: str = "") -> str:
     """The ``raw``, ``parsed`` and ``frames`` expressions over the table ``log``."""
-    return PARSED_FRAMES_SQL.format(log=log, p=p, label_id=label_id_sql("x"))
+    return PARSED_FRAMES_CTE.format(log=log, p=p, label_id=label_id_sql("x"))
 
 
 FRAME_PARSE_SQL = with_ctes(

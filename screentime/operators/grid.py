@@ -83,7 +83,7 @@ def detections_unnested(grid_join: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB): the grid built literally and left-joined to the
 # frames, from the ``{p}frames`` and ``{p}eps`` expressions.
-GRID_SQL = """
+GRID_CTE = """
 {p}grid AS (
   SELECT version_season, episode,
          CAST(unnest(generate_series(sampling_interval, max_ts, sampling_interval)) AS INTEGER) AS episode_ts,
@@ -99,7 +99,7 @@ GRID_SQL = """
 
 def grid_ctes(log: str = "frame_log", p: str = "") -> list[str]:
     """Frames, intervals, the grid and its join to the frames of ``log``."""
-    return [*interval_ctes(log, p), GRID_SQL.format(p=p)]
+    return [*interval_ctes(log, p), GRID_CTE.format(p=p)]
 
 
 TIME_GRID_SQL = with_ctes("SELECT version_season, episode, episode_ts, sampling_interval FROM grid", *grid_ctes())

@@ -146,7 +146,7 @@ def season_interval_mix(intervals: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB): ``{p}eps`` = one row per episode with its interval
 # and status, and ``{p}labels`` = the season labels, from the ``{p}frames``
 # expression of the frames module.
-EPISODE_INTERVALS_SQL = """
+EPISODE_INTERVALS_CTE = """
 {p}secs AS (
   SELECT version_season, episode, episode_ts, count(*) AS n FROM {p}frames GROUP BY ALL
 ),
@@ -172,7 +172,7 @@ EPISODE_INTERVALS_SQL = """
 
 
 def episode_intervals_sql(p: str = "") -> str:
-    return EPISODE_INTERVALS_SQL.format(p=p)
+    return EPISODE_INTERVALS_CTE.format(p=p)
 
 
 def interval_ctes(log: str = "frame_log", p: str = "") -> list[str]:
