@@ -116,7 +116,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The quality report, saved beside the fact and returned."""
     path = work_dir(spark, "quality_report")
     store.write_quality_report(_log(spark, folder), path)
-    return spark.read.parquet(path).select("check", "version_season", "episode", "n")
+    return store.read_quality_report(spark, path)
 
 
 def conflicting_frames(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,6 +372,7 @@ def all_seasons_backfill(spark: SparkSession, folder: str) -> DataFrame:
         f"{root}/quality",
         f"{root}/progress",
         BLOCK_SIZE,
+        staging_path=f"{root}/staging",
     )
 
 

@@ -43,6 +43,15 @@ FACTS_BY_INTERVAL = T.StructType(
     ]
 )
 
+QUALITY_TABLE = T.StructType(
+    [
+        T.StructField("check", T.StringType()),
+        T.StructField("episode", T.IntegerType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("version_season", T.StringType()),
+    ]
+)
+
 PROGRESS = T.StructType(
     [
         T.StructField("step", T.StringType()),
@@ -67,6 +76,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _read(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty table of ``schema`` when no
+    write has created it yet (a job whose input gave no rows)."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def season_filter(season: str):
     """Rows of one season. The prefix test on the raw file name is implied by
     the exact test and can be pushed to the Parquet scan."""
@@ -84,7 +101,7 @@ def write_current(fact: DataFrame, path: str) -> None:
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([f for f in FACT.fields if f.name != "version_season"] + [FACT["version_season"]])
-    return spark.read.schema(schema).parquet(path).select(*FACT_COLUMNS)
+    return _read(spark, schema, path).select(*FACT_COLUMNS)
 
 
 def season_fact(log: DataFrame, season: str, block_size: int = 5) -> DataFrame:
@@ -128,7 +145,7 @@ def write_facts(rows: DataFrame, path: str) -> None:
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FACTS_BY_INTERVAL).parquet(path).select(
+    return _read(spark, FACTS_BY_INTERVAL, path).select(
         "version_season", "sampling_interval", "castaway_id", "episode", "screen_time"
     )
 
@@ -210,6 +227,9 @@ def finished_steps(spark: SparkSession, path: str) -> set[str]:
 # ---------------------------------------------------------------- backfill
 
 
+STAGED = "staged"
+
+
 def all_seasons_backfill(
     spark: SparkSession,
     log: DataFrame,
@@ -219,38 +239,51 @@ def all_seasons_backfill(
     progress_path: str,
     block_size: int = 5,
     seasons_per_batch: int = 25,
+    staging_path: str | None = None,
 ) -> DataFrame:
     """Rebuild the current and facts tables and the quality report for every
-    season of the log, a batch of seasons at a time.
-
-    Each finished season is recorded in the progress table after its batch is
-    written; a restart skips finished seasons and rewrites (idempotently) a
-    batch that was stopped midway. Seasons absent from the log keep their
-    partitions. Returns the current table."""
-    seasons = sorted(
-        r[0] for r in parsed_rows(log).select("version_season").distinct().collect() if r[0] is not None
-    )
+    season of the log.
+
+    One pass over the log computes the fact (with each season's interval
+    label) and the quality report and stages them, partitioned by season, in
+    ``staging_path`` (default: beside the progress table); the step is
+    recorded when its write has committed. Then batches of
+    ``seasons_per_batch`` seasons are copied from the staged tables (reading
+    only their partitions) into the current table, the facts table and the
+    quality report, each batch recorded after its writes. A restart skips
+    what is recorded and rewrites (idempotently) a batch stopped midway.
+    Seasons absent from the log keep their partitions. Returns the current
+    table's rows of the log's seasons."""
+    staging = (staging_path or progress_path.rstrip("/") + "_staging").rstrip("/")
+    staged_fact, staged_quality = f"{staging}/fact", f"{staging}/quality"
     done = finished_steps(spark, progress_path)
+    if STAGED not in done:
+        frames = distinct_frames(log)
+        labels = season_interval_label(episode_sampling_interval(frames))
+        fact = fact_from_frames(frames, block_size).join(labels, "version_season", "left")
+        write_facts(fact, staged_fact)
+        _overwrite_partitions(quality_report(log).where(F.col("version_season").isNotNull()), staged_quality,
+                              "version_season")
+        record_progress(spark, progress_path, [STAGED])
+    staged = read_facts(spark, staged_fact)
+    staged_checks = _read(spark, QUALITY_TABLE, staged_quality)
+    seasons = sorted(r[0] for r in staged.select("version_season").distinct().collect())
     todo = [s for s in seasons if s not in done]
     for start in range(0, len(todo), seasons_per_batch):
         batch = todo[start : start + seasons_per_batch]
-        prefixes = [F.col("file").startswith(s.lower()) for s in batch]
-        pushed = prefixes[0]
-        for p in prefixes[1:]:
-            pushed = pushed | p
-        part = log.where(pushed)
-        frames = distinct_frames(part).where(F.col("version_season").isin(*batch))
-        fact = fact_from_frames(frames, block_size)
-        write_current(fact, current_path)
-        written = read_current(spark, current_path).where(F.col("version_season").isin(*batch))
-        labels = season_interval_label(episode_sampling_interval(frames)).where(F.col("sampling_interval").isNotNull())
-        write_facts(written.join(labels, "version_season"), facts_path)
-        report = quality_report(part).where(F.col("version_season").isin(*batch))
-        _overwrite_partitions(report, quality_path, "version_season")
+        rows = staged.where(F.col("version_season").isin(*batch))
+        write_current(rows.select(*FACT_COLUMNS), current_path)
+        write_facts(rows.where(F.col("sampling_interval").isNotNull()), facts_path)
+        quality = staged_checks.where(F.col("version_season").isin(*batch))
+        _overwrite_partitions(quality.select("check", "version_season", "episode", "n"), quality_path, "version_season")
         record_progress(spark, progress_path, batch)
     return read_current(spark, current_path).where(F.col("version_season").isin(*seasons))
 
 
+def read_quality_report(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, QUALITY_TABLE, path).select("check", "version_season", "episode", "n")
+
+
 def write_quality_report(log: DataFrame, path: str) -> None:
     """Save the quality report beside the fact, one partition per season
     (rows without a parsed season go to the NULL-season partition)."""
@@ -272,8 +305,7 @@ EPISODE_TABLE = T.StructType(
 def read_episode_table(spark: SparkSession, path: str) -> DataFrame:
     """The episode-partitioned fact without the markers of emptied episodes."""
     return (
-        spark.read.schema(EPISODE_TABLE)
-        .parquet(path)
+        _read(spark, EPISODE_TABLE, path)
         .where(F.col("castaway_id").isNotNull())
         .select(*FACT_COLUMNS)
     )
@@ -424,4 +456,4 @@ def frame_log_ingest(spark: SparkSession, log: DataFrame, clean_path: str, quara
 
 
 def read_clean_frames(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CLEAN_FRAMES).parquet(path).select(*KEYS, "episode_ts", "file", "faces", "landed_at")
+    return _read(spark, CLEAN_FRAMES, path).select(*KEYS, "episode_ts", "file", "faces", "landed_at")

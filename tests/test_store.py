@@ -68,7 +68,8 @@ def test_history_versions_keep_old_readable(spark, log, data_root, tmp_path):
     assert _rows(store.read_history_version(spark, root)) == _rows(store.read_history_version(spark, root, v2))
 
 
-def test_backfill_resumes_after_a_stop(spark, log, tmp_path, monkeypatch):
+@pytest.mark.parametrize("stop_at", [1, 2])
+def test_backfill_resumes_after_a_stop(spark, log, tmp_path, monkeypatch, stop_at):
     def paths(name):
         root = tmp_path / name
         return [str(root / p) for p in ("current", "facts", "quality", "progress")]
@@ -79,7 +80,7 @@ def test_backfill_resumes_after_a_stop(spark, log, tmp_path, monkeypatch):
 
     def stop_after_first(spark_, path, steps):
         calls["n"] += 1
-        if calls["n"] == 2:
+        if calls["n"] == stop_at:
             raise RuntimeError("stopped")
         real(spark_, path, steps)
 
