@@ -108,7 +108,7 @@ def co_appearance_components(pairs: DataFrame, min_seconds: int = 60, max_rounds
 
 
 def co_appearance_rank(
-    pairs: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_rounds: int = 500
+    pairs: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_rounds: int = 500
 ) -> DataFrame:
     """Weighted random-walk rank of each person in the season's co-appearance
     graph: r_i = (1-d)/N + d * sum_j r_j * w_ij / W_j, ranks summing to 1.

@@ -97,12 +97,19 @@ def split_corrupt(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def frame_json_scan(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+def frame_json_scan(spark: SparkSession, paths: dict[str, str], quarantine_path: str | None = None) -> DataFrame:
     """Read each layout's folder (``{'records': path, 'columns': path}``) and
-    stack the good rows tagged with their layout."""
+    stack the good rows tagged with their layout. When ``quarantine_path`` is
+    given, the rejected records (raw text, tagged with their layout) are
+    written there first."""
     out = None
+    rejected = None
     for layout, path in paths.items():
-        good, _ = split_corrupt(read_frame_json(spark, path, layout))
+        good, bad = split_corrupt(read_frame_json(spark, path, layout))
         rows = good.select(F.lit(layout).alias("layout"), "file", "faces")
+        bad = bad.select(F.lit(layout).alias("layout"), CORRUPT)
         out = rows if out is None else out.unionByName(rows)
+        rejected = bad if rejected is None else rejected.unionByName(bad)
+    if quarantine_path is not None and rejected is not None:
+        rejected.write.mode("overwrite").parquet(quarantine_path)
     return out

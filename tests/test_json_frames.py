@@ -60,3 +60,16 @@ def test_wrong_types_go_to_quarantine(spark, tmp_path):
     good, bad = split_corrupt(read_frame_json(spark, str(folder), "records"))
     assert _rows(good) == [("us42E01_00005.png", ("host",))]
     assert bad.count() == 2
+
+
+def test_scan_writes_the_quarantine(spark, tmp_path):
+    folder = tmp_path / "records"
+    folder.mkdir()
+    # Made-up documents: one good record, one whose face list is a number.
+    (folder / "a.json").write_text(json.dumps([{"file": "us42E01_00005.png", "faces": ["host"]}]), encoding="utf-8")
+    (folder / "b.json").write_text(json.dumps([{"file": "us42E01_00010.png", "faces": 7}]), encoding="utf-8")
+    out = frame_json_scan(spark, {"records": str(folder)}, str(tmp_path / "quarantine"))
+    assert _rows(out) == [("us42E01_00005.png", ("host",))]
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert [r["layout"] for r in quarantined] == ["records"]
+    assert '"faces": 7' in quarantined[0]["_corrupt_record"]
