@@ -252,6 +252,29 @@ def cast_presence_by_episode(fact: DataFrame, castaways: DataFrame, intervals: D
     return joined.select(*KEYS, "n_in_game", "n_seen", share.cast("double").alias("presence_rate"))
 
 
+def rerun_episode_delta(
+    fact_a: DataFrame, intervals_a: DataFrame, fact_b: DataFrame, intervals_b: DataFrame
+) -> DataFrame:
+    """Per season, episode and id: screen seconds under run ``a`` and run
+    ``b`` (0 when the id has no row in that run) and ``delta = b - a``, over
+    episodes that have an interval in both runs (elsewhere a missing row would
+    mean an unusable episode, not an absent person)."""
+    both = (
+        intervals_a.where(F.col("status") == "ok")
+        .select(*KEYS)
+        .join(intervals_b.where(F.col("status") == "ok").select(*KEYS), KEYS)
+    )
+    keys = [*KEYS, "castaway_id"]
+    a = fact_a.join(both, KEYS, "left_semi").select(*keys, F.col("screen_time").alias("_a"))
+    b = fact_b.join(both, KEYS, "left_semi").select(*keys, F.col("screen_time").alias("_b"))
+    joined = a.join(b, keys, "full")
+    first = F.coalesce(F.col("_a"), F.lit(0)).cast("bigint")
+    rerun = F.coalesce(F.col("_b"), F.lit(0)).cast("bigint")
+    return joined.select(
+        *keys, first.alias("first_seconds"), rerun.alias("rerun_seconds"), (rerun - first).alias("delta")
+    )
+
+
 # Reference SQL (DuckDB) of the analyses, over the expressions of the frames,
 # intervals, grid and blocks modules.
 NAMED_FACT_CTE = "named AS (SELECT * FROM fact WHERE castaway_id NOT IN ('unknown', 'host', ''))"
@@ -428,3 +451,21 @@ exits AS (SELECT version_season, castaway_id, max(episode) AS exit_episode
           FROM castaways WHERE episode IS NOT NULL GROUP BY ALL)
 """,
 )
+
+RERUN_EPISODE_DELTA_SQL = with_ctes(
+    """
+SELECT coalesce(a.version_season, b.version_season) AS version_season, coalesce(a.episode, b.episode) AS episode,
+       coalesce(a.castaway_id, b.castaway_id) AS castaway_id,
+       coalesce(a.screen_time, 0) AS first_seconds, coalesce(b.screen_time, 0) AS rerun_seconds,
+       coalesce(b.screen_time, 0) - coalesce(a.screen_time, 0) AS delta
+FROM (SELECT f.* FROM fact f JOIN both_ok USING (version_season, episode)) a
+FULL JOIN (SELECT f.* FROM r_fact f JOIN both_ok USING (version_season, episode)) b
+  ON a.version_season = b.version_season AND a.episode = b.episode AND a.castaway_id = b.castaway_id
+""",
+    *fact_ctes(),
+    *fact_ctes("frame_log_rerun", 5, "r_"),
+    """
+both_ok AS (SELECT version_season, episode FROM eps WHERE status = 'ok'
+            INTERSECT SELECT version_season, episode FROM r_eps WHERE status = 'ok')
+""",
+)

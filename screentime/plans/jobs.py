@@ -282,6 +282,18 @@ def rerun_frame_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rerun_frame_agreement(_frames(spark, folder, FIRST_RUN), _frames(spark, folder, SECOND_RUN))
 
 
+def rerun_episode_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person and episode, screen seconds under both detector runs and
+    the difference, over episodes both runs can use."""
+    frames_a, frames_b = _frames(spark, folder, FIRST_RUN), _frames(spark, folder, SECOND_RUN)
+    return analytics.rerun_episode_delta(
+        blocks.fact_from_frames(frames_a, BLOCK_SIZE),
+        intervals.episode_sampling_interval(frames_a),
+        blocks.fact_from_frames(frames_b, BLOCK_SIZE),
+        intervals.episode_sampling_interval(frames_b),
+    )
+
+
 def co_appearance_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return coappearance.co_appearance_pairs(_frames(spark, folder))
 

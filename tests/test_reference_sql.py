@@ -55,6 +55,7 @@ CASES = {
     "career_screen_time": (jobs.career_screen_time, analytics.CAREER_SCREEN_TIME_SQL),
     "version_summary": (jobs.version_summary, analytics.VERSION_SUMMARY_SQL),
     "cast_presence_by_episode": (jobs.cast_presence_by_episode, analytics.CAST_PRESENCE_BY_EPISODE_SQL),
+    "rerun_episode_delta": (jobs.rerun_episode_delta, analytics.RERUN_EPISODE_DELTA_SQL),
     "seconds_per_confessional": (jobs.seconds_per_confessional, analytics.SECONDS_PER_CONFESSIONAL_SQL),
     "episode_face_coverage": (jobs.episode_face_coverage, analytics.EPISODE_FACE_COVERAGE_SQL),
     "presence_segments": (jobs.presence_segments, analytics.PRESENCE_SEGMENTS_SQL),
