@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from screentime.functions import label_ids
 from screentime.operators.blocks import FACT_COLUMNS, fact_from_frames
 from screentime.operators.frames import KEYS, distinct_frames, parsed_rows, unparsed_rows
 from screentime.operators.intervals import episode_sampling_interval, season_interval_label
@@ -325,51 +326,74 @@ def _day(col):
     return F.to_date(F.col(col))
 
 
+EPISODE_FRAMES = T.StructType(
+    [
+        T.StructField("episode_ts", T.IntegerType()),
+        T.StructField("file", T.StringType()),
+        T.StructField("faces", T.ArrayType(T.StringType())),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("version_season", T.StringType()),
+        T.StructField("episode", T.IntegerType()),
+    ]
+)
+
+
+def read_episode_frames(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct frames landed so far, partitioned by season and episode."""
+    return _read(spark, EPISODE_FRAMES, path)
+
+
+def land_new_frames(spark: SparkSession, rows: DataFrame, frames_path: str) -> DataFrame:
+    """Append the distinct frames of ``rows`` that the frames table lacks
+    (one row per new file-and-faces pair, with its earliest landing) and
+    return the (season, episode) keys ``rows`` touch.
+
+    Only the touched episodes' partitions of the frames table are read for
+    the comparison (the join on the partition columns prunes the rest).
+    Landing the same rows again adds nothing."""
+    pairs = (
+        parsed_rows(rows)
+        .groupBy(*KEYS, "episode_ts", "file", "faces")
+        .agg(F.min("landed_at").alias("landed_at"))
+    )
+    touched = pairs.select(*KEYS).distinct()
+    known = read_episode_frames(spark, frames_path).join(touched, KEYS, "left_semi").select("file", "faces")
+    is_known = (pairs["file"] == known["file"]) & pairs["faces"].eqNullSafe(known["faces"])
+    new = pairs.join(known, is_known, "left_anti")
+    new.select(*EPISODE_FRAMES.fieldNames()).write.mode("append").partitionBy(*KEYS).parquet(frames_path)
+    return touched
+
+
 def upsert_days(
     spark: SparkSession,
     log: DataFrame,
     first_day: dt.date,
     last_day: dt.date,
     path: str,
+    frames_path: str,
     block_size: int = 5,
-    known_until: dt.date | None = None,
 ) -> None:
     """Apply the landing days ``first_day``..``last_day`` (UTC) to the episode
-    table: recompute the episodes those days touched from every row landed up
-    to the end of ``known_until`` (default ``last_day``), and replace exactly
-    their rows.
-
-    Applying a run of days at once leaves the same table as applying them one
-    day after the other: an episode's rows only depend on the rows landed up
-    to its last touching day, and no later day of the run touches it again
-    without recomputing it. Replaying an earlier day with ``known_until`` set
-    to the last finished day recomputes its episodes from everything known,
-    so the table does not change."""
-    until = max(last_day, known_until or last_day)
-    touched = (
-        parsed_rows(log.where((_day("landed_at") >= F.lit(first_day)) & (_day("landed_at") <= F.lit(last_day))))
-        .select(*KEYS)
-        .distinct()
+    table.
+
+    Only those days' raw rows are read: their new distinct frames are landed
+    in the frames table (partitioned by season and episode), and the episodes
+    they touch are recomputed from that table, which holds every frame landed
+    so far, then replaced in the episode table. Applying a run of days at once
+    leaves the same table as applying them one after the other; applying a
+    day again lands nothing new and recomputes its episodes from everything
+    known, so the table does not change."""
+    day = _day("landed_at")
+    rows = log.where((day >= F.lit(first_day)) & (day <= F.lit(last_day)))
+    touched = land_new_frames(spark, rows, frames_path)
+    frames = (
+        read_episode_frames(spark, frames_path)
+        .join(touched, KEYS, "left_semi")
+        .withColumn("ids", label_ids(F.col("faces")))
     )
-    # The touched seasons (a short list) become file-name prefixes that the
-    # Parquet scan can use to skip row groups of other seasons.
-    seasons = sorted(r[0] for r in touched.select("version_season").distinct().collect())
-    if not seasons:
-        return
-    landed = log.where((_day("landed_at") <= F.lit(until)) & season_prefixes(seasons))
-    frames = distinct_frames(landed).join(touched, KEYS, "left_semi")
     replace_episodes(fact_from_frames(frames, block_size), touched, path)
 
 
-def season_prefixes(seasons: list[str]):
-    """Rows whose file name starts with one of the seasons' lower-case codes
-    (a superset of the seasons' rows: ``us1`` also matches ``us12``)."""
-    cond = F.lit(False)
-    for season in seasons:
-        cond = cond | F.col("file").startswith(season.lower())
-    return cond
-
-
 def landing_days(log: DataFrame) -> list[dt.date]:
     """Distinct UTC landing days of the log (one small row per day)."""
     return sorted(r[0] for r in log.select(_day("landed_at").alias("d")).distinct().collect())
@@ -379,6 +403,10 @@ def last_finished_day(spark: SparkSession, progress_path: str) -> dt.date | None
     return max((dt.date.fromisoformat(d) for d in finished_steps(spark, progress_path)), default=None)
 
 
+def _frames_path(progress_path: str, frames_path: str | None) -> str:
+    return frames_path or progress_path.rstrip("/") + "_frames"
+
+
 def episode_fact_upsert(
     spark: SparkSession,
     log: DataFrame,
@@ -386,23 +414,34 @@ def episode_fact_upsert(
     progress_path: str,
     days_per_run: int = 1,
     block_size: int = 5,
+    frames_path: str | None = None,
 ) -> DataFrame:
     """Run the daily upsert over every landing day after the last finished
     one, ``days_per_run`` days per table write, recording each finished day.
-    Returns the episode table."""
+    The distinct frames landed so far are kept in ``frames_path`` (default:
+    beside the progress table). Returns the episode table."""
+    frames_path = _frames_path(progress_path, frames_path)
     last_done = last_finished_day(spark, progress_path)
     days = [d for d in landing_days(log) if last_done is None or d > last_done]
     for start in range(0, len(days), days_per_run):
         run = days[start : start + days_per_run]
-        upsert_days(spark, log, run[0], run[-1], path, block_size)
+        upsert_days(spark, log, run[0], run[-1], path, frames_path, block_size)
         record_progress(spark, progress_path, [d.isoformat() for d in run])
     return read_episode_table(spark, path)
 
 
-def replay_day(spark: SparkSession, log: DataFrame, day: dt.date, path: str, progress_path: str, block_size: int = 5):
+def replay_day(
+    spark: SparkSession,
+    log: DataFrame,
+    day: dt.date,
+    path: str,
+    progress_path: str,
+    block_size: int = 5,
+    frames_path: str | None = None,
+) -> None:
     """Apply one landing day again (after a doubtful write, or to repair its
-    episodes); the table ends as it was when the day was applied last."""
-    upsert_days(spark, log, day, day, path, block_size, last_finished_day(spark, progress_path))
+    episodes); the table ends as it was."""
+    upsert_days(spark, log, day, day, path, _frames_path(progress_path, frames_path), block_size)
 
 
 # ---------------------------------------------------------------- ingest
