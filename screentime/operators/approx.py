@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screentime.operators.frames import KEYS, distinct_frames
-from screentime.operators.intervals import episode_sampling_interval
+from screentime.functions import episode_of, season_of
+from screentime.operators.blocks import screen_time_fact
+from screentime.operators.frames import KEYS
 
 
 def approx_distinct_faces(frames: DataFrame, relative_sd: float = 0.01) -> DataFrame:
@@ -45,44 +46,48 @@ def approx_screen_time_quantiles(fact: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
-def sampled_screen_estimate(log: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    """Estimate season screen seconds per person from a sample of frames.
+def sampled_screen_estimate(log: DataFrame, fraction: float = 0.1, seed: int = 7, block_size: int = 5) -> DataFrame:
+    """Estimate season screen totals per person from a sample of episodes.
 
-    Intervals need every distinct frame of an episode, so they are found on
-    the whole log; the per-label work (the label rule over every label, the
-    explode to one row per id occurrence and the per-person aggregate) runs on
-    the sampled frames only. A frame is sampled when a
-    hash of its file name (and the seed) falls under ``fraction``, so every
-    copy of a frame is in or out together and a rerun picks the same sample.
-    The estimate is the sampled raw seconds (interval per id occurrence in a
-    counted frame) divided by ``fraction``; block rounding is not applied, as
-    it needs every frame of a block.
+    An episode is sampled when a hash of its season, episode number and the
+    seed falls under ``fraction``; every frame of a sampled episode is kept,
+    so intervals and block rounding are exact there, and the whole pipeline
+    (copy removal, intervals, labels, blocks) runs on the sampled rows only:
+    the sample filter needs just the file name and is applied at the scan.
+    Season totals are scaled up by the ratio of the season's episodes to its
+    sampled episodes (episodes counted from the file names of every row, a
+    cheap aggregate). A rerun with the same seed picks the same sample.
 
-    Columns: version_season, castaway_id, sample_fraction, sampled_frames,
-    sampled_seconds, est_screen_seconds.
+    Columns: version_season, castaway_id, sample_fraction, n_episodes,
+    n_sampled_episodes, sampled_screen_time, est_screen_time.
     """
     if not 0.0 < fraction <= 1.0:
         raise ValueError(f"fraction must be in (0, 1], got {fraction!r}")
     buckets = 1 << 20
-    in_sample = F.pmod(F.xxhash64(F.col("file"), F.lit(seed)), F.lit(buckets)) < F.lit(int(fraction * buckets))
-    frames = distinct_frames(log)
-    sampled = frames.where(in_sample)
-    episodes = episode_sampling_interval(frames).where(F.col("status") == "ok").select(*KEYS, "sampling_interval")
-    i = F.col("sampling_interval")
-    ts = F.col("episode_ts")
-    counted = sampled.join(episodes, KEYS).where((ts >= i) & (ts % i == 0))
-    per_frame = counted.select(
-        "version_season", "file", "sampling_interval", F.explode_outer("ids").alias("castaway_id")
-    ).where(F.col("castaway_id").isNotNull())
-    per = per_frame.groupBy("version_season", "castaway_id").agg(
-        F.count_distinct("file").alias("sampled_frames"),
-        F.sum("sampling_interval").cast("bigint").alias("sampled_seconds"),
+    file = F.col("file")
+    season, episode = season_of(file), episode_of(file)
+    in_sample = F.pmod(F.xxhash64(season, episode, F.lit(seed)), F.lit(buckets)) < F.lit(int(fraction * buckets))
+    named = log.select(season.alias("version_season"), episode.alias("episode"), in_sample.alias("_in")).where(
+        F.col("version_season").isNotNull() & F.col("episode").isNotNull()
     )
-    return per.select(
+    seasons = (
+        named.groupBy(*KEYS, "_in")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy("version_season")
+        .agg(
+            F.count(F.lit(1)).alias("n_episodes"),
+            F.count(F.when(F.col("_in"), 1)).alias("n_sampled_episodes"),
+        )
+    )
+    fact = screen_time_fact(log.where(in_sample), block_size)
+    per = fact.groupBy("version_season", "castaway_id").agg(F.sum("screen_time").alias("sampled_screen_time"))
+    scale = F.col("n_episodes") / F.col("n_sampled_episodes")
+    return per.join(seasons, "version_season").select(
         "version_season",
         "castaway_id",
         F.lit(fraction).alias("sample_fraction"),
-        "sampled_frames",
-        "sampled_seconds",
-        (F.col("sampled_seconds") / F.lit(fraction)).alias("est_screen_seconds"),
+        "n_episodes",
+        "n_sampled_episodes",
+        F.col("sampled_screen_time").cast("bigint").alias("sampled_screen_time"),
+        (F.col("sampled_screen_time") * scale).alias("est_screen_time"),
     )

@@ -106,25 +106,28 @@ def test_weak_match_filter_drops_only_weak_ids(spark, folder):
 def test_sampled_estimate_with_whole_sample_is_exact(spark, folder):
     log = read_frame_log(spark, folder)
     est = approx.sampled_screen_estimate(log, 1.0)
-    raw = (
-        blocks.block_count(blocks.detections(distinct_frames(log)), 5)
+    truth = (
+        blocks.screen_time_fact(log)
         .groupBy("version_season", "castaway_id")
-        .agg(F.sum("screen_blocks").alias("raw"))
+        .agg(F.sum("screen_time").alias("truth"))
     )
-    joined = est.join(raw, ["version_season", "castaway_id"], "full")
-    assert joined.where(F.col("est_screen_seconds").isNull() | F.col("raw").isNull()).count() == 0
-    assert joined.where(F.col("est_screen_seconds") != F.col("raw")).count() == 0
+    joined = est.join(truth, ["version_season", "castaway_id"], "full")
+    assert joined.where(F.col("est_screen_time").isNull() | F.col("truth").isNull()).count() == 0
+    assert joined.where(F.col("est_screen_time") != F.col("truth")).count() == 0
+    assert joined.where(F.col("n_episodes") != F.col("n_sampled_episodes")).count() == 0
 
 
-def test_sampled_estimate_is_close_for_large_totals(spark, data_root):
+def test_sampled_estimate_is_unbiased_over_seeds(spark, data_root):
     log = read_frame_log(spark, str(data_root / "sf0.01"))
-    est = approx.sampled_screen_estimate(log, 0.5)
-    truth = approx.sampled_screen_estimate(log, 1.0).select(
-        "version_season", "castaway_id", F.col("est_screen_seconds").alias("truth")
-    )
-    big = est.join(truth, ["version_season", "castaway_id"]).where(F.col("truth") >= 2000)
-    errors = [abs(r["est_screen_seconds"] - r["truth"]) / r["truth"] for r in big.collect()]
-    assert errors and float(np.median(errors)) < 0.1
+    truth = {r[0]: r[1] for r in blocks.screen_time_fact(log).groupBy("version_season").agg(F.sum("screen_time")).collect()}
+    totals = defaultdict(list)
+    for seed in range(12):
+        est = approx.sampled_screen_estimate(log, 0.5, seed)
+        got = {r[0]: r[1] for r in est.groupBy("version_season").agg(F.sum("est_screen_time")).collect()}
+        for season in truth:
+            totals[season].append(got.get(season, 0.0))
+    overall = sum(float(np.mean(v)) for v in totals.values())
+    assert abs(overall - sum(truth.values())) <= 0.1 * sum(truth.values())
 
 
 def test_exit_model_beats_mean_on_training_rows(spark, data_root):
