@@ -77,8 +77,6 @@ FOLDERS = ["sf0.001", "odd"]
 @pytest.fixture(scope="module", params=FOLDERS)
 def folder(request, data_root):
     path = data_root / request.param
-    if not path.exists():
-        path = data_root.parent / request.param
     if not path.exists():
         pytest.skip(f"no table folder {request.param}")
     return path
