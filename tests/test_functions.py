@@ -73,3 +73,13 @@ def test_title_case(spark):
         None,
         "Ka-Ren O'Neil",
     ]
+
+
+def test_strict_sum_and_na_text(spark):
+    from screentime.functions import na_text, strict_sum
+
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("b", None), ("c", None)], "k string, v bigint")
+    got = {r["k"]: r["s"] for r in df.groupBy("k").agg(strict_sum(F.col("v")).alias("s")).collect()}
+    assert got == {"a": 3, "b": None, "c": None}
+    texts = [r[0] for r in df.select(na_text(F.col("v"))).collect()]
+    assert texts == ["1", "2", "3", "NA", "NA"]
