@@ -68,3 +68,18 @@ def test_episode_table_join_has_no_window_over_frames(spark, data_root):
     for line in plan.split("\n"):
         if "Window [" in line and "lag(" in line:
             assert "_chunk" in line or "_last" in line, line
+
+
+def test_upsert_reads_only_touched_episodes(spark, data_root, tmp_path):
+    """The frames table is read with a run-time partition filter built from
+    the touched episodes, and the day's rows with a landing-time range."""
+    log = read_frame_log(spark, str(data_root / "sf0.001"))
+    frames_path = str(tmp_path / "frames")
+    days = store.landing_days(log)
+    store.land_new_frames(spark, log.where(F.to_date("landed_at") <= F.lit(days[len(days) // 2])), frames_path)
+    rows = log.where(F.to_date("landed_at") == F.lit(days[-1]))
+    touched = store.parsed_rows(rows).select("version_season", "episode").distinct()
+    known = store.read_episode_frames(spark, frames_path).join(touched, ["version_season", "episode"], "left_semi")
+    plan = _final_plan(known)
+    assert "dynamicpruning" in plan.lower()
+    assert re.search(r"DataFilters: \[[^\]]*landed_at", plan)
