@@ -140,3 +140,32 @@ def test_exit_model_beats_mean_on_training_rows(spark, data_root):
     assert "train" in errors
     assert errors["train"]["rmse"] <= errors["train"]["baseline_rmse"] + 1e-9
     assert scored.where(F.col("predicted_exit").isNull()).count() == 0
+
+
+def test_cast_presence_on_hand_built_rows(spark):
+    from screentime.operators.analytics import cast_presence_by_episode
+    from screentime.sources.tables import CASTAWAYS, FACT
+
+    # Made-up rows: A has two cast rows (exits 2 and 1), D has no exit, C is
+    # seen after leaving, 'unknown' is not cast, episode 4 is unusable.
+    fact = spark.createDataFrame(
+        [("US1", "A", 1, 10), ("US1", "B", 1, 5), ("US1", "A", 2, 5), ("US1", "C", 2, 5), ("US1", "unknown", 2, 5)],
+        FACT,
+    )
+    cast = spark.createDataFrame(
+        [
+            ("A", "US", 1, "US1", "a", "A A", 2),
+            ("A", "US", 1, "US1", "a", "A A", 1),
+            ("B", "US", 1, "US1", "b", "B B", 1),
+            ("C", "US", 1, "US1", "c", "C C", 1),
+            ("D", "US", 1, "US1", "d", "D D", None),
+        ],
+        CASTAWAYS,
+    )
+    intervals = spark.createDataFrame(
+        [("US1", 1, "ok"), ("US1", 2, "ok"), ("US1", 3, "ok"), ("US1", 4, "repeated_second")],
+        "version_season string, episode int, status string",
+    )
+    got = {(r["episode"], r["n_in_game"], r["n_seen"], r["presence_rate"]) for r in
+           cast_presence_by_episode(fact, cast, intervals).collect()}
+    assert got == {(1, 3, 2, 2 / 3), (2, 1, 1, 1.0), (3, 0, 0, None)}
