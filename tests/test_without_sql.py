@@ -169,3 +169,29 @@ def test_cast_presence_on_hand_built_rows(spark):
     got = {(r["episode"], r["n_in_game"], r["n_seen"], r["presence_rate"]) for r in
            cast_presence_by_episode(fact, cast, intervals).collect()}
     assert got == {(1, 3, 2, 2 / 3), (2, 1, 1, 1.0), (3, 0, 0, None)}
+
+
+def test_components_settle_on_a_long_chain(spark):
+    # Made-up pairs: a chain E-D-C-B-A needs several rounds of label
+    # propagation; a weak edge (under 60 s) must not link F to the chain.
+    rows = [
+        ("US1", "D", "E", 60, 1, 1),
+        ("US1", "C", "D", 90, 1, 1),
+        ("US1", "B", "C", 60, 1, 1),
+        ("US1", "A", "B", 61, 1, 1),
+        ("US1", "E", "F", 59, 1, 1),
+        ("US2", "A", "Z", 100, 1, 1),
+    ]
+    pairs = spark.createDataFrame(
+        rows, "version_season string, id_a string, id_b string, shared_seconds bigint, n_frames bigint, n_episodes bigint"
+    )
+    got = {tuple(r) for r in coappearance.co_appearance_components(pairs, 60).collect()}
+    assert got == {
+        ("US1", "A", "A", 5),
+        ("US1", "B", "A", 5),
+        ("US1", "C", "A", 5),
+        ("US1", "D", "A", 5),
+        ("US1", "E", "A", 5),
+        ("US2", "A", "A", 2),
+        ("US2", "Z", "A", 2),
+    }
