@@ -145,3 +145,9 @@ def test_comparison_needs_two_runs(spark):
 
     with pytest.raises(ValueError):
         interval_comparison(spark.range(1), "frame_log", "frame_log")
+
+
+def test_fact_does_not_depend_on_row_order_or_partitioning(spark):
+    log = _log(spark, GOLDEN + ODD)
+    shuffled = log.orderBy(F.rand(11)).repartition(5)
+    assert sorted(screen_time_fact(shuffled, 5).collect()) == sorted(screen_time_fact(log, 5).collect())
