@@ -24,12 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screentime.llm.words import gram_hashes, lists, mixed, places_left, slices, word_hashes
+from screentime.llm.words import bit_table, gram_hashes, in_table, lists, mixed, places_left, slices, word_hashes
 from screentime.session import staged
 
-#: Bits of the table of benchmark fingerprints (512 KB).
-FILTER_BITS = 1 << 22
-
 _PRINTS = "prints array<struct<mark: bigint, at: int, length: int, windows: array<bigint>>>"
 
 
@@ -68,8 +65,7 @@ def _scan(id_column: str, lengths: list[int] | None, window: int, bits: np.ndarr
                     marks, at, around = _fingerprints(words, counts, length)
                     text = np.searchsorted(first, at, "right") - 1
                     if bits is not None:
-                        slot = marks % np.uint64(FILTER_BITS)
-                        wanted = (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
+                        wanted = in_table(bits, marks)
                     else:  # an item has windows of one length only
                         wanted = np.minimum(counts[text], window) == length
                     marks, at, around, text = marks[wanted], at[wanted], around[wanted], text[wanted]
@@ -93,19 +89,6 @@ def _scan(id_column: str, lengths: list[int] | None, window: int, bits: np.ndarr
     return scan
 
 
-def _bit_table(prints: DataFrame) -> np.ndarray:
-    """The benchmark's fingerprints as a bit table of fixed size."""
-    filled = (
-        prints.select(F.col("mark").bitwiseAND(FILTER_BITS - 1).cast("int").alias("slot"))
-        .groupBy(F.expr("slot div 64").alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, slot % 64))").alias("bits"))
-        .toPandas()
-    )
-    table = np.zeros(FILTER_BITS // 64, np.int64)
-    table[filled["word"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64)
-    return table.view(np.uint64)
-
-
 def _covered(spans: Column) -> Column:
     """Number of words inside any of the spans (start, end), sorted by start."""
     nothing = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).alias("upto"))
@@ -137,7 +120,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     items = staged(items.select("item_id", F.inline("prints")), "benchmark-prints")
     lengths = sorted(r[0] for r in items.select("length").distinct().collect())  # window of them at most
     texts = documents.select("doc_id", "text").mapInArrow(
-        _scan("doc_id", lengths or [window], window, _bit_table(items)), f"doc_id {ids[documents]}, n_words bigint, {_PRINTS}"
+        _scan("doc_id", lengths or [window], window, bit_table(items.select("mark"))), f"doc_id {ids[documents]}, n_words bigint, {_PRINTS}"
     )
     texts = staged(texts, "document-prints")
     item = items.select("mark", "length", "item_id", F.col("windows").alias("theirs"))

@@ -13,6 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Bytes of text looked at together; a longer text is taken alone.
 SLICE_BYTES = 500_000
@@ -95,3 +97,28 @@ def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """An Arrow list column of consecutive runs of the values."""
     ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+
+
+#: Bits of the table of wanted hashes (2 MB), whatever their number.
+FILTER_BITS = 1 << 24
+
+
+def bit_table(hashes: DataFrame) -> np.ndarray:
+    """A table of fixed size that tells which hashes (one bigint column) are
+    surely absent, to drop most of the other side's rows before a join."""
+    filled = (
+        hashes.toDF("hash")
+        .select(F.col("hash").bitwiseAND(FILTER_BITS - 1).alias("slot"))
+        .groupBy(F.expr("slot div 64").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits"))
+        .toPandas()
+    )
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[filled["word"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64)
+    return table.view(np.uint64)
+
+
+def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of the hashes may be in the table."""
+    slot = hashes & np.uint64(FILTER_BITS - 1)
+    return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
