@@ -8,12 +8,11 @@ the rows are spread over keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screentime.functions import episode_of, season_of
 from screentime.operators.blocks import screen_time_fact
-from screentime.operators.frames import KEYS
 
 
 def approx_distinct_faces(frames: DataFrame, relative_sd: float = 0.01) -> DataFrame:
@@ -49,11 +48,11 @@ def approx_screen_time_quantiles(fact: DataFrame, accuracy: int = 10_000) -> Dat
 def sampled_screen_estimate(log: DataFrame, fraction: float = 0.1, seed: int = 7, block_size: int = 5) -> DataFrame:
     """Estimate season screen totals per person from a sample of episodes.
 
-    An episode is sampled when a hash of its season, episode number and the
-    seed falls under ``fraction``; every frame of a sampled episode is kept,
-    so intervals and block rounding are exact there, and the whole pipeline
-    (copy removal, intervals, labels, blocks) runs on the sampled rows only:
-    the sample filter needs just the file name and is applied at the scan.
+    Of each season, the first ``fraction`` of its episodes (rounded up, so at
+    least one) by a hash of season, episode number and the seed is sampled.
+    Every frame of a sampled episode is kept, so intervals and block rounding
+    are exact there, and the whole pipeline (copy removal, intervals, labels,
+    blocks) runs on the sampled rows only.
     Season totals are scaled up by the ratio of the season's episodes to its
     sampled episodes (episodes counted from the file names of every row, a
     cheap aggregate). A rerun with the same seed picks the same sample.
@@ -63,23 +62,18 @@ def sampled_screen_estimate(log: DataFrame, fraction: float = 0.1, seed: int = 7
     """
     if not 0.0 < fraction <= 1.0:
         raise ValueError(f"fraction must be in (0, 1], got {fraction!r}")
-    buckets = 1 << 20
     file = F.col("file")
     season, episode = season_of(file), episode_of(file)
-    in_sample = F.pmod(F.xxhash64(season, episode, F.lit(seed)), F.lit(buckets)) < F.lit(int(fraction * buckets))
-    named = log.select(season.alias("version_season"), episode.alias("episode"), in_sample.alias("_in")).where(
-        F.col("version_season").isNotNull() & F.col("episode").isNotNull()
+    episodes = log.select(season.alias("version_season"), episode.alias("episode")).dropna().distinct()
+    season_rows = Window.partitionBy("version_season")
+    place = F.row_number().over(season_rows.orderBy(F.xxhash64("version_season", "episode", F.lit(seed)), "episode"))
+    ranked = episodes.select("version_season", "episode", place.alias("_place"), F.count(F.lit(1)).over(season_rows).alias("n_episodes"))
+    sampled = ranked.where(F.col("_place") <= F.ceil(F.col("n_episodes") * fraction))
+    seasons = sampled.groupBy("version_season").agg(
+        F.first("n_episodes").alias("n_episodes"), F.count(F.lit(1)).alias("n_sampled_episodes")
     )
-    seasons = (
-        named.groupBy(*KEYS, "_in")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .groupBy("version_season")
-        .agg(
-            F.count(F.lit(1)).alias("n_episodes"),
-            F.count(F.when(F.col("_in"), 1)).alias("n_sampled_episodes"),
-        )
-    )
-    fact = screen_time_fact(log.where(in_sample), block_size)
+    chosen = sampled.select(F.col("version_season").alias("_season"), F.col("episode").alias("_episode"))
+    fact = screen_time_fact(log.join(chosen, (season == F.col("_season")) & (episode == F.col("_episode")), "left_semi"), block_size)
     per = fact.groupBy("version_season", "castaway_id").agg(F.sum("screen_time").alias("sampled_screen_time"))
     scale = F.col("n_episodes") / F.col("n_sampled_episodes")
     return per.join(seasons, "version_season").select(

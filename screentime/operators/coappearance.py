@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentime.operators.blocks import counted_frames
+from screentime.operators.components import connected_components
 from screentime.operators.grid import grid_ctes
 from screentime.operators.quality import SPECIAL_IDS
 from screentime.operators.sql import with_ctes
@@ -64,46 +65,17 @@ def _both_directions(edges: DataFrame, *extra: str) -> DataFrame:
     return forward.unionByName(backward)
 
 
-def co_appearance_components(pairs: DataFrame, min_seconds: int = 60, max_rounds: int = 200) -> DataFrame:
+def co_appearance_components(pairs: DataFrame, min_seconds: int = 60) -> DataFrame:
     """Connected components of the graph of pairs sharing at least
-    ``min_seconds``; component = smallest id reachable (code-point order).
-
-    Min-label propagation: every node repeatedly takes the smallest label of
-    itself and its neighbours until no label changes."""
-    spark = pairs.sparkSession
-    _ensure_checkpoint_dir(spark)
-    edges = _both_directions(pairs.where(F.col("shared_seconds") >= min_seconds)).checkpoint()
-    labels = edges.groupBy("version_season", F.col("src").alias("node")).agg(
-        F.least(F.first("src"), F.min("dst")).alias("label")
-    ).checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        offered = (
-            edges.join(
-                labels.select("version_season", F.col("node").alias("dst"), F.col("label").alias("_l")),
-                ["version_season", "dst"],
-            )
-            .groupBy("version_season", F.col("src").alias("node"))
-            .agg(F.min("_l").alias("_offer"))
-        )
-        updated = labels.join(offered, ["version_season", "node"], "left").select(
-            "version_season",
-            "node",
-            F.least("label", "_offer").alias("label"),
-            (F.col("_offer") < F.col("label")).alias("_moved"),
-        )
-        updated = updated.checkpoint()
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("version_season", "label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, ["version_season", "label"]).select(
-        "version_season",
-        F.col("node").alias("castaway_id"),
-        F.col("label").alias("component"),
-        "component_size",
+    ``min_seconds``; component = smallest id reachable (code-point order)."""
+    node = lambda name: F.struct("version_season", F.col(name).alias("id"))
+    edges = pairs.where(F.col("shared_seconds") >= min_seconds).select(node("id_a").alias("a"), node("id_b").alias("b"))
+    labels = connected_components(edges, "a", "b").select(
+        "node.version_season", F.col("node.id").alias("castaway_id"), F.col("component.id").alias("component")
+    )
+    sizes = labels.groupBy("version_season", "component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, ["version_season", "component"]).select(
+        "version_season", "castaway_id", "component", "component_size"
     )
 
 
@@ -113,8 +85,9 @@ def co_appearance_rank(
     """Weighted random-walk rank of each person in the season's co-appearance
     graph: r_i = (1-d)/N + d * sum_j r_j * w_ij / W_j, ranks summing to 1.
 
-    Power iteration; the largest change is checked every few rounds, where
-    the ranks are also checkpointed."""
+    Power iteration; the largest relative change is checked every few rounds,
+    where the ranks are also checkpointed. Raises if ranks still change by more
+    than ``tolerance`` after ``max_rounds``."""
     spark = pairs.sparkSession
     _ensure_checkpoint_dir(spark)
     edges = _both_directions(pairs, F.col("shared_seconds").cast("double").alias("w"))
@@ -145,12 +118,14 @@ def co_appearance_rank(
             ranks = ranks.checkpoint()
             change = (
                 ranks.join(previous.withColumnRenamed("rank", "_old"), ["version_season", "node"])
-                .agg(F.max(F.abs(F.col("rank") - F.col("_old"))).alias("d"))
+                .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("d"))
                 .first()["d"]
             )
             previous = ranks
             if change is None or change < tolerance:
                 break
+    else:
+        raise RuntimeError(f"ranks did not settle within {max_rounds} rounds")
     return ranks.select("version_season", F.col("node").alias("castaway_id"), "rank")
 
 

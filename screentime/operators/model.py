@@ -26,7 +26,8 @@ FEATURES = ["early_screen_time", "early_confessionals", "early_share"]
 def exit_features(
     fact: DataFrame, confessionals: DataFrame, castaways: DataFrame, early_episodes: int = 3
 ) -> DataFrame:
-    """One row per cast member with a known exit: features and ``exit_episode``."""
+    """One row per cast member who leaves after the early episodes: features and
+    ``exit_episode``. Repeated interview rows count once."""
     early = F.col("episode") <= early_episodes
     screen = (
         named_only(fact)
@@ -37,10 +38,11 @@ def exit_features(
     season_total = screen.groupBy("version_season").agg(F.sum("early_screen_time").alias("_season"))
     conf = (
         confessionals.where(early)
+        .distinct()
         .groupBy(*SEASON_ID)
         .agg(F.sum("confessional_count").cast("double").alias("early_confessionals"))
     )
-    people = exit_episodes(castaways)
+    people = exit_episodes(castaways).where(F.col("exit_episode") > early_episodes)
     rows = (
         people.join(screen, SEASON_ID, "left")
         .join(conf, SEASON_ID, "left")
@@ -64,16 +66,19 @@ def holdout_split(df: DataFrame, holdout_buckets: int = 1, buckets: int = 5) ->
 def exit_episode_model(
     fact: DataFrame, confessionals: DataFrame, castaways: DataFrame, early_episodes: int = 3
 ) -> DataFrame:
-    """Predicted exit episode of every cast member with a known exit.
+    """Predicted exit episode of every cast member who leaves after the early
+    episodes (for the others the answer is known by then).
 
     Columns: version_season, castaway_id, split, early_screen_time,
-    early_confessionals, early_share, exit_episode, predicted_exit. When the
-    hash puts every season on one side, all rows train the model."""
+    early_confessionals, early_share, exit_episode, predicted_exit. Held-out rows
+    never train the model: without any other, predictions are null."""
     rows = holdout_split(exit_features(fact, confessionals, castaways, early_episodes))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     train = assembled.where(F.col("split") == "train")
     if train.limit(1).count() == 0:
-        train = assembled
+        return rows.select(
+            *SEASON_ID, "split", *FEATURES, F.col("exit_episode").cast("int"), F.lit(None).cast("double").alias("predicted_exit")
+        )
     model = LinearRegression(
         featuresCol="features", labelCol="exit_episode", predictionCol="predicted_exit", solver="normal", regParam=0.0
     ).fit(train)

@@ -229,6 +229,8 @@ def finished_steps(spark: SparkSession, path: str) -> set[str]:
 
 
 STAGED = "staged"
+#: The step that saves the quality rows whose file name gives no season.
+NO_SEASON = "no season"
 
 
 def all_seasons_backfill(
@@ -263,12 +265,16 @@ def all_seasons_backfill(
         labels = season_interval_label(episode_sampling_interval(frames))
         fact = fact_from_frames(frames, block_size).join(labels, "version_season", "left")
         write_facts(fact, staged_fact)
-        _overwrite_partitions(quality_report(log).where(F.col("version_season").isNotNull()), staged_quality,
-                              "version_season")
+        _overwrite_partitions(quality_report(log), staged_quality, "version_season")
         record_progress(spark, progress_path, [STAGED])
     staged = read_facts(spark, staged_fact)
     staged_checks = _read(spark, QUALITY_TABLE, staged_quality)
-    seasons = sorted(r[0] for r in staged.select("version_season").distinct().collect())
+    named = staged.select("version_season").union(staged_checks.select("version_season")).where("version_season is not null")
+    seasons = sorted(r[0] for r in named.distinct().collect())
+    if NO_SEASON not in done:
+        quality = staged_checks.where(F.col("version_season").isNull())
+        _overwrite_partitions(quality.select("check", "version_season", "episode", "n"), quality_path, "version_season")
+        record_progress(spark, progress_path, [NO_SEASON])
     todo = [s for s in seasons if s not in done]
     for start in range(0, len(todo), seasons_per_batch):
         batch = todo[start : start + seasons_per_batch]

@@ -50,8 +50,10 @@ def _reader(spark: SparkSession, schema: T.StructType):
 
 
 def _is_bad_document() -> Column:
-    """A columns-layout document that failed to parse or has no file list."""
-    return F.col(CORRUPT).isNotNull() | F.col("file").isNull() | (F.coalesce(F.size("faces"), F.lit(0)) < 0)
+    """A columns-layout document that failed to parse, has no file list, or has
+    face lists for more or fewer frames than it has files."""
+    uneven = F.col("faces").isNotNull() & (F.size("faces") != F.size("file"))
+    return F.col(CORRUPT).isNotNull() | F.col("file").isNull() | F.coalesce(uneven, F.lit(False))
 
 
 def read_frame_json(spark: SparkSession, path: str, layout: str) -> DataFrame:
