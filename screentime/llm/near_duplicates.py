@@ -12,12 +12,12 @@ A text throws about as many darts as it needs to fill its coordinates, however
 long it is.
 
 Candidates are texts that agree in all rows of a band. Inside a bucket no list
-of all pairs is made: first every text is compared with the bucket's first one,
-and what this connects needs no further comparison. Only buckets that still
-hold several classes compare across them, leaving out pairs whose similarities
-to the first text are too far apart for a link (the Jaccard distance keeps the
-triangle inequality). Every candidate pair is thus either compared, connected
-already or impossible.
+of all pairs is made: every text is compared with the bucket's most central
+one, which is the text that shares most buckets with most others. What this
+connects needs no further comparison. Two texts that it leaves apart can only
+be linked if they share runs that the central text lacks, or if both share
+enough with the central text itself; only such pairs are compared. No candidate
+pair is dropped: each is compared, connected already or impossible.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screentime.llm.words import gram_hashes, lists, mixed, places_left, slices, word_hashes
+from screentime.llm.words import bit_table, gram_hashes, in_table, lists, mixed, places_left, slices, word_hashes
 from screentime.operators.components import connected_components
 from screentime.session import staged
 
@@ -119,32 +119,68 @@ def _signed(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays([part["doc_id"], part["copy"], column], ["doc_id", "copy", "bands"])
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for low, high in slices(batch["text"]):
-            part = batch.slice(low, high - low)
-            elements, counts = shingles(part["text"], n_words)
-            sets = [np.unique(x) for x in np.split(elements, np.cumsum(counts)[:-1])]
-            column = lists(np.concatenate(sets).view(np.int64), np.array([len(x) for x in sets]))
-            yield pa.RecordBatch.from_arrays([part["doc_id"], column], ["doc_id", "runs"])
+def _shingle_sets(documents: DataFrame, ids: DataFrame, n_words: int) -> DataFrame:
+    """The set of runs of the documents with these ids (and of few others)."""
+    table = bit_table(ids.select(F.xxhash64("doc_id")))
 
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(in_table(table, batch["hash"].to_numpy().view(np.uint64))))
+            for low, high in slices(batch["text"]):
+                part = batch.slice(low, high - low)
+                elements, counts = shingles(part["text"], n_words)
+                runs = [np.unique(x) for x in np.split(elements, np.cumsum(counts)[:-1])]
+                column = lists(np.concatenate(runs).view(np.int64), np.array([len(x) for x in runs]))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], column], ["doc_id", "runs"])
 
-def _similarities(pairs: DataFrame, documents: DataFrame, n_words: int) -> DataFrame:
-    """Exact Jaccard similarity of pairs (a, b) of documents."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     kind = documents.schema["doc_id"].dataType.simpleString()
-    sets = staged(
-        documents.select("doc_id", "text")
-        .join(wanted, "doc_id", "left_semi")
-        .mapInArrow(lambda batches: _shingle_sets(batches, n_words), f"doc_id {kind}, runs array<bigint>"),
-        "shingle-sets",
-    )
+    hashed = documents.select("doc_id", "text", F.xxhash64("doc_id").alias("hash"))
+    return staged(hashed.mapInArrow(sets, f"doc_id {kind}, runs array<bigint>"), "shingle-sets")
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the runs that only b has, both sizes and the exact
+    Jaccard similarity."""
     both = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("runs").alias("runs_b")), "b").join(
         sets.select(F.col("doc_id").alias("a"), F.col("runs").alias("runs_a")), "a"
     )
-    shared = F.size(F.array_intersect("runs_a", "runs_b"))
-    sized = both.select("a", "b", shared.alias("shared"), (F.size("runs_a") + F.size("runs_b")).alias("sizes"))
-    return sized.select("a", "b", (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"))
+    own = both.select("a", "b", F.size("runs_a").alias("size_a"), F.size("runs_b").alias("size_b"), F.array_except("runs_b", "runs_a").alias("own"))
+    return own.withColumn("similarity", (F.col("size_b") - F.size("own")) / (F.col("size_a") + F.size("own")))
+
+
+def _left_apart(known: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of texts compared with one central text a, still in different
+    classes, that may be similar enough.
+
+    Two texts share at most what both share with a, and the runs that both have
+    and a lacks. One of them is always outside a's class, so a large class
+    around a is never paired with itself."""
+    class_of = lambda name: classes.select(F.col("node").alias(name), F.col("component").alias(f"class_{name}"))
+    texts = known.join(class_of("b"), "b", "left").join(class_of("a"), "a", "left").select(
+        "a",
+        F.col("b").alias("x"),
+        F.coalesce("class_b", "b").alias("class"),
+        F.coalesce("class_a", "a").alias("class_a"),
+        F.col("size_b").alias("size"),
+        (F.col("size_b") - F.size("own")).alias("shared"),
+        "own",
+    )
+    several = texts.groupBy("a").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min("size").alias("least")).where("low <> high")
+    texts = staged(texts.join(several.select("a", "least"), "a"), "texts-apart")
+    enough = lambda shared, sizes: shared * (1 + similarity) >= similarity * sizes - 1e-9
+
+    def pairs(rows: DataFrame, *keys: str) -> DataFrame:
+        x = rows.drop("class_a")
+        y = rows.where(F.col("class") != F.col("class_a")).select(*keys, *(F.col(c).alias(f"{c}_y") for c in ("x", "class", "size", "shared")))
+        return x.join(y, list(keys)).where("class <> class_y")
+
+    central = texts.where(enough(F.col("shared"), F.col("size") + F.col("least"))).drop("own", "least")
+    central = pairs(central, "a").where(enough(F.least("shared", "shared_y"), F.col("size") + F.col("size_y")))
+    common = pairs(texts.select("a", "x", "class", "class_a", "size", "shared", F.explode("own").alias("run")), "a", "run")
+    common = common.groupBy("a", "x", "x_y", "size", "size_y", F.least("shared", "shared_y").alias("most")).agg(F.count("run").alias("runs"))
+    common = common.where(enough(F.col("most") + F.col("runs"), F.col("size") + F.col("size_y")))
+    found = central.select("x", "x_y").unionByName(common.select("x", "x_y"))
+    return staged(found.select(F.least("x", "x_y").alias("a"), F.greatest("x", "x_y").alias("b")).distinct(), "pairs-apart")
 
 
 def near_duplicates(documents: DataFrame, n_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -166,31 +202,18 @@ def near_duplicates(documents: DataFrame, n_words: int = 5, similarity: float =
     firsts = signed.groupBy("copy").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
     firsts = staged(firsts, "distinct-texts")
     banded = firsts.select(F.col("first").alias("b"), F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("b").alias("a"), F.count("b").alias("size")).where("size > 1")
-    shared = staged(banded.join(buckets, "bucket").where("a <> b"), "buckets")  # all but the first of each bucket
-
-    known = staged(_similarities(shared.select("a", "b").distinct(), named, n_words), "similarities")
+    sizes = banded.groupBy("bucket").agg(F.count("b").alias("size")).where("size > 1")
+    filled = staged(banded.join(sizes, "bucket"), "buckets")
+    central = filled.join(filled.groupBy("b").agg(F.sum("size").alias("near")), "b")
+    central = central.groupBy("bucket").agg(F.min(F.struct(-F.col("near"), "b"))["b"].alias("a"))
+    shared = staged(filled.join(central, "bucket").where("a <> b"), "bucket-pairs")
+
+    sets = _shingle_sets(named, filled.select(F.col("b").alias("doc_id")).distinct(), n_words)
+    known = staged(_compared(shared.select("a", "b").distinct(), sets), "compared")
     links = known.where(F.col("similarity") >= similarity).select("a", "b")
-    classes = connected_components(links, "a", "b")
-
-    split = (
-        shared.where("size > 2")
-        .join(known, ["a", "b"])
-        .join(classes.withColumnRenamed("node", "b"), "b", "left")
-        .select("bucket", "b", "similarity", F.coalesce("component", "b").alias("component"))
-    )
-    split = staged(split, "bucket-classes")
-    per_class = split.groupBy("bucket", "component").agg(F.count("b").alias("size"))
-    largest = per_class.groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("size").alias("classes"))
-    mixed_buckets = split.join(largest.where("classes > 1"), "bucket")
-    one = mixed_buckets.select("bucket", F.col("b").alias("x"), F.col("component").alias("x_class"), F.col("similarity").alias("x_near"))
-    other = mixed_buckets.where("component <> largest").select(
-        "bucket", F.col("b").alias("y"), F.col("component").alias("y_class"), F.col("similarity").alias("y_near")
-    )
-    apart = F.abs(F.col("x_near") - F.col("y_near")) <= 1 - similarity + 1e-9
-    across = one.join(other, "bucket").where((F.col("x_class") != F.col("y_class")) & apart)
-    across = staged(across.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "pairs-across")
-    more = staged(_similarities(across, named, n_words).where(F.col("similarity") >= similarity).select("a", "b"), "links-across")
+    classes = staged(connected_components(links, "a", "b"), "classes")
+    more = _compared(_left_apart(known, classes, similarity), sets).where(F.col("similarity") >= similarity)
+    more = staged(more.select("a", "b"), "links-apart")
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more), "a", "b")
 

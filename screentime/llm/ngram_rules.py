@@ -40,11 +40,14 @@ def _without(text: Column, characters: str) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words inside a run of PASSAGE words that the text has twice or more.
 
-    Runs are sorted by hash, which puts equal ones side by side."""
-    runs = F.transform(
-        F.sequence(F.lit(0), F.size(words) - PASSAGE),
-        lambda k: F.struct(F.xxhash64(*(F.get(words, k + j) for j in range(PASSAGE))).alias("h"), k.alias("k")),
-    )
+    Where all runs differ there are none; else runs are sorted by hash, which
+    puts equal ones side by side."""
+    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - PASSAGE), lambda k: F.xxhash64(*(F.get(words, k + j) for j in range(PASSAGE))))
+    return F.when(F.size(words) > PASSAGE, _with(hashes, _in_repeated_runs)).otherwise(0)
+
+
+def _in_repeated_runs(hashes: Column) -> Column:
+    runs = F.transform(hashes, lambda h, k: F.struct(h.alias("h"), k.alias("k")))
     hash_at = lambda ordered, k: F.get(ordered, k)["h"]
     repeated = lambda ordered: F.transform(
         ordered, lambda run, k: F.when((run["h"] == hash_at(ordered, k + 1)) | ((k > 0) & (run["h"] == hash_at(ordered, F.greatest(k - 1, F.lit(0))))), run["k"])
@@ -52,7 +55,7 @@ def _repeated_words(words: Column) -> Column:
     begins = F.sort_array(F.array_compact(_with(F.sort_array(runs), repeated)))
     steps = lambda at: F.transform(at, lambda x, k: F.least(F.lit(PASSAGE), F.coalesce(F.get(at, k + 1) - x, F.lit(PASSAGE))))
     total = _with(begins, lambda at: F.aggregate(steps(at), F.lit(0), lambda n, x: n + x))
-    return F.when(F.size(words) > PASSAGE, total).otherwise(0)
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), total).otherwise(0)
 
 
 def rule_counts(text: Column) -> dict[str, Column]:
@@ -68,21 +71,27 @@ def rule_counts(text: Column) -> dict[str, Column]:
     }
 
 
-def _ngrams(text: Column) -> Column:
-    """Buckets of the text's words and marks, and of each two in a row."""
+def _tokens(text: Column) -> Column:
+    """The text's words and runs of marks, each with the one after it."""
     tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"), F.lit(0))
+    return _with(tokens, lambda t: F.arrays_zip(t.alias("token"), F.slice(t, 2, F.greatest(F.size(t), F.lit(1))).alias("following")))
+
+
+def _ngrams(texts: DataFrame) -> DataFrame:
+    """A row for each token and each pair of tokens in ``tokens``, with its
+    bucket; a text without any keeps one row. What is needed of a text must be
+    computed before, as explode() copies the other columns to each row."""
+    others = [c for c in texts.columns if c != "tokens"]
+    each = texts.select(*others, F.explode_outer("tokens").alias("t")).select(*others, F.col("t.token").alias("one"), F.col("t.following").alias("two"))
     bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
-    return _with(
-        tokens, lambda t: F.flatten(F.transform(t, lambda x, k: F.array(bucket(x), bucket(x, F.coalesce(F.get(t, k + 1), F.lit(""))))))
-    )
+    return each.select(*others, F.explode(F.array(bucket("one"), bucket("one", "two"))).alias("bucket"), F.col("one").isNotNull().alias("any"))
 
 
 def log_ratios(documents: DataFrame, trusted: Column) -> DataFrame:
     """The log ratio of each bucket between the trusted rows and all rows of
     ``documents`` (text): bucket and log_ratio, BUCKETS rows. Counts start at 1/2."""
-    # What is needed of the text is computed before explode(), which would copy the text to each of its n-grams.
-    grams = documents.select(F.coalesce(trusted, F.lit(False)).alias("trusted"), _ngrams(F.col("text")).alias("ngrams"))
-    grams = grams.select("trusted", F.explode("ngrams").alias("bucket"))
+    tokens = documents.select(F.coalesce(trusted, F.lit(False)).alias("trusted"), _tokens(F.col("text")).alias("tokens"))
+    grams = _ngrams(tokens).where("any")
     counts = grams.groupBy("bucket").agg(F.count("bucket").alias("raw"), F.count_if("trusted").alias("target"))
     every = documents.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
     n = {c: F.coalesce(F.col(c), F.lit(0)) + F.lit(0.5) for c in ("raw", "target")}
@@ -111,12 +120,12 @@ def quality_rules(documents: DataFrame, trusted: Column | None = None, least_rat
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         *(column.alias(name) for name, column in rule_counts(F.col("text")).items()),
-        _ngrams(F.col("text")).alias("ngrams"),
+        _tokens(F.col("text")).alias("tokens"),
     )
-    each = counted.select("row", "doc_id", "counts", *names[1:4], F.explode_outer("ngrams").alias("bucket"))
-    each = each.join(F.broadcast(ratios), "bucket", "left")  # BUCKETS rows, whatever the corpus
-    by_row = each.groupBy("row").agg(*(F.first(c).alias(c) for c in ("doc_id", "counts", *names[1:4])), F.avg("log_ratio").alias("ratio"))
-    flat = by_row.select("doc_id", "counts.n_words", *names[1:4], "counts.n_repeat_words", F.coalesce("ratio", F.lit(0.0)).alias("ratio"))
+    counted = counted.select("row", "doc_id", "counts.n_words", *names[1:4], "counts.n_repeat_words", "tokens")
+    each = _ngrams(counted).join(F.broadcast(ratios), "bucket", "left")  # BUCKETS rows, whatever the corpus
+    ratio = F.coalesce(F.avg(F.when(F.col("any"), F.col("log_ratio"))), F.lit(0.0)).alias("ratio")
+    flat = each.groupBy("row", "doc_id", *names).agg(ratio).drop("row")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return flat.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio))
 
