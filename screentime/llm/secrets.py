@@ -24,8 +24,8 @@ _VALUE = r"""["']?\x20*[:=]\x20*["']?"""
 #: Kind, pattern, the group whose length counts, and its least length. Kinds sort in this order.
 STRONG = (
     ("assign", rf"(?i:(password|passwd|secret|token|api_?key)){_VALUE}([A-Za-z0-9+/_.=-]+)", 2, 8),
-    ("access", r"AKIA[A-Z0-9]+", 0, 16),
-    ("hex", r"[0-9a-f]+", 0, 32),
+    ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
+    ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
 WEAK = (
     ("short", rf"(?i:\b(?:password|passwd|pwd|secret|pass)){_VALUE}[A-Za-z0-9+/_.=!@#$%^&*-]{{4,}}", 0, 4),
@@ -41,12 +41,12 @@ LINKED = "linked"
 
 def _pieces(text: Column, pattern: str, group: int) -> Column:
     """For each match, left to right: characters between it and the one before,
-    its own length, and the length of the group."""
+    its own length, and the length of the group. Null without a match."""
     gaps = F.transform(F.split(text, pattern), F.length)
     matches = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
     groups = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length) if group else matches
     zipped = F.arrays_zip(gaps.alias("gap"), matches.alias("length"), groups.alias("value"))
-    return F.slice(zipped, 1, F.size(matches))
+    return F.when(text.rlike(pattern), F.slice(zipped, 1, F.size(matches)))
 
 
 def secret_spans(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,7 +63,7 @@ def secret_spans(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
             for k, (_, pattern, group, least) in enumerate(kinds)
         )
     )
-    rows = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), F.filter(found, lambda x: F.size(x["pieces"]) > 0).alias("found"))
+    rows = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), F.filter(found, lambda x: x["pieces"].isNotNull()).alias("found"))
     rows = staged(rows, "secret-pieces")
     pieces = rows.select("row", F.inline("found")).select("row", "rank", "least", F.posexplode("pieces").alias("place", "piece"))
     upto = F.sum(F.col("piece.gap") + F.col("piece.length")).over(Window.partitionBy("row", "rank").orderBy("place"))
