@@ -188,9 +188,8 @@ def labelled_chains(toxic: list[str], clean: list[str], most: int = TRAINING_CHA
     Counted are the different surroundings (word before and after) in which a
     feature of a word is seen, so copies of a text count once. A word is toxic if
     one of its features has at least 95% of its surroundings in toxic texts, and
-    none of the vocabulary would be expected to show that by chance. Toxic texts
-    without such a word are then looked at again by themselves: what is frequent
-    in them may be rare among all."""
+    none of the vocabulary would be expected to show that by chance. A
+    language with very few toxic examples may so get none."""
 
     def surroundings(texts: list[str]) -> Counter[str]:
         seen = set()
@@ -199,26 +198,20 @@ def labelled_chains(toxic: list[str], clean: list[str], most: int = TRAINING_CHA
             seen.update(zip(words, words[1:], words[2:]))
         return Counter(f for _, word, _ in seen for f in features(word))
 
-    good, odd, unexplained = surroundings(clean), set(), toxic
-    while unexplained:
-        bad = surroundings(unexplained)
-        usual = bad.total() / max(bad.total() + good.total(), 1)
-        least = np.log(len(bad) + 1)
-
-        def is_toxic(feature: str) -> bool:
-            n = bad[feature] + good[feature]
-            share = bad[feature] / n
-            if share < max(0.95, usual):
-                return False
-            rest = (1 - share) * np.log((1 - share) / (1 - usual)) if share < 1 else 0.0
-            return n * (share * np.log(share / usual) + rest) >= least
-
-        found = {f for f in bad if is_toxic(f)}
-        odd |= {w for t in toxic for c in chains(t) for w in c if not found.isdisjoint(features(w))}
-        left = [t for t in unexplained if all(odd.isdisjoint(c) for c in chains(t))]
-        if len(left) == len(unexplained):
-            break
-        unexplained = left
+    bad, good = surroundings(toxic), surroundings(clean)
+    usual = max(bad.total(), 1) / max(bad.total() + good.total(), 1)
+    least = np.log(len(bad) + 1)
+
+    def is_toxic(feature: str) -> bool:
+        n = bad[feature] + good[feature]
+        share = bad[feature] / n
+        if share < max(0.95, usual):
+            return False
+        rest = (1 - share) * np.log((1 - share) / (1 - usual)) if share < 1 else 0.0
+        return n * (share * np.log(share / usual) + rest) >= least
+
+    found = {f for f in bad if is_toxic(f)}
+    odd = {w for t in toxic for c in chains(t) for w in c if not found.isdisjoint(features(w))}
     alike = {f for w in odd for f in features(w)}
     kinds: tuple[list[list[str]], ...] = ([], [], [])  # with toxic words, with words like them, others
     for text in toxic + clean:
