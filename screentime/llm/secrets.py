@@ -38,15 +38,27 @@ PARTS = (
 )
 LINKED = "linked"
 
+#: What every match of some kinds contains, in patterns that are read fast; most texts have none of it.
+_ASSIGNMENT = r"""[:=]\x20*["']?[A-Za-z0-9+/_.=!@#$%^&*-]{3}"""
+_LONG_RUN = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32}"
 
-def _pieces(text: Column, pattern: str, group: int) -> Column:
+
+def _signs(text: Column) -> dict[str, Column]:
+    """For each kind, whether a match is possible."""
+    assignment, long_run = text.rlike(_ASSIGNMENT), text.rlike(_LONG_RUN)
+    account_id, address = text.contains("AKIA"), text.contains("://")
+    kinds = {"assign": assignment, "access": account_id, "hex": long_run, "short": assignment, "key": long_run}
+    return kinds | {"id": account_id, "account": assignment, "endpoint": address}
+
+
+def _pieces(text: Column, pattern: str, group: int, possible: Column) -> Column:
     """For each match, left to right: characters between it and the one before,
     its own length, and the length of the group. Null without a match."""
     gaps = F.transform(F.split(text, pattern), F.length)
     matches = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
     groups = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length) if group else matches
     zipped = F.arrays_zip(gaps.alias("gap"), matches.alias("length"), groups.alias("value"))
-    return F.when(text.rlike(pattern), F.slice(zipped, 1, F.size(matches)))
+    return F.when(possible & text.rlike(pattern), F.slice(zipped, 1, F.size(matches)))
 
 
 def secret_spans(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,14 +68,19 @@ def secret_spans(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     (doc_id, text). Second: row, kind, rank (of the kind), start and end (in
     characters, end exclusive). A null text is empty."""
     kinds = (*STRONG, *WEAK, *PARTS)
-    text = F.coalesce("text", F.lit(""))
+    texts = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.select("*", F.struct(*(sign.alias(kind) for kind, sign in _signs(F.col("text")).items())).alias("possible"))
     found = F.array(
         *(
-            F.struct(F.lit(k).alias("rank"), F.lit(least).alias("least"), _pieces(text, pattern, group).alias("pieces"))
-            for k, (_, pattern, group, least) in enumerate(kinds)
+            F.struct(
+                F.lit(k).alias("rank"),
+                F.lit(least).alias("least"),
+                _pieces(F.col("text"), pattern, group, F.col(f"possible.{kind}")).alias("pieces"),
+            )
+            for k, (kind, pattern, group, least) in enumerate(kinds)
         )
     )
-    rows = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), F.filter(found, lambda x: x["pieces"].isNotNull()).alias("found"))
+    rows = texts.select("doc_id", "row", F.filter(found, lambda x: x["pieces"].isNotNull()).alias("found"))
     rows = staged(rows, "secret-pieces")
     pieces = rows.select("row", F.inline("found")).select("row", "rank", "least", F.posexplode("pieces").alias("place", "piece"))
     upto = F.sum(F.col("piece.gap") + F.col("piece.length")).over(Window.partitionBy("row", "rank").orderBy("place"))
