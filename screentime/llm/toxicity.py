@@ -3,8 +3,10 @@
 The field tags every word as toxic or not. It is trained on labelled words; where
 only documents are labelled, ``labelled_chains`` marks the words of toxic
 documents that clean documents hardly ever use. Documents are scored by the
-forward-backward marginals: the score is the highest chance of any word to be
-toxic, and words above one half form the offending spans.
+forward-backward marginals, and words above one half form the offending spans.
+The score is the highest chance of any word to be toxic; where documents are
+labelled, it is the chance that a text with so many toxic words among so many
+words is labelled toxic, so that a long text may hold a doubtful word.
 
 A chain is a sentence, at most MAX_CHAIN words of it. All chains of a batch are
 processed together with numpy, one word position at a time.
@@ -29,6 +31,8 @@ from screentime.llm.words import slices
 WORD = re.compile(r"\w+|[.!?\n]")
 ENDS = frozenset(".!?\n")
 MAX_CHAIN = 24
+#: Letters of the stems by which words are known.
+STEMS = (4, 5, 6, 7)
 #: Word features are hashed into so many weights.
 BUCKETS = 1 << 18
 #: Labelled documents that training reads at most (which ones is decided by a hash of
@@ -54,15 +58,16 @@ def chains(text: str) -> Iterator[list[str]]:
         low += n
 
 
-def features(word: str) -> tuple[str, str, str]:
-    """What the field knows of a word, in lower case: itself and its stems of four and five letters."""
+def features(word: str) -> tuple[str, ...]:
+    """What the field knows of a word, in lower case: itself, and its stems of
+    four to seven letters that an ending follows."""
     word = word.lower()
-    return word, word[:4] + "-", word[:5] + "="
+    return word, *(word[:k] + "-" if len(word) > k else f"{k}-" for k in STEMS)
 
 
 def _buckets(words: Iterable[str]) -> np.ndarray:
     """The buckets of each word's features; 0 is common to all words."""
-    return np.array([[0, *(crc32(f.encode()) % (BUCKETS - 1) + 1 for f in features(w))] for w in words], np.int64).reshape(-1, 4)
+    return np.array([[0, *(crc32(f.encode()) % (BUCKETS - 1) + 1 for f in features(w))] for w in words], np.int64).reshape(-1, len(STEMS) + 2)
 
 
 def _padded(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,14 +106,12 @@ def marginals(
 
 @dataclass
 class ToxicField:
-    """Weights of the field: for a word's features towards toxic, and for moves between tags."""
+    """Weights of the field: for a word's features towards toxic, for moves
+    between tags, and for the chances of a text's words (None: the highest counts)."""
 
     word: np.ndarray
     moves: np.ndarray
-
-    def _scores(self, buckets: np.ndarray) -> np.ndarray:
-        toxic = self.word[buckets].sum(axis=1)
-        return np.stack((np.zeros_like(toxic), toxic), axis=1)
+    document: np.ndarray | None = None
 
     @classmethod
     def fit(cls, labelled: list[tuple[list[str], list[bool]]], rounds: int = 80, rate: float = 0.2) -> ToxicField:
@@ -134,7 +137,7 @@ class ToxicField:
             table, _ = _padded(own.scores(own.word[buckets].sum(axis=1)), lengths)
             chance, moved = marginals(table, inside, own.moves, count_moves=True)
             gap = tag - chance[:, :, 1].T[inside.T]
-            slope = np.append(np.bincount(buckets.reshape(-1), np.repeat(gap, 4), BUCKETS), seen_moves - moved)
+            slope = np.append(np.bincount(buckets.reshape(-1), np.repeat(gap, buckets.shape[1]), BUCKETS), seen_moves - moved)
             slope -= pull * weights
             mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
             weights = weights + rate * (mean / (1 - 0.9**k)) / (np.sqrt(square / (1 - 0.99**k)) + 1e-3)
@@ -144,8 +147,21 @@ class ToxicField:
     def scores(toxic: np.ndarray) -> np.ndarray:
         return np.stack((np.zeros_like(toxic), toxic), axis=1)
 
-    def tag(self, texts: list[str]) -> list[tuple[float, list[tuple[int, int]]]]:
-        """Score and toxic spans (first and last character + 1) of each text."""
+    def with_documents(self, texts: list[str], toxic: list[bool]) -> ToxicField:
+        """The field with weights for whole texts: a logistic regression on labelled ones."""
+        if len(set(toxic)) < 2:
+            return self
+        seen = np.concatenate([_summary(*self._chances(texts[k : k + 100])[:2]) for k in range(0, len(texts), 100)])
+        goal, weights = np.array(toxic, float), np.zeros(seen.shape[1])
+        for _ in range(30):  # Newton's method
+            chance = 1 / (1 + np.exp(-seen @ weights))
+            slope = seen.T @ (goal - chance) - 0.1 * weights
+            weights = weights + np.linalg.solve((seen.T * (chance * (1 - chance))) @ seen + 0.1 * np.eye(len(weights)), slope)
+        return ToxicField(self.word, self.moves, weights)
+
+    def _chances(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The chance of each word (0 for sentence ends) to be toxic, text after
+        text with a sentence end after each, and their number for each text."""
         tokens, counts = [], []
         for text in texts:
             own = WORD.findall(text)
@@ -160,14 +176,32 @@ class ToxicField:
         if different:
             table, inside = _padded(self.scores(toxic[~is_end]), chain_lengths(is_end))
             chance[~is_end] = marginals(table, inside, self.moves)[0][:, :, 1].T[inside.T]
+        return chance, np.array(counts, np.int64)
+
+    def tag(self, texts: list[str]) -> list[tuple[float, list[tuple[int, int]]]]:
+        """Score and toxic spans (first and last character + 1) of each text."""
+        if not texts:
+            return []
+        chance, counts = self._chances(texts)
         first = np.cumsum(counts) - counts
-        best = np.maximum.reduceat(chance, first) if texts else chance
+        best = score = np.maximum.reduceat(chance, first)
+        if self.document is not None:
+            score = np.where(best > 0, 1 / (1 + np.exp(-_summary(chance, counts) @ self.document)), 0.0)
         return [
-            (float(b), _spans(text, chance[low : low + n] > 0.5) if b > 0.5 else [])
-            for text, b, low, n in zip(texts, best, first.tolist(), counts)
+            (s, _spans(text, chance[low : low + n] > 0.5) if b > 0.5 else [])
+            for text, s, b, low, n in zip(texts, score.tolist(), best.tolist(), first.tolist(), counts.tolist())
         ]
 
 
+def _summary(chance: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """What the score of a text is made of: 1, the number of words expected to be
+    toxic, the highest chance of one, and the number of words (logarithms)."""
+    first = np.cumsum(counts) - counts
+    best = np.clip(np.maximum.reduceat(chance, first), 1e-4, 1 - 1e-4)
+    likely = np.add.reduceat(np.where(chance > 0.1, chance, 0.0), first)
+    return np.stack((np.ones(len(counts)), np.log(likely + 0.1), np.log(best / (1 - best)), np.log(counts)), axis=1)
+
+
 def _spans(text: str, toxic: np.ndarray) -> list[tuple[int, int]]:
     """Where runs of toxic words begin and end in the text."""
     spans, open_ = [], False
@@ -212,14 +246,13 @@ def labelled_chains(toxic: list[str], clean: list[str], most: int = TRAINING_CHA
 
     found = {f for f in bad if is_toxic(f)}
     odd = {w for t in toxic for c in chains(t) for w in c if not found.isdisjoint(features(w))}
-    alike = {f for w in odd for f in features(w)}
-    kinds: tuple[list[list[str]], ...] = ([], [], [])  # with toxic words, with words like them, others
-    for text in toxic + clean:
-        for chain in chains(text):
+    alike = {f for w in odd for f in features(w) if len(f) > 4}
+    kinds: tuple[list[tuple[list[str], list[bool]]], ...] = ([], [], [])  # with toxic words, with words like them, others
+    for texts, marked in ((toxic, odd), (clean, set())):
+        for chain in (chain for text in texts for chain in chains(text)):
             known = any(not alike.isdisjoint(features(w)) for w in chain)
-            kinds[0 if not odd.isdisjoint(chain) else 1 if known else 2].append(chain)
-    taken = [chain for kind in kinds for chain in kind[:: max(1, -(-len(kind) // (most // 3)))]]
-    return [(chain, [w in odd for w in chain]) for chain in taken]
+            kinds[0 if not marked.isdisjoint(chain) else 1 if known else 2].append((chain, [w in marked for w in chain]))
+    return [chain for kind in kinds for chain in kind[:: max(1, -(-len(kind) // (most // 3)))]]
 
 
 def fit_toxic_field(documents: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> ToxicField:
@@ -230,7 +263,8 @@ def fit_toxic_field(documents: DataFrame, labels: DataFrame, most: int = TRAININ
     wanted = wanted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     rows = documents.select("doc_id", "text").where("text is not null").join(wanted, "doc_id").select("text", "toxic").collect()
     rows.sort()
-    return ToxicField.fit(labelled_chains([r.text for r in rows if r.toxic == 1], [r.text for r in rows if r.toxic != 1]))
+    field = ToxicField.fit(labelled_chains([r.text for r in rows if r.toxic == 1], [r.text for r in rows if r.toxic != 1]))
+    return field.with_documents([r.text for r in rows], [r.toxic == 1 for r in rows])
 
 
 def toxicity(documents: DataFrame, field: ToxicField) -> DataFrame:
