@@ -60,13 +60,13 @@ def chains(text: str) -> Iterator[list[str]]:
 
 def features(word: str) -> tuple[str, ...]:
     """What the field knows of a word, in lower case: itself, and its stems of
-    four to seven letters that an ending follows."""
+    four to seven letters that an ending follows ("" for those it lacks)."""
     word = word.lower()
-    return word, *(word[:k] + "-" if len(word) > k else f"{k}-" for k in STEMS)
+    return word, *(word[:k] + "-" if len(word) > k else "" for k in STEMS)
 
 
 def _buckets(words: Iterable[str]) -> np.ndarray:
-    """The buckets of each word's features; 0 is common to all words."""
+    """The buckets of each word's features; 0 is common to all words, 1 stands for no feature."""
     return np.array([[0, *(crc32(f.encode()) % (BUCKETS - 1) + 1 for f in features(w))] for w in words], np.int64).reshape(-1, len(STEMS) + 2)
 
 
@@ -139,6 +139,7 @@ class ToxicField:
             gap = tag - chance[:, :, 1].T[inside.T]
             slope = np.append(np.bincount(buckets.reshape(-1), np.repeat(gap, buckets.shape[1]), BUCKETS), seen_moves - moved)
             slope -= pull * weights
+            slope[1] = 0.0
             mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
             weights = weights + rate * (mean / (1 - 0.9**k)) / (np.sqrt(square / (1 - 0.99**k)) + 1e-3)
         return cls(weights[:BUCKETS], weights[BUCKETS:].reshape(2, 2))
@@ -217,11 +218,11 @@ def _spans(text: str, toxic: np.ndarray) -> list[tuple[int, int]]:
 def labelled_chains(toxic: list[str], clean: list[str], most: int = TRAINING_CHAINS) -> list[tuple[list[str], list[bool]]]:
     """Chains of words with their tags, from whole texts labelled toxic or clean:
     with toxic words, with words that share a stem with them, and others, at most
-    a third of ``most`` each.
+    a third of ``most`` each. Equal chains count once.
 
     Counted are the different surroundings (word before and after) in which a
     feature of a word is seen, so copies of a text count once. A word is toxic if
-    one of its features has at least 95% of its surroundings in toxic texts, and
+    one of its features has at least 90% of its surroundings in toxic texts, and
     none of the vocabulary would be expected to show that by chance. A
     language with very few toxic examples may so get none."""
 
@@ -239,7 +240,7 @@ def labelled_chains(toxic: list[str], clean: list[str], most: int = TRAINING_CHA
     def is_toxic(feature: str) -> bool:
         n = bad[feature] + good[feature]
         share = bad[feature] / n
-        if share < max(0.95, usual):
+        if share < max(0.9, usual):
             return False
         rest = (1 - share) * np.log((1 - share) / (1 - usual)) if share < 1 else 0.0
         return n * (share * np.log(share / usual) + rest) >= least
@@ -249,9 +250,9 @@ def labelled_chains(toxic: list[str], clean: list[str], most: int = TRAINING_CHA
     alike = {f for w in odd for f in features(w) if len(f) > 4}
     kinds: tuple[list[tuple[list[str], list[bool]]], ...] = ([], [], [])  # with toxic words, with words like them, others
     for texts, marked in ((toxic, odd), (clean, set())):
-        for chain in (chain for text in texts for chain in chains(text)):
+        for chain in dict.fromkeys(tuple(chain) for text in texts for chain in chains(text)):
             known = any(not alike.isdisjoint(features(w)) for w in chain)
-            kinds[0 if not marked.isdisjoint(chain) else 1 if known else 2].append((chain, [w in marked for w in chain]))
+            kinds[0 if not marked.isdisjoint(chain) else 1 if known else 2].append((list(chain), [w in marked for w in chain]))
     return [chain for kind in kinds for chain in kind[:: max(1, -(-len(kind) // (most // 3)))]]
 
 
