@@ -20,6 +20,7 @@ No job reads and overwrites the same path in one run.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 import datetime as dt
 import time
 
@@ -62,8 +63,12 @@ PROGRESS = T.StructType(
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace the partitions that ``df`` has rows of. Rows are gathered by
+    partition first, so that not every task writes a file into each; adaptive
+    execution splits a partition that is too large for one task."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *(F.col(c) for c in partition_by))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -95,14 +100,18 @@ def season_filter(season: str):
 # ---------------------------------------------------------------- current table
 
 
-def write_current(fact: DataFrame, path: str) -> None:
-    """Replace the seasons present in ``fact`` in the current table."""
-    _overwrite_partitions(fact.select(*FACT_COLUMNS), path, "version_season")
+def write_current(fact: DataFrame, path: str, seasons: Iterable[str] = ()) -> None:
+    """Replace the seasons present in ``fact`` in the current table, and those
+    named in ``seasons`` even if ``fact`` has no rows of them: each gets a
+    marker row without an episode, which readers drop."""
+    rows = fact.select(*FACT_COLUMNS)
+    markers = fact.sparkSession.createDataFrame([(s,) for s in seasons], "version_season string")
+    _overwrite_partitions(rows.unionByName(markers, allowMissingColumns=True), path, "version_season")
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([f for f in FACT.fields if f.name != "version_season"] + [FACT["version_season"]])
-    return _read(spark, schema, path).select(*FACT_COLUMNS)
+    return _read(spark, schema, path).where(F.col("episode").isNotNull()).select(*FACT_COLUMNS)
 
 
 def season_fact(log: DataFrame, season: str, block_size: int = 5) -> DataFrame:
@@ -118,7 +127,7 @@ def season_fact_refresh(
     """Recompute one season and replace only its partition of the current table.
 
     Returns the season's rows read back from the table."""
-    write_current(season_fact(log, season, block_size), current_path)
+    write_current(season_fact(log, season, block_size), current_path, [season.strip().upper()])
     return read_current(spark, current_path).where(F.col("version_season") == season.strip().upper())
 
 
@@ -279,7 +288,7 @@ def all_seasons_backfill(
     for start in range(0, len(todo), seasons_per_batch):
         batch = todo[start : start + seasons_per_batch]
         rows = staged.where(F.col("version_season").isin(*batch))
-        write_current(rows.select(*FACT_COLUMNS), current_path)
+        write_current(rows, current_path, batch)
         write_facts(rows.where(F.col("sampling_interval").isNotNull()), facts_path)
         quality = staged_checks.where(F.col("version_season").isin(*batch))
         _overwrite_partitions(quality.select("check", "version_season", "episode", "n"), quality_path, "version_season")

@@ -42,6 +42,30 @@ def test_season_refresh_replaces_only_its_partition(spark, log, tmp_path):
     assert _rows(store.read_current(spark, path)) == before
 
 
+def test_refresh_removes_a_season_that_has_no_fact_any_more(spark, tmp_path):
+    # Made-up frames: a second, different frame at one second leaves the episode without an interval.
+    schema, path = "file string, faces array<string>, landed_at timestamp", str(tmp_path / "current")
+    rows = [(f"{season}E01_{k:05d}.png", ["host"], None) for season in ("us01", "us02") for k in (5, 10, 15)]
+    for season in ("us01", "us02"):
+        assert store.season_fact_refresh(spark, spark.createDataFrame(rows, schema), season, path).count() == 1
+    rows.append(("x/us01E01_00010.png", ["unknown"], None))
+    rows.append(("us01E01_00010.png", ["unknown"], None))
+    assert store.season_fact_refresh(spark, spark.createDataFrame(rows, schema), "us01", path).count() == 0
+    assert [tuple(r)[0] for r in store.read_current(spark, path).collect()] == ["US02"]
+
+
+def test_saved_partitions_have_few_files(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        fact = spark.range(4000, numPartitions=8).selectExpr(
+            "concat('US0', id % 4) version_season", "'host' castaway_id", "cast(id as int) episode", "id screen_time"
+        )
+        store.write_current(fact, str(tmp_path / "current"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "current").glob("*/*.parquet"))) == 4
+
+
 def test_facts_table_rewrites_one_partition(spark, log, tmp_path):
     path = str(tmp_path / "facts")
     written = store.facts_by_interval_write(spark, log, path)
