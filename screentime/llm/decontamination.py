@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentime.llm.words import bit_table, gram_hashes, in_table, lists, mixed, places_left, slices, word_hashes
-from screentime.session import staged
+from screentime.session import numbered, staged
 
 _PRINTS = "prints array<struct<mark: bigint, at: int, length: int, windows: array<bigint>>>"
 
@@ -51,8 +51,8 @@ def _fingerprints(words: np.ndarray, counts: np.ndarray, length: int) -> tuple[n
     return mixed(grams[at] + np.uint64(length)), at, around
 
 
-def _scan(id_column: str, lengths: list[int] | None, window: int, bits: np.ndarray | None):
-    """A function for mapInArrow: id, number of words and fingerprints of each text."""
+def _scan(id_columns: list[str], lengths: list[int] | None, window: int, bits: np.ndarray | None):
+    """A function for mapInArrow: ids, number of words and fingerprints of each text."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,8 +82,8 @@ def _scan(id_column: str, lengths: list[int] | None, window: int, bits: np.ndarr
                 )
                 per_text = np.bincount(np.array([x[0] for x in found], np.int64), minlength=high - low)
                 yield pa.RecordBatch.from_arrays(
-                    [part[id_column], pa.array(counts.astype(np.int64)), lists(prints, per_text)],
-                    [id_column, "n_words", "prints"],
+                    [*(part[c] for c in id_columns), pa.array(counts.astype(np.int64)), lists(prints, per_text)],
+                    [*id_columns, "n_words", "prints"],
                 )
 
     return scan
@@ -110,17 +110,18 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     columns are not read. One row per row of ``documents``: doc_id, n_words,
     n_hit, item_ids (of the items with occurring windows, as sorted strings).
     A null or wordless text has no words and an item without words no window.
-    Rows of one doc_id (null counts as an id) are taken as the same document;
+    Each row counts its own text, also if its doc_id is null or repeated;
     items of one item_id count once, and an item without an id hits words but
     is not listed."""
     ids = {df: df.schema[name].dataType.simpleString() for df, name in ((documents, "doc_id"), (benchmark, "item_id"))}
     items = benchmark.select("item_id", "text").mapInArrow(
-        _scan("item_id", None, window, None), f"item_id {ids[benchmark]}, n_words bigint, {_PRINTS}"
+        _scan(["item_id"], None, window, None), f"item_id {ids[benchmark]}, n_words bigint, {_PRINTS}"
     )
     items = staged(items.select("item_id", F.inline("prints")), "benchmark-prints")
     lengths = sorted(r[0] for r in items.select("length").distinct().collect())  # window of them at most
-    texts = documents.select("doc_id", "text").mapInArrow(
-        _scan("doc_id", lengths or [window], window, bit_table(items.select("mark"))), f"doc_id {ids[documents]}, n_words bigint, {_PRINTS}"
+    texts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        _scan(["row", "doc_id"], lengths or [window], window, bit_table(items.select("mark"))),
+        f"row bigint, doc_id {ids[documents]}, n_words bigint, {_PRINTS}",
     )
     texts = staged(texts, "document-prints")
     item = items.select("mark", "length", "item_id", F.col("windows").alias("theirs"))
@@ -129,19 +130,19 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
         lambda start: start.isNotNull(),
     )
     hits = (
-        texts.select("doc_id", F.inline("prints"))
+        texts.select("row", F.inline("prints"))
         .join(item, ["mark", "length"])
-        .select("doc_id", "length", F.col("item_id").cast("string").alias("item_id"), same.alias("starts"))
+        .select("row", "length", F.col("item_id").cast("string").alias("item_id"), same.alias("starts"))
         .where(F.size("starts") > 0)
         .select(
-            "doc_id",
+            "row",
             "item_id",
             F.struct(F.array_min("starts").alias("start"), (F.array_max("starts") + F.col("length")).alias("end")).alias("span"),
         )
-        .groupBy(F.col("doc_id").alias("hit_id"))
+        .groupBy("row")
         .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"), F.array_sort(F.collect_set("span")).alias("spans"))
     )
-    return texts.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").select(
+    return texts.join(hits, "row", "left").select(
         "doc_id",
         "n_words",
         F.coalesce(_covered(F.col("spans")), F.lit(0)).cast("bigint").alias("n_hit"),
@@ -151,8 +152,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
 
 def decontaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents that share no window with the benchmark, with all their columns."""
-    hit = staged(contamination(documents, benchmark, window).where("n_hit > 0").select(F.col("doc_id").alias("hit_id")), "contaminated")
-    return documents.join(hit, documents["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti")
+    rows = numbered(documents, "decontamination-input")
+    found = contamination(rows.select(F.col("row").alias("doc_id"), "document.text"), benchmark, window)
+    hit = staged(found.where("n_hit > 0").select(F.col("doc_id").alias("row")), "contaminated")
+    return rows.join(hit, "row", "left_anti").select("document.*")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

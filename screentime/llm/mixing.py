@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screentime.session import staged
+from screentime.session import numbered, staged
 
 #: Pieces of a source's queue; at 10^10 documents in a source, a piece has about 150,000.
 PIECES = 1 << 16
@@ -62,11 +62,24 @@ def mix_schedule(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), mos
     One row per row of it: doc_id, source, size, source_size, target, copies (0
     to ``most``) and finish, the virtual finish time of the first copy (null
     without words: a null or wordless text is never taken). Documents of a null
-    source are a source of their own. The order depends on the seed and doc_id
-    only, so reruns agree; rows that repeat a doc_id follow each other."""
-    place = F.xxhash64("doc_id", F.lit(seed))
-    sized = documents.select(
-        "doc_id", "source", n_words(F.col("text")).alias("size"), place.alias("place"), F.shiftright(place, 48).alias("piece")
+    source are a source of their own. The order depends on the seed, doc_id and
+    text only, so reruns agree; rows that repeat a doc_id follow each other, and
+    rows without one are placed by their text."""
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text")
+    return _scheduled(rows, weights, most, seed).drop("row", "digest")
+
+
+def _scheduled(rows: DataFrame, weights: tuple[int, ...], most: int, seed: int) -> DataFrame:
+    """The schedule with the number of each row and a digest of its text."""
+    place = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")), F.lit(seed))
+    sized = rows.select(
+        "row",
+        "doc_id",
+        "source",
+        n_words(F.col("text")).alias("size"),
+        F.xxhash64("text").alias("digest"),
+        place.alias("place"),
+        F.shiftright(place, 48).alias("piece"),
     )
     sized = staged(sized, "sizes")
     pieces = sized.groupBy("source", "piece").agg(F.sum("size").alias("words"))
@@ -76,7 +89,7 @@ def mix_schedule(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), mos
     targets = source_targets(pieces.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most)
     starts = starts.withColumnsRenamed({"source": "s", "piece": "p"})
     targets = targets.withColumnRenamed("source", "t")
-    within = Window.partitionBy("source", "piece").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "piece").orderBy("place", "doc_id", "size", "digest").rowsBetween(Window.unboundedPreceding, 0)
     queued = (
         sized.withColumn("upto", F.sum("size").over(within))
         .join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("piece") == F.col("p")))
@@ -87,6 +100,8 @@ def mix_schedule(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), mos
     served = F.floor((F.col("target") - F.col("end") + F.col("size") / 2) / F.col("source_size")) + 1
     copies = F.when(F.col("size") > 0, F.least(F.greatest(served, F.lit(0)), F.lit(most))).otherwise(0)
     return queued.select(
+        "row",
+        "digest",
         "doc_id",
         "source",
         "size",
@@ -100,15 +115,13 @@ def mix_schedule(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), mos
 def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, seed: int = 0) -> DataFrame:
     """The mix itself: the columns of ``documents``, a row for each time that a
     document is taken, sorted over all partitions by virtual finish time."""
-    plan = mix_schedule(documents, weights, most, seed).where("copies > 0").groupBy("doc_id").agg(
-        F.max("copies").alias("copies"), F.min("finish").alias("finish"), F.max(F.col("source_size") / F.col("target")).alias("lap")
-    )
-    plan = staged(plan.select(F.struct("doc_id", "copies", "finish", "lap").alias("mix_plan")), "mix")
-    taken = documents.join(plan, F.col("mix_plan.doc_id").eqNullSafe(documents["doc_id"]))
-    copies = F.explode(F.sequence(F.lit(0), F.col("mix_plan.copies") - 1))
-    own = [documents[c] for c in documents.columns]
-    each = taken.select(F.struct(*own).alias("document"), "mix_plan", copies.alias("copy"))
-    return each.orderBy(F.col("mix_plan.finish") + F.col("copy") * F.col("mix_plan.lap"), "mix_plan.doc_id").select("document.*")
+    rows = numbered(documents, "mix-input")
+    plan = _scheduled(rows.select("row", "document.doc_id", "document.source", "document.text"), weights, most, seed)
+    lap = F.col("source_size") / F.col("target")
+    plan = staged(plan.where("copies > 0").select("row", "doc_id", "digest", "copies", "finish", lap.alias("lap")), "mix")
+    copies = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    each = rows.join(plan, "row").select("document", "doc_id", "digest", "finish", "lap", copies.alias("copy"))
+    return each.orderBy(F.col("finish") + F.col("copy") * F.col("lap"), "doc_id", "digest").select("document.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

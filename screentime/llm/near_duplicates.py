@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from screentime.llm.words import bit_table, gram_hashes, in_table, lists, mixed, places_left, slices, word_hashes
 from screentime.operators.components import connected_components
-from screentime.session import staged
+from screentime.session import numbered, staged
 
 #: A pair of similarity 0.8 shares none of 24 bands of 5 rows once in 14,000 pairs.
 BANDS, ROWS = 24, 5
@@ -116,12 +116,12 @@ def _signed(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.Reco
                 bands = mixed(bands + ranks[:, row::ROWS])
             full = counts > 0
             column = lists(bands[full].reshape(-1).view(np.int64), np.where(full, BANDS, 0))
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["copy"], column], ["doc_id", "copy", "bands"])
+            yield pa.RecordBatch.from_arrays([part["row"], part["doc_id"], part["copy"], column], ["row", "doc_id", "copy", "bands"])
 
 
-def _shingle_sets(documents: DataFrame, ids: DataFrame, n_words: int) -> DataFrame:
-    """The set of runs of the documents with these ids (and of few others)."""
-    table = bit_table(ids.select(F.xxhash64("doc_id")))
+def _shingle_sets(texts: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
+    """The set of runs of the texts in the wanted rows (and in few others)."""
+    table = bit_table(wanted.select(F.xxhash64("row")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,18 +131,17 @@ def _shingle_sets(documents: DataFrame, ids: DataFrame, n_words: int) -> DataFra
                 elements, counts = shingles(part["text"], n_words)
                 runs = [np.unique(x) for x in np.split(elements, np.cumsum(counts)[:-1])]
                 column = lists(np.concatenate(runs).view(np.int64), np.array([len(x) for x in runs]))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], column], ["doc_id", "runs"])
+                yield pa.RecordBatch.from_arrays([part["row"], column], ["row", "runs"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    hashed = documents.select("doc_id", "text", F.xxhash64("doc_id").alias("hash"))
-    return staged(hashed.mapInArrow(sets, f"doc_id {kind}, runs array<bigint>"), "shingle-sets")
+    hashed = texts.select("row", "text", F.xxhash64("row").alias("hash"))
+    return staged(hashed.mapInArrow(sets, "row bigint, runs array<bigint>"), "shingle-sets")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) with the runs that only b has, both sizes and the exact
     Jaccard similarity."""
-    both = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("runs").alias("runs_b")), "b").join(
-        sets.select(F.col("doc_id").alias("a"), F.col("runs").alias("runs_a")), "a"
+    both = pairs.join(sets.select(F.col("row").alias("b"), F.col("runs").alias("runs_b")), "b").join(
+        sets.select(F.col("row").alias("a"), F.col("runs").alias("runs_a")), "a"
     )
     own = both.select("a", "b", F.size("runs_a").alias("size_a"), F.size("runs_b").alias("size_b"), F.array_except("runs_b", "runs_a").alias("own"))
     return own.withColumn("similarity", (F.col("size_b") - F.size("own")) / (F.col("size_a") + F.size("own")))
@@ -188,18 +187,27 @@ def near_duplicates(documents: DataFrame, n_words: int = 5, similarity: float =
     the documents that copies and links connect with it.
 
     ``documents`` needs doc_id and text; other columns are not read. One row
-    for each doc_id; rows that repeat one are taken as the same document. A
+    per row of it, classed by its own text, also if its doc_id is null or
+    repeated; the class_id is null if no document of the class has a doc_id. A
     null text is an empty one. Texts without any word have no links, only exact
-    copies. Rows without a doc_id are left out."""
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    named = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
+    copies."""
+    rows = numbered(documents.select("doc_id", "text"), "near-duplicates-input")
+    return _classed(rows, n_words, similarity).select("doc_id", F.col("head.doc_id").alias("class_id"))
+
+
+def _classed(rows: DataFrame, n_words: int, similarity: float) -> DataFrame:
+    """row, doc_id and head of each numbered row. The head is the first row of
+    its class: the one with the smallest doc_id, then the smallest digest."""
+    kind = rows.select("document.doc_id").schema["doc_id"].dataType.simpleString()
+    texts = rows.select("row", "document.doc_id", F.coalesce("document.text", F.lit("")).alias("text"))
     signed = staged(
-        named.select("doc_id", "text", F.md5("text").alias("copy")).mapInArrow(
-            lambda batches: _signed(batches, n_words), f"doc_id {kind}, copy string, bands array<bigint>"
+        texts.select("row", "doc_id", "text", F.md5("text").alias("copy")).mapInArrow(
+            lambda batches: _signed(batches, n_words), f"row bigint, doc_id {kind}, copy string, bands array<bigint>"
         ),
         "signatures",
     )
-    firsts = signed.groupBy("copy").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "copy", "row")
+    firsts = signed.groupBy("copy").agg(F.min("row").alias("first"), F.min_by("bands", "row").alias("bands"), F.min(place).alias("own_head"))
     firsts = staged(firsts, "distinct-texts")
     banded = firsts.select(F.col("first").alias("b"), F.explode("bands").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("b").alias("size")).where("size > 1")
@@ -208,7 +216,7 @@ def near_duplicates(documents: DataFrame, n_words: int = 5, similarity: float =
     central = central.groupBy("bucket").agg(F.min(F.struct(-F.col("near"), "b"))["b"].alias("a"))
     shared = staged(filled.join(central, "bucket").where("a <> b"), "bucket-pairs")
 
-    sets = _shingle_sets(named, filled.select(F.col("b").alias("doc_id")).distinct(), n_words)
+    sets = _shingle_sets(texts, filled.select(F.col("b").alias("row")).distinct(), n_words)
     known = staged(_compared(shared.select("a", "b").distinct(), sets), "compared")
     links = known.where(F.col("similarity") >= similarity).select("a", "b")
     classes = staged(connected_components(links, "a", "b"), "classes")
@@ -217,15 +225,18 @@ def near_duplicates(documents: DataFrame, n_words: int = 5, similarity: float =
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more), "a", "b")
 
-    of_first = firsts.join(classes, F.col("first") == F.col("node"), "left").select("copy", F.coalesce("component", "first").alias("class_id"))
-    return signed.select("doc_id", "copy").join(of_first, "copy").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+    heads = firsts.select(F.col("first").alias("node"), "own_head").join(classes, "node").groupBy("component").agg(F.min("own_head").alias("head"))
+    linked = classes.join(heads, "component").select(F.col("node").alias("first"), "head")
+    of_copy = firsts.select("copy", "first", "own_head").join(linked, "first", "left").select("copy", F.coalesce("head", "own_head").alias("head"))
+    return signed.select("row", "doc_id", "copy").join(of_copy, "copy").select("row", "doc_id", "head")
 
 
 def without_near_duplicates(documents: DataFrame, n_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The documents, with all their columns, that are the first of their
-    class. Rows without a doc_id stay, as do rows that repeat a kept one."""
-    extra = staged(near_duplicates(documents, n_words, similarity).where("doc_id <> class_id").select(F.col("doc_id").alias("copy_id")), "extra-copies")
-    return documents.join(extra, documents["doc_id"] == extra["copy_id"], "left_anti")
+    class: by doc_id, those without one last. One row of each class stays."""
+    rows = numbered(documents, "near-duplicates-input")
+    extra = staged(_classed(rows, n_words, similarity).where("row <> head.row").select("row"), "extra-copies")
+    return rows.join(extra, "row", "left_anti").select("document.*")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from screentime.llm.words import gram_hashes, places_left, slices, text_bytes, word_hashes
-from screentime.session import staged
+from screentime.session import numbered, staged
 
 FEATURES = (
     "words", "letters_per_word", "upper_share", "symbol_share", "punctuation_share", "digit_share", "mark_share",
@@ -157,17 +158,18 @@ def _tree(bins: np.ndarray, gap: np.ndarray, weight: np.ndarray, n: int) -> np.n
 
 
 def _described(documents: DataFrame) -> DataFrame:
-    """doc_id and features of each text."""
+    """The features of each text, beside all other columns."""
+    others = [f for f in documents.schema if f.name != "text"]
+    names = [f.name for f in others]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in slices(batch["text"]):
                 part = batch.slice(low, high - low)
                 rows = pa.array(list(text_features(part["text"])), pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], rows], ["doc_id", "features"])
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in names), rows], [*names, "features"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, features array<double>")
+    return documents.mapInArrow(describe, T.StructType([*others, T.StructField("features", T.ArrayType(T.DoubleType()))]))
 
 
 def fit_quality_model(described: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> QualityModel:
@@ -184,16 +186,22 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     (doc_id, text), by a model fitted on the ``labels``. A null or wordless
     text has all features 0 and the score that belongs to them; other columns are
     not read. Without labels every text scores one half."""
+    return _scored(documents.select("doc_id", "text"), labels)
+
+
+def _scored(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The score of each text, beside all other columns."""
     described = staged(_described(documents), "text-features")
     shared = documents.sparkSession.sparkContext.broadcast(fit_quality_model(described, labels))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features = batch["features"].flatten().to_numpy().reshape(-1, len(FEATURES))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(shared.value.scores(features))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(shared.value.scores(features))], [*names, "score"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return described.mapInArrow(score, f"doc_id {kind}, score double")
+    others = [f for f in described.schema if f.name != "features"]
+    names = [f.name for f in others]
+    return described.mapInArrow(score, T.StructType([*others, T.StructField("score", T.DoubleType())]))
 
 
 def for_training(labels: DataFrame) -> DataFrame:
@@ -209,10 +217,11 @@ def held_out():
 
 def good_documents(documents: DataFrame, labels: DataFrame, least: float = 0.7) -> DataFrame:
     """The documents, with all their columns, that score at least ``least``.
-    Rows that share a doc_id (null counts as one) go if any of them scores less."""
-    poor = quality_scores(documents, labels).where(F.col("score") < least).select(F.col("doc_id").alias("poor_id"))
-    poor = staged(poor, "poor-quality")
-    return documents.join(poor, documents["doc_id"].eqNullSafe(poor["poor_id"]), "left_anti")
+    Each row is judged by its own text, also if its doc_id is null or repeated."""
+    rows = numbered(documents, "quality-input")
+    scored = _scored(rows.select("row", "document.doc_id", "document.text"), labels)
+    poor = staged(scored.where(F.col("score") < least).select("row"), "poor-quality")
+    return rows.join(poor, "row", "left_anti").select("document.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

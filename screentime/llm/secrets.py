@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screentime.session import staged
+from screentime.session import numbered, staged
 
 #: Characters between a weak secret and the part that completes it.
 SCOPE = 200
@@ -110,17 +110,17 @@ def _listed(spans: Column) -> Column:
 
 def without_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The documents, with all their columns, where each secret in the text is
-    replaced by a mark. Rows that share a doc_id (null counts as one) are taken
-    as the same document. A column n_chars, if any, follows the new text."""
-    rows, spans = secret_spans(documents)
-    named = rows.join(spans, "row").select("doc_id", "start", "end").distinct()
-    before = F.max("end").over(Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1))
-    cuts = named.withColumn("before", F.coalesce(before, F.lit(0))).groupBy("doc_id").agg(
+    replaced by a mark. Each row is cut by its own secrets, also if its doc_id is
+    null or repeated. A column n_chars, if any, follows the new text."""
+    texts = numbered(documents, "secrets-input")
+    rows, spans = secret_spans(texts.select(F.col("row").alias("doc_id"), "document.text"))
+    named = rows.join(spans, "row").select(F.col("doc_id").alias("row"), "start", "end").distinct()
+    before = F.max("end").over(Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1))
+    cuts = named.withColumn("before", F.coalesce(before, F.lit(0))).groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("start", "end", "before"))).alias("cuts")
     )
-    cuts = staged(cuts.select(F.struct("doc_id", "cuts").alias("found_secrets")), "secret-cuts")
-    joined = documents.join(cuts, documents["doc_id"].eqNullSafe(F.col("found_secrets.doc_id")), "left")
-    text, all_cuts = documents["text"], F.col("found_secrets.cuts")
+    joined = texts.join(staged(cuts, "secret-cuts"), "row", "left")
+    text, all_cuts = F.col("document.text"), F.col("cuts")
     kept = F.transform(
         all_cuts,
         lambda c: F.when(c["start"] >= c["before"], F.concat(F.substring(text, c["before"] + 1, c["start"] - c["before"]), F.lit(mark))).otherwise(""),
@@ -128,7 +128,7 @@ def without_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     rest = F.substring(text, F.array_max(F.transform(all_cuts, lambda c: c["end"])) + 1, F.length(text))
     clean = F.when(all_cuts.isNull(), text).otherwise(F.concat(F.array_join(kept, ""), rest))
     columns = {"text": clean} | ({"n_chars": F.length(clean).cast(documents.schema["n_chars"].dataType)} if "n_chars" in documents.columns else {})
-    return joined.select(*(columns[c].alias(c) if c in columns else documents[c] for c in documents.columns))
+    return joined.select(*(columns[c].alias(c) if c in columns else F.col("document")[c].alias(c) for c in documents.columns))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

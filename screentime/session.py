@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -77,3 +78,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """Stage a frame with a number for each of its rows: ``row``, and the columns
+    together as ``document``.
+
+    The numbers are written with the rows, so every later read finds the same
+    ones. They tell rows apart whose own ids are null or repeated."""
+    columns = F.struct(*(df[c] for c in df.columns)).alias("document")
+    return staged(df.select(F.monotonically_increasing_id().alias("row"), columns), name)

@@ -86,7 +86,7 @@ def test_odd_rows(spark):
     rows += [(8, long, "x", 1), (3, long + "a b", "x", 1), (None, "one two", "x", 1)]
     table = spark.createDataFrame(rows, SCHEMA)
     got = {r.doc_id: r.class_id for r in near_duplicates(table).collect()}
-    assert got == {9: 4, 4: 4, 5: 5, 6: 6, 7: 6, 8: 3, 3: 3}
+    assert got == {9: 4, 4: 4, 5: 5, 6: 6, 7: 6, 8: 3, 3: 3, None: 6}
     kept = without_near_duplicates(table)
-    assert kept.columns == table.columns and sorted(str(r.doc_id) for r in kept.collect()) == ["3", "4", "5", "6", "None"]
+    assert kept.columns == table.columns and sorted(str(r.doc_id) for r in kept.collect()) == ["3", "4", "5", "6"]
     assert near_duplicates(table.limit(0)).count() == 0
