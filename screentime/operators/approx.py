@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from screentime.functions import episode_of, season_of
 from screentime.operators.blocks import screen_time_fact
+from screentime.operators.frames import distinct_frames
+from screentime.operators.intervals import episode_sampling_interval, ok_intervals
 
 
 def approx_distinct_faces(frames: DataFrame, relative_sd: float = 0.01) -> DataFrame:
@@ -48,14 +50,15 @@ def approx_screen_time_quantiles(fact: DataFrame, accuracy: int = 10_000) -> Dat
 def sampled_screen_estimate(log: DataFrame, fraction: float = 0.1, seed: int = 7, block_size: int = 5) -> DataFrame:
     """Estimate season screen totals per person from a sample of episodes.
 
-    Of each season, the first ``fraction`` of its episodes (rounded up, so at
-    least one) by a hash of season, episode number and the seed is sampled.
-    Every frame of a sampled episode is kept, so intervals and block rounding
-    are exact there, and the whole pipeline (copy removal, intervals, labels,
-    blocks) runs on the sampled rows only.
-    Season totals are scaled up by the ratio of the season's episodes to its
-    sampled episodes (episodes counted from the file names of every row, a
-    cheap aggregate). A rerun with the same seed picks the same sample.
+    Only episodes with a sampling interval count, as others have no screen time;
+    finding them takes copy removal and intervals over the whole log. Of each
+    season, the first ``fraction`` of these episodes (rounded up, so at least
+    one) by a hash of season, episode number and the seed is sampled. Every
+    frame of a sampled episode is kept, so intervals and block rounding are
+    exact there; labels and blocks are computed on the sampled rows only.
+    Season totals are scaled up by the ratio of the season's episodes with an
+    interval to its sampled episodes. A rerun with the same seed picks the same
+    sample.
 
     Columns: version_season, castaway_id, sample_fraction, n_episodes,
     n_sampled_episodes, sampled_screen_time, est_screen_time.
@@ -64,7 +67,7 @@ def sampled_screen_estimate(log: DataFrame, fraction: float = 0.1, seed: int = 7
         raise ValueError(f"fraction must be in (0, 1], got {fraction!r}")
     file = F.col("file")
     season, episode = season_of(file), episode_of(file)
-    episodes = log.select(season.alias("version_season"), episode.alias("episode")).dropna().distinct()
+    episodes = ok_intervals(episode_sampling_interval(distinct_frames(log)))
     season_rows = Window.partitionBy("version_season")
     place = F.row_number().over(season_rows.orderBy(F.xxhash64("version_season", "episode", F.lit(seed)), "episode"))
     ranked = episodes.select("version_season", "episode", place.alias("_place"), F.count(F.lit(1)).over(season_rows).alias("n_episodes"))

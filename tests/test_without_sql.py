@@ -14,6 +14,7 @@ from screentime.operators import approx, blocks, coappearance, matching, model
 from screentime.operators.frames import distinct_frames
 from screentime.plans import jobs
 from screentime.sources import read_castaways, read_confessionals, read_frame_log
+from screentime.sources.tables import FRAME_LOG
 from tests.conftest import duck_for
 
 
@@ -117,6 +118,16 @@ def test_sampled_estimate_with_whole_sample_is_exact(spark, folder):
     assert joined.where(F.col("n_episodes") != F.col("n_sampled_episodes")).count() == 0
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_sampled_estimate_counts_only_episodes_with_an_interval(spark, seed):
+    # Made-up rows: one usable episode among nine of a single frame.
+    rows = [(f"us50E{e:02d}_00005.png", ["US5000-a"], None) for e in range(1, 11)] + [("us50E04_00010.png", ["US5000-a"], None)]
+    log = spark.createDataFrame(rows, FRAME_LOG)
+    (truth,) = blocks.screen_time_fact(log).collect()
+    (got,) = approx.sampled_screen_estimate(log, 0.1, seed).collect()
+    assert (got.n_episodes, got.n_sampled_episodes, got.est_screen_time) == (1, 1, truth.screen_time)
+
+
 def test_sampled_estimate_is_unbiased_over_seeds(spark, data_root):
     log = read_frame_log(spark, str(data_root / "sf0.01"))
     truth = {r[0]: r[1] for r in blocks.screen_time_fact(log).groupBy("version_season").agg(F.sum("screen_time")).collect()}
