@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 import datetime as dt
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,16 @@ def _read(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _emptied(rows: DataFrame, schema: T.StructType, path: str, seasons: list[str], *partition_by: str) -> DataFrame:
+    """A marker row for each partition that the table at ``path`` has of the
+    seasons and ``rows`` has not, so that a write of both empties it. Readers
+    drop markers: they have partition columns only."""
+    spark = rows.sparkSession
+    held = _read(spark, schema, path).where(F.col("version_season").isin(*seasons)).select(*partition_by).distinct()
+    held = spark.createDataFrame(held.collect(), T.StructType([schema[c] for c in partition_by]))
+    return held.join(rows, list(partition_by), "left_anti")
+
+
 def season_filter(season: str):
     """Rows of one season. The prefix test on the raw file name is implied by
     the exact test and can be pushed to the Parquet scan."""
@@ -145,9 +156,15 @@ def facts_by_interval(log: DataFrame, block_size: int = 5) -> DataFrame:
     )
 
 
-def write_facts(rows: DataFrame, path: str) -> None:
+def write_facts(rows: DataFrame, path: str, seasons: Iterable[str] = ()) -> None:
+    """Replace the partitions present in ``rows``; of the named ``seasons``, the
+    partitions of other intervals are emptied."""
+    rows = rows.select("castaway_id", "episode", "screen_time", "version_season", "sampling_interval")
+    if seasons := list(seasons):
+        emptied = _emptied(rows, FACTS_BY_INTERVAL, path, seasons, "version_season", "sampling_interval")
+        rows = rows.unionByName(emptied, allowMissingColumns=True)
     _overwrite_partitions(
-        rows.select("castaway_id", "episode", "screen_time", "version_season", "sampling_interval"),
+        rows,
         path,
         "version_season",
         "sampling_interval",
@@ -155,7 +172,7 @@ def write_facts(rows: DataFrame, path: str) -> None:
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, FACTS_BY_INTERVAL, path).select(
+    return _read(spark, FACTS_BY_INTERVAL, path).where(F.col("episode").isNotNull()).select(
         "version_season", "sampling_interval", "castaway_id", "episode", "screen_time"
     )
 
@@ -238,6 +255,7 @@ def finished_steps(spark: SparkSession, path: str) -> set[str]:
 
 
 STAGED = "staged"
+FINISHED = "finished"
 #: The step that saves the quality rows whose file name gives no season.
 NO_SEASON = "no season"
 
@@ -264,18 +282,28 @@ def all_seasons_backfill(
     only their partitions) into the current table, the facts table and the
     quality report, each batch recorded after its writes. A restart skips
     what is recorded and rewrites (idempotently) a batch stopped midway.
+
+    Steps and staged tables belong to one run. A run that was stopped after
+    staging is completed by the next call, from what it had staged; after a
+    finished run the next call reads the log again. Staged tables of finished
+    runs are not read again and may be deleted.
+
     Seasons absent from the log keep their partitions. Returns the current
     table's rows of the log's seasons."""
     staging = (staging_path or progress_path.rstrip("/") + "_staging").rstrip("/")
-    staged_fact, staged_quality = f"{staging}/fact", f"{staging}/quality"
-    done = finished_steps(spark, progress_path)
+    steps = {tuple(s.split(":", 1)) for s in finished_steps(spark, progress_path) if ":" in s}
+    stopped = {run for run, step in steps if step == STAGED} - {run for run, step in steps if step == FINISHED}
+    run = max(stopped, default=uuid.uuid4().hex[:12])
+    done = {step for of, step in steps if of == run}
+    record = lambda names: record_progress(spark, progress_path, [f"{run}:{name}" for name in names])
+    staged_fact, staged_quality = f"{staging}/{run}/fact", f"{staging}/{run}/quality"
     if STAGED not in done:
         frames = distinct_frames(log)
         labels = season_interval_label(episode_sampling_interval(frames))
         fact = fact_from_frames(frames, block_size).join(labels, "version_season", "left")
         write_facts(fact, staged_fact)
         _overwrite_partitions(quality_report(log), staged_quality, "version_season")
-        record_progress(spark, progress_path, [STAGED])
+        record([STAGED])
     staged = read_facts(spark, staged_fact)
     staged_checks = _read(spark, QUALITY_TABLE, staged_quality)
     named = staged.select("version_season").union(staged_checks.select("version_season")).where("version_season is not null")
@@ -283,21 +311,23 @@ def all_seasons_backfill(
     if NO_SEASON not in done:
         quality = staged_checks.where(F.col("version_season").isNull())
         _overwrite_partitions(quality.select("check", "version_season", "episode", "n"), quality_path, "version_season")
-        record_progress(spark, progress_path, [NO_SEASON])
+        record([NO_SEASON])
     todo = [s for s in seasons if s not in done]
     for start in range(0, len(todo), seasons_per_batch):
         batch = todo[start : start + seasons_per_batch]
         rows = staged.where(F.col("version_season").isin(*batch))
         write_current(rows, current_path, batch)
-        write_facts(rows.where(F.col("sampling_interval").isNotNull()), facts_path)
-        quality = staged_checks.where(F.col("version_season").isin(*batch))
-        _overwrite_partitions(quality.select("check", "version_season", "episode", "n"), quality_path, "version_season")
-        record_progress(spark, progress_path, batch)
+        write_facts(rows.where(F.col("sampling_interval").isNotNull()), facts_path, batch)
+        quality = staged_checks.where(F.col("version_season").isin(*batch)).select("check", "version_season", "episode", "n")
+        emptied = _emptied(quality, QUALITY_TABLE, quality_path, batch, "version_season")
+        _overwrite_partitions(quality.unionByName(emptied, allowMissingColumns=True), quality_path, "version_season")
+        record(batch)
+    record([FINISHED])
     return read_current(spark, current_path).where(F.col("version_season").isin(*seasons))
 
 
 def read_quality_report(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, QUALITY_TABLE, path).select("check", "version_season", "episode", "n")
+    return _read(spark, QUALITY_TABLE, path).where(F.col("check").isNotNull()).select("check", "version_season", "episode", "n")
 
 
 def write_quality_report(log: DataFrame, path: str) -> None:

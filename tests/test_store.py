@@ -119,6 +119,22 @@ def test_backfill_resumes_after_a_stop(spark, log, tmp_path, monkeypatch, stop_a
     assert _rows(spark.read.parquet(w[2])) == _rows(spark.read.parquet(r[2]))
 
 
+def test_backfill_after_a_finished_one_reads_the_log_again(spark, tmp_path):
+    # Made-up rows: a season whose first episode lands later, with another
+    # interval, and whose lone frame gets a second one; and a season that is new.
+    t = dt.datetime(2025, 3, 1, 12)
+    first = [("us50E02_00005.png", ["US5000-a"], t), ("us50E02_00010.png", ["US5000-a"], t), ("us50E03_00005.png", ["US5000-a"], t)]
+    later = [("us50E01_00010.png", ["US5001-b"], t), ("us50E01_00020.png", ["US5001-b"], t)]
+    later += [("us50E03_00010.png", ["US5000-a"], t), ("us51E01_00005.png", ["US5100-c"], t), ("us51E01_00010.png", ["US5100-c"], t)]
+    paths = [str(tmp_path / p) for p in ("current", "facts", "quality", "progress")]
+    for rows in (first, first + later):
+        log = spark.createDataFrame(rows, FRAME_LOG)
+        assert _rows(store.all_seasons_backfill(spark, log, *paths)) == _rows(screen_time_fact(log)) != []
+        assert _rows(store.read_facts(spark, paths[1])) == _rows(store.facts_by_interval(log))
+        report = store.quality_report(log).select("check", "version_season", "episode", "n")
+        assert _rows(store.read_quality_report(spark, paths[2])) == _rows(report)
+
+
 def test_daily_upsert_ends_at_the_fact_and_replay_changes_nothing(spark, log, tmp_path):
     path, progress = str(tmp_path / "episodes"), str(tmp_path / "progress")
     table = _rows(store.episode_fact_upsert(spark, log, path, progress, days_per_run=60))
