@@ -11,13 +11,8 @@ coordinate of the signature, and the lowest dart of a coordinate is its value.
 A text throws about as many darts as it needs to fill its coordinates, however
 long it is.
 
-Candidates are texts that agree in all rows of a band. Inside a bucket no list
-of all pairs is made: every text is compared with the bucket's most central
-one, which is the text that shares most buckets with most others. What this
-connects needs no further comparison. Two texts that it leaves apart can only
-be linked if they share runs that the central text lacks, or if both share
-enough with the central text itself; only such pairs are compared. No candidate
-pair is dropped: each is compared, connected already or impossible.
+Candidates are texts that agree in all rows of a band. They are compared as
+described in ``set_links``: exactly, and without listing all pairs of a bucket.
 """
 
 from __future__ import annotations
@@ -29,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screentime.llm.words import bit_table, gram_hashes, in_table, lists, mixed, places_left, slices, word_hashes
-from screentime.operators.components import connected_components
+from screentime.llm.set_links import linked_classes, shared_only
+from screentime.llm.words import lists, mixed, shingle_sets, shingles, slices
 from screentime.session import numbered, staged
 
 #: A pair of similarity 0.8 shares none of 24 bands of 5 rows once in 14,000 pairs.
@@ -87,24 +82,6 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, counts: np.ndarra
     return sketch
 
 
-def shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``n_words`` words, and their number for each text;
-    a text with fewer words has one run of them all."""
-    words, counts = word_hashes(texts)
-    left = places_left(counts)
-    runs = np.zeros(len(words), np.uint64)
-    grams = gram_hashes(words, n_words)
-    runs[: len(grams)] = grams
-    begins = left >= n_words
-    size = np.repeat(counts, counts)
-    for n in range(1, n_words):
-        whole = np.flatnonzero((size == n) & (left == n))
-        if len(whole):
-            runs[whole], begins[whole] = gram_hashes(words, n)[whole], True
-    text = np.repeat(np.arange(len(counts)), counts)
-    return runs[begins], np.bincount(text[begins], minlength=len(counts))
-
-
 def _signed(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low, high in slices(batch["text"]):
@@ -119,69 +96,6 @@ def _signed(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays([part["row"], part["doc_id"], part["copy"], column], ["row", "doc_id", "copy", "bands"])
 
 
-def _shingle_sets(texts: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
-    """The set of runs of the texts in the wanted rows (and in few others)."""
-    table = bit_table(wanted.select(F.xxhash64("row")))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(in_table(table, batch["hash"].to_numpy().view(np.uint64))))
-            for low, high in slices(batch["text"]):
-                part = batch.slice(low, high - low)
-                elements, counts = shingles(part["text"], n_words)
-                runs = [np.unique(x) for x in np.split(elements, np.cumsum(counts)[:-1])]
-                column = lists(np.concatenate(runs).view(np.int64), np.array([len(x) for x in runs]))
-                yield pa.RecordBatch.from_arrays([part["row"], column], ["row", "runs"])
-
-    hashed = texts.select("row", "text", F.xxhash64("row").alias("hash"))
-    return staged(hashed.mapInArrow(sets, "row bigint, runs array<bigint>"), "shingle-sets")
-
-
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) with the runs that only b has, both sizes and the exact
-    Jaccard similarity."""
-    both = pairs.join(sets.select(F.col("row").alias("b"), F.col("runs").alias("runs_b")), "b").join(
-        sets.select(F.col("row").alias("a"), F.col("runs").alias("runs_a")), "a"
-    )
-    own = both.select("a", "b", F.size("runs_a").alias("size_a"), F.size("runs_b").alias("size_b"), F.array_except("runs_b", "runs_a").alias("own"))
-    return own.withColumn("similarity", (F.col("size_b") - F.size("own")) / (F.col("size_a") + F.size("own")))
-
-
-def _left_apart(known: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of texts compared with one central text a, still in different
-    classes, that may be similar enough.
-
-    Two texts share at most what both share with a, and the runs that both have
-    and a lacks. One of them is always outside a's class, so a large class
-    around a is never paired with itself."""
-    class_of = lambda name: classes.select(F.col("node").alias(name), F.col("component").alias(f"class_{name}"))
-    texts = known.join(class_of("b"), "b", "left").join(class_of("a"), "a", "left").select(
-        "a",
-        F.col("b").alias("x"),
-        F.coalesce("class_b", "b").alias("class"),
-        F.coalesce("class_a", "a").alias("class_a"),
-        F.col("size_b").alias("size"),
-        (F.col("size_b") - F.size("own")).alias("shared"),
-        "own",
-    )
-    several = texts.groupBy("a").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min("size").alias("least")).where("low <> high")
-    texts = staged(texts.join(several.select("a", "least"), "a"), "texts-apart")
-    enough = lambda shared, sizes: shared * (1 + similarity) >= similarity * sizes - 1e-9
-
-    def pairs(rows: DataFrame, *keys: str) -> DataFrame:
-        x = rows.drop("class_a")
-        y = rows.where(F.col("class") != F.col("class_a")).select(*keys, *(F.col(c).alias(f"{c}_y") for c in ("x", "class", "size", "shared")))
-        return x.join(y, list(keys)).where("class <> class_y")
-
-    central = texts.where(enough(F.col("shared"), F.col("size") + F.col("least"))).drop("own", "least")
-    central = pairs(central, "a").where(enough(F.least("shared", "shared_y"), F.col("size") + F.col("size_y")))
-    common = pairs(texts.select("a", "x", "class", "class_a", "size", "shared", F.explode("own").alias("run")), "a", "run")
-    common = common.groupBy("a", "x", "x_y", "size", "size_y", F.least("shared", "shared_y").alias("most")).agg(F.count("run").alias("runs"))
-    common = common.where(enough(F.col("most") + F.col("runs"), F.col("size") + F.col("size_y")))
-    found = central.select("x", "x_y").unionByName(common.select("x", "x_y"))
-    return staged(found.select(F.least("x", "x_y").alias("a"), F.greatest("x", "x_y").alias("b")).distinct(), "pairs-apart")
-
-
 def near_duplicates(documents: DataFrame, n_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The class of each document: doc_id and class_id, the smallest doc_id of
     the documents that copies and links connect with it.
@@ -209,21 +123,9 @@ def _classed(rows: DataFrame, n_words: int, similarity: float) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "copy", "row")
     firsts = signed.groupBy("copy").agg(F.min("row").alias("first"), F.min_by("bands", "row").alias("bands"), F.min(place).alias("own_head"))
     firsts = staged(firsts, "distinct-texts")
-    banded = firsts.select(F.col("first").alias("b"), F.explode("bands").alias("bucket"))
-    sizes = banded.groupBy("bucket").agg(F.count("b").alias("size")).where("size > 1")
-    filled = staged(banded.join(sizes, "bucket"), "buckets")
-    central = filled.join(filled.groupBy("b").agg(F.sum("size").alias("near")), "b")
-    central = central.groupBy("bucket").agg(F.min(F.struct(-F.col("near"), "b"))["b"].alias("a"))
-    shared = staged(filled.join(central, "bucket").where("a <> b"), "bucket-pairs")
-
-    sets = _shingle_sets(texts, filled.select(F.col("b").alias("row")).distinct(), n_words)
-    known = staged(_compared(shared.select("a", "b").distinct(), sets), "compared")
-    links = known.where(F.col("similarity") >= similarity).select("a", "b")
-    classes = staged(connected_components(links, "a", "b"), "classes")
-    more = _compared(_left_apart(known, classes, similarity), sets).where(F.col("similarity") >= similarity)
-    more = staged(more.select("a", "b"), "links-apart")
-    if not more.isEmpty():
-        classes = connected_components(links.unionByName(more), "a", "b")
+    banded = staged(shared_only(firsts.select(F.col("first").alias("b"), F.explode("bands").alias("bucket"))), "bands")
+    sets = staged(shingle_sets(texts, banded.select(F.col("b").alias("row")).distinct(), n_words), "shingle-sets")
+    classes = linked_classes(banded, sets, similarity)
 
     heads = firsts.select(F.col("first").alias("node"), "own_head").join(classes, "node").groupBy("component").agg(F.min("own_head").alias("head"))
     linked = classes.join(heads, "component").select(F.col("node").alias("first"), "head")

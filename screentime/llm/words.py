@@ -21,7 +21,7 @@ SLICE_BYTES = 500_000
 
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES)
-_IN_WORD = ((_LOWER >= 97) & (_LOWER <= 122)) | ((_BYTES >= 48) & (_BYTES <= 57)) | (_BYTES >= 128)
+LETTERS = ((_LOWER >= 97) & (_LOWER <= 122)) | ((_BYTES >= 48) & (_BYTES <= 57)) | (_BYTES >= 128)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -33,6 +33,9 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
+#: Bytes of words that only white space ends.
+NOT_SPACE = ~np.isin(_BYTES, [32, *range(9, 14)])
+
 _LETTER = mixed((_LOWER + 1).astype(np.uint64))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,10 +61,11 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         low = high
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word, in order, and the number of words of each text."""
+def word_hashes(texts: pa.Array, letters: np.ndarray = LETTERS) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word, in order, and the number of words of each text.
+    ``letters`` tells which bytes are part of a word."""
     data, first = text_bytes(texts)
-    inside = _IN_WORD[data]
+    inside = letters[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[first] = True
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
@@ -69,12 +73,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(np.searchsorted(starts, first))
     if not len(starts):
         return np.empty(0, np.uint64), counts
-    letters = _LETTER[data[inside]]
+    values = _LETTER[data[inside]]
     begin = (np.cumsum(inside) - 1)[starts]
-    lengths = np.diff(np.append(begin, len(letters)))
+    lengths = np.diff(np.append(begin, len(values)))
     powers = np.cumprod(np.full(lengths.max(), _STEP, np.uint64))
-    place = np.arange(len(letters)) - np.repeat(begin, lengths)
-    return mixed(np.add.reduceat(letters * powers[place], begin)), counts
+    place = np.arange(len(values)) - np.repeat(begin, lengths)
+    return mixed(np.add.reduceat(values * powers[place], begin)), counts
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
@@ -93,6 +97,24 @@ def places_left(counts: np.ndarray) -> np.ndarray:
     return ends - np.arange(len(ends))
 
 
+def shingles(texts: pa.Array, n_words: int, letters: np.ndarray = LETTERS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``n_words`` words, and their number for each text;
+    a text with fewer words has one run of them all."""
+    words, counts = word_hashes(texts, letters)
+    left = places_left(counts)
+    runs = np.zeros(len(words), np.uint64)
+    grams = gram_hashes(words, n_words)
+    runs[: len(grams)] = grams
+    begins = left >= n_words
+    size = np.repeat(counts, counts)
+    for n in range(1, n_words):
+        whole = np.flatnonzero((size == n) & (left == n))
+        if len(whole):
+            runs[whole], begins[whole] = gram_hashes(words, n)[whole], True
+    text = np.repeat(np.arange(len(counts)), counts)
+    return runs[begins], np.bincount(text[begins], minlength=len(counts))
+
+
 def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """An Arrow list column of consecutive runs of the values."""
     ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
@@ -122,3 +144,22 @@ def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the hashes may be in the table."""
     slot = hashes & np.uint64(FILTER_BITS - 1)
     return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
+
+
+def shingle_sets(texts: DataFrame, wanted: DataFrame, n_words: int, letters: np.ndarray = LETTERS) -> DataFrame:
+    """row and runs, the different runs of words, of the texts (row, text) in the
+    wanted rows and in few others."""
+    table = bit_table(wanted.select(F.xxhash64("row")))
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(in_table(table, batch["hash"].to_numpy().view(np.uint64))))
+            for low, high in slices(batch["text"]):
+                part = batch.slice(low, high - low)
+                elements, counts = shingles(part["text"], n_words, letters)
+                runs = [np.unique(x) for x in np.split(elements, np.cumsum(counts)[:-1])]
+                column = lists(np.concatenate(runs).view(np.int64), np.array([len(x) for x in runs]))
+                yield pa.RecordBatch.from_arrays([part["row"], column], ["row", "runs"])
+
+    hashed = texts.select("row", "text", F.xxhash64("row").alias("hash"))
+    return hashed.mapInArrow(sets, "row bigint, runs array<bigint>")
