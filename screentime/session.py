@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +72,29 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/screentime/{name}-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders that ``staged`` has written within ``staged_folders``.
+_written: ContextVar[tuple[list[str], ...]] = ContextVar("written", default=())
+
+
+@contextmanager
+def staged_folders() -> Iterator[list[str]]:
+    """The folders that ``staged`` writes within the block, for ``remove_staged``."""
+    paths: list[str] = []
+    token = _written.set((*_written.get(), paths))
+    try:
+        yield paths
+    finally:
+        _written.reset(token)
+
+
+def remove_staged(spark: SparkSession, paths: list[str]) -> None:
+    """Remove folders collected by ``staged_folders``, once all that was read
+    from them is written elsewhere; the list is empty afterwards."""
+    while paths:
+        path = spark._jvm.org.apache.hadoop.fs.Path(paths.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write a frame below the shared folder and read it back.
 
@@ -76,6 +102,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     before), computes the frame once however often it is used, and gives the
     planner its real size."""
     path = work_dir(df.sparkSession, name)
+    for paths in _written.get():
+        paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
