@@ -2,8 +2,9 @@
 
 Strong patterns count wherever they stand. Weak candidates (a short assigned
 value, a bare key-like string) count only if a part that completes them, an
-account identifier or an endpoint, stands within ``SCOPE`` characters. The parts
-are linked by an interval join: both sides are cut into cells of that length, so
+account identifier or an endpoint, stands within ``SCOPE`` characters. What lies
+inside such a part, like a long name in a web address, is no secret. The parts are
+linked by an interval join: both sides are cut into cells of that length, so
 a text full of parts never compares all of them.
 
 Only built-in functions are used.
@@ -98,8 +99,10 @@ def secret_spans(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.explode(F.sequence(cell(F.col("start")) - 1, cell(F.col("end")) + 1)).alias("cell"),
     )
     near = (F.col("part_start") <= F.col("end") + SCOPE) & (F.col("start") <= F.col("part_end") + SCOPE)
+    inside = (F.col("part_start") < F.col("end")) & (F.col("start") < F.col("part_end"))
     ends = F.explode(F.array_distinct(F.array(cell(F.col("start")), cell(F.col("end")))))
-    linked = weak.select("row", "start", "end", ends.alias("cell")).join(parts, ["row", "cell"]).where(near).select("row", "start", "end").distinct()
+    pairs = weak.select("row", "start", "end", ends.alias("cell")).join(parts, ["row", "cell"])
+    linked = pairs.groupBy("row", "start", "end").agg(F.max(near).alias("near"), F.max(inside).alias("inside")).where("near and not inside")
     linked = linked.select("row", F.lit(LINKED).alias("kind"), F.lit(len(STRONG)).alias("rank"), "start", "end")
     return rows.select("row", "doc_id"), strong.unionByName(linked)
 
