@@ -40,7 +40,11 @@ def counted_frames(frames: DataFrame) -> DataFrame:
     Joining the grid of ticks to the frames and dropping ticks without a
     frame keeps exactly these frames (each tick is unique in its episode), so
     the grid itself is never built here."""
-    framed = frames_with_interval(frames)
+    return on_grid(frames_with_interval(frames))
+
+
+def on_grid(framed: DataFrame) -> DataFrame:
+    """Frames that have a ``sampling_interval`` and sit on its grid."""
     i = F.col("sampling_interval")
     ts = F.col("episode_ts")
     return framed.where((ts >= i) & (ts % i == 0))
@@ -50,7 +54,11 @@ def detections(frames: DataFrame) -> DataFrame:
     """One row per id occurrence in a counted frame (repeats kept; labels
     without an id dropped): version_season, episode, episode_ts,
     sampling_interval, castaway_id."""
-    counted = counted_frames(frames)
+    return occurrences(counted_frames(frames))
+
+
+def occurrences(counted: DataFrame) -> DataFrame:
+    """The id occurrences of counted frames."""
     # explode_outer + a filter on the generated column, rather than explode:
     # explode would add an inferred filter on ``ids`` that is pushed below the
     # de-duplicating aggregate and stops the plan from reusing its shuffle.

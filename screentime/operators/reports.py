@@ -28,15 +28,27 @@ def confessional_report(fact: DataFrame, confessionals: DataFrame) -> DataFrame:
     episode (repeated rows repeat the fact row); rows without a short name are
     dropped, so episodes with interviews but no screen time do not count. The
     interview total is NULL as soon as one joined count is NULL."""
+    return interview_totals(fact, confessionals, "version_season").select(
+        "version_season", "castaway", (F.col("screen_time") / F.lit(60.0)).alias("screen_minutes"), "confessional_count"
+    )
+
+
+def interview_totals(fact: DataFrame, confessionals: DataFrame, *by: str) -> DataFrame:
+    """Screen seconds and interviews per short name within the columns ``by``."""
     joined = fact.join(confessionals, [*SEASON_ID, "episode"], "left").where(F.col("castaway").isNotNull())
-    return joined.groupBy("version_season", "castaway").agg(
-        (F.sum("screen_time") / F.lit(60.0)).alias("screen_minutes"),
+    return joined.groupBy(*by, "castaway").agg(
+        F.sum("screen_time").alias("screen_time"),
         strict_sum(F.col("confessional_count")).cast("bigint").alias("confessional_count"),
     )
 
 
 def exit_episode_report(fact: DataFrame, castaways: DataFrame) -> DataFrame:
     """Total screen seconds per person, labelled ``Ep. <exit> - <name>``."""
+    return exit_totals(fact, castaways, "version_season")
+
+
+def exit_totals(fact: DataFrame, castaways: DataFrame, *by: str) -> DataFrame:
+    """Screen seconds per person, label and exit within the columns ``by``."""
     cast = castaways.select(*SEASON_ID, F.col("episode").alias("_exit"), F.col("full_name").alias("_name"))
     joined = fact.join(cast, SEASON_ID, "left")
     label = F.concat(
@@ -45,7 +57,7 @@ def exit_episode_report(fact: DataFrame, castaways: DataFrame) -> DataFrame:
         F.lit(" - "),
         F.coalesce(F.col("_name"), F.col("castaway_id")),
     )
-    return joined.groupBy(*SEASON_ID, label.alias("full_name"), F.col("_exit").alias("episode")).agg(
+    return joined.groupBy(*by, "castaway_id", label.alias("full_name"), F.col("_exit").alias("episode")).agg(
         F.sum("screen_time").cast("bigint").alias("total_screen_time")
     )
 

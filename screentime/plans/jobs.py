@@ -12,14 +12,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screentime.operators import analytics, approx, blocks, coappearance, grid, intervals, quality, reports
+from screentime.operators import (
+    analytics,
+    approx,
+    blocks,
+    coappearance,
+    grid,
+    intervals,
+    matching,
+    panel,
+    quality,
+    reports,
+    revisions,
+    sampling,
+)
 from screentime.operators import frames as frame_ops
-from screentime.operators.matching import weak_match_filter as weak_match_fact
 from screentime.operators.model import exit_episode_model as fit_exit_model
 from screentime.operators.sql import with_ctes
 from screentime.plans import store
-from screentime.session import work_dir
-from screentime.sources import read_castaways, read_confessionals, read_fact_history, read_frame_log
+from screentime.session import staged, work_dir
+from screentime.sources import read_castaways, read_confessionals, read_fact_history, read_frame_log, read_match_scores
 
 BLOCK_SIZE = 5
 FIRST_RUN = "frame_log"
@@ -217,6 +229,14 @@ def portrait_manifest(spark: SparkSession, folder: str, base_url: str = PORTRAIT
     return spark.read.parquet(path)
 
 
+def season_portrait_manifest(
+    spark: SparkSession, folder: str, version: str = "US", season: int = 97, base_url: str = PORTRAIT_BASE_URL
+) -> DataFrame:
+    """Write the download manifest of one version and season and return it."""
+    cast = reports.castaway_filter(read_castaways(spark, folder), version, season)
+    return staged(reports.portrait_manifest(cast, base_url), "season_portrait_manifest")
+
+
 def confessional_trend_fit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.confessional_trend_fit(confessional_report(spark, folder))
 
@@ -323,7 +343,34 @@ def exit_episode_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weak_match_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return weak_match_fact(_log(spark, folder), 0.01, BLOCK_SIZE)
+    """The fact without labels that the detector itself was unsure of."""
+    return matching.well_matched_fact(_log(spark, folder), read_match_scores(spark, folder), 0.5, BLOCK_SIZE)
+
+
+def match_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.match_threshold_sweep(_log(spark, folder), read_match_scores(spark, folder), read_castaways(spark, folder))
+
+
+def best_run_fact(spark: SparkSession, folder: str) -> DataFrame:
+    return sampling.best_run_fact({name: _log(spark, folder, name) for name in (FIRST_RUN, SECOND_RUN)}, BLOCK_SIZE)
+
+
+def coarser_sampling_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return sampling.coarser_sampling_cost(_log(spark, folder), (2, 5), BLOCK_SIZE)
+
+
+def fact_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.fact_revision_history(_log(spark, folder), BLOCK_SIZE)
+
+
+def cast_episode_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the panel of the cast in every episode up to their exit, and return it."""
+    rows = panel.cast_episode_panel(_log(spark, folder), read_castaways(spark, folder), read_confessionals(spark, folder), BLOCK_SIZE)
+    return staged(rows, "cast_episode_panel")
+
+
+def visibility_before_exit(spark: SparkSession, folder: str) -> DataFrame:
+    return panel.visibility_before_exit(cast_episode_panel(spark, folder))
 
 
 # ------------------------------------------------------------ saved tables

@@ -178,8 +178,13 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def facts_by_interval_write(spark: SparkSession, log: DataFrame, facts_path: str, block_size: int = 5) -> DataFrame:
-    """Write every season's fact under its interval label; return the table."""
-    write_facts(facts_by_interval(log, block_size), facts_path)
+    """Write every season's fact under its interval label; return the table.
+
+    A season that has lost its label (its first episode can't be used any more)
+    loses its saved rows."""
+    labels = season_interval_label(episode_sampling_interval(distinct_frames(log)))
+    unlabelled = [r[0] for r in labels.where("sampling_interval is null").select("version_season").collect()]
+    write_facts(facts_by_interval(log, block_size), facts_path, unlabelled)
     return read_facts(spark, facts_path)
 
 
@@ -332,8 +337,12 @@ def read_quality_report(spark: SparkSession, path: str) -> DataFrame:
 
 def write_quality_report(log: DataFrame, path: str) -> None:
     """Save the quality report beside the fact, one partition per season
-    (rows without a parsed season go to the NULL-season partition)."""
-    _overwrite_partitions(quality_report(log), path, "version_season")
+    (rows without a parsed season go to the NULL-season partition). Seasons of
+    the log without a problem lose their old rows."""
+    rows = quality_report(log)
+    seasons = [r[0] for r in parsed_rows(log).select("version_season").distinct().collect()]
+    emptied = _emptied(rows, QUALITY_TABLE, path, seasons, "version_season")
+    _overwrite_partitions(rows.unionByName(emptied, allowMissingColumns=True), path, "version_season")
 
 
 # ---------------------------------------------------------------- daily upsert

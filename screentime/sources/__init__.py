@@ -6,10 +6,12 @@ from screentime.sources.tables import (
     FACT,
     FACT_HISTORY,
     FRAME_LOG,
+    MATCH_SCORES,
     read_castaways,
     read_confessionals,
     read_fact_history,
     read_frame_log,
+    read_match_scores,
     read_table,
 )
 
@@ -19,9 +21,11 @@ __all__ = [
     "FACT",
     "FACT_HISTORY",
     "FRAME_LOG",
+    "MATCH_SCORES",
     "read_castaways",
     "read_confessionals",
     "read_fact_history",
     "read_frame_log",
+    "read_match_scores",
     "read_table",
 ]

@@ -64,7 +64,7 @@ def read_frame_json(spark: SparkSession, path: str, layout: str) -> DataFrame:
     if layout == "columns":
         docs = _reader(spark, COLUMNS).json(path)
         good = docs.where(~_is_bad_document()).select(
-            F.inline(F.arrays_zip(F.col("file").alias("file"), F.col("faces").alias("faces"))),
+            F.inline(F.arrays_zip(F.col("file").alias("file"), _lists(F.col("faces"), F.size("file")).alias("faces"))),
             F.lit(None).cast("string").alias(CORRUPT),
         )
         # A document that failed to parse keeps only its raw text.
@@ -77,6 +77,44 @@ def read_frame_json(spark: SparkSession, path: str, layout: str) -> DataFrame:
     raise ValueError(f"unknown layout {layout!r}; expected 'records' or 'columns'")
 
 
+def _lists(faces: Column, n_files: Column) -> Column:
+    """A document's face lists; a missing one has a null for each file."""
+    return F.coalesce(faces, F.array_repeat(F.lit(None), n_files))
+
+
+def read_frame_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a folder whose documents are of either layout: document, file,
+    faces, record and reason.
+
+    The first character tells the layout. Rows with a reason can't be used, and
+    ``record`` then holds their text: documents that don't parse, or whose lists
+    differ in length, are set aside whole; records without a file name, or with
+    faces that aren't a list, one by one."""
+    docs = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    # Face lists stay text at first, so that a wrong one is told from a missing one.
+    records = F.from_json("value", "array<struct<file: string, faces: string>>")
+    columns = F.from_json("value", "struct<file: array<string>, faces: string>")
+    docs = docs.select(F.col("_metadata.file_path").alias("document"), "value", F.regexp_extract("value", r"\S", 0).alias("sign"))
+    docs = docs.select("document", "value", F.when(F.col("sign") == "[", records).alias("records"), F.when(F.col("sign") == "{", columns).alias("columns"))
+    given = F.from_json("columns.faces", "array<string>")
+    lists = F.when(F.col("columns.faces").isNull(), _lists(given, F.size("columns.file"))).otherwise(given)
+    even = F.size(lists) == F.size("columns.file")
+    zipped = F.arrays_zip(F.col("columns.file").alias("file"), lists.alias("faces"))
+    # A document's text goes into a row of its own, not beside each of its frames.
+    part = lambda file, faces, whole: F.struct(file.alias("file"), faces.alias("faces"), whole.alias("whole"))
+    missing = F.lit(None).cast("string")
+    rows = F.transform(F.coalesce("records", F.when(even, zipped)), lambda r: part(r["file"], r["faces"], missing))
+    each = docs.select("document", F.explode(F.coalesce(rows, F.array(part(missing, missing, F.col("value"))))).alias("row"))
+    each = each.select("document", "row", F.from_json("row.faces", "array<string>").alias("faces"))
+    reason = (
+        F.when(F.col("row.whole").isNotNull(), "document")
+        .when(F.col("row.file").isNull(), "no file")
+        .when(F.col("row.faces").isNotNull() & F.col("faces").isNull(), "faces")
+    )
+    record = F.when(reason.isNotNull(), F.coalesce("row.whole", F.to_json("row")))
+    return each.select("document", "row.file", "faces", record.alias("record"), reason.alias("reason"))
+
+
 def _is_bad() -> Column:
     """A record with a field of the wrong type, or without a file name.
 

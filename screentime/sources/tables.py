@@ -60,12 +60,21 @@ FACT = T.StructType(
     ]
 )
 
+# How sure the detector was of each label, in the order of the frame's faces.
+MATCH_SCORES = T.StructType(
+    [
+        T.StructField("file", T.StringType()),
+        T.StructField("scores", T.ArrayType(T.DoubleType())),
+    ]
+)
+
 SCHEMAS = {
     "frame_log": FRAME_LOG,
     "frame_log_rerun": FRAME_LOG,
     "castaways": CASTAWAYS,
     "confessionals": CONFESSIONALS,
     "fact_history": FACT_HISTORY,
+    "match_scores": MATCH_SCORES,
 }
 
 
@@ -88,3 +97,7 @@ def read_confessionals(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_fact_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "fact_history")
+
+
+def read_match_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "match_scores")
