@@ -147,11 +147,11 @@ def ngram_components(documents: DataFrame, n_words: int = 4, similarity: float =
     full = described.where("n_shingles > 0")
     firsts = staged(full.groupBy("copy").agg(F.min("row").alias("first"), F.min("doc_id").alias("own_id")), "different-sets")
 
-    smallest = full.select("copy", F.explode("smallest").alias("element"))
-    shared = smallest.groupBy("element").agg(F.min("copy").alias("low"), F.max("copy").alias("high")).where("low <> high")
-    alike = smallest.join(shared.select("element"), "element").select("copy").distinct()
-    wanted = staged(firsts.join(alike, "copy").select(F.col("first").alias("row")), "alike")
-    sets = staged(shingle_sets(texts, wanted, n_words, NOT_SPACE).join(wanted, "row"), "shingle-sets")
+    smallest = full.select("copy.digest_1", F.explode("smallest").alias("element"))
+    shared = smallest.groupBy("element").agg(F.min("digest_1").alias("low"), F.max("digest_1").alias("high")).where("low <> high")
+    alike = smallest.join(shared.select("element"), "element").select("digest_1").distinct()
+    wanted = staged(firsts.join(alike, F.col("copy.digest_1") == F.col("digest_1")).select(F.col("first").alias("row")), "alike")
+    sets = staged(shingle_sets(texts, wanted, n_words, NOT_SPACE), "shingle-sets")
     entries = sets.mapInArrow(lambda batches: _indexed(batches, similarity), "bucket bigint, b bigint").distinct()
     classes = linked_classes(staged(shared_only(entries), "index"), sets, similarity)
 
