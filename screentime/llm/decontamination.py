@@ -117,7 +117,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     items = benchmark.select("item_id", "text").mapInArrow(
         _scan(["item_id"], None, window, None), f"item_id {ids[benchmark]}, n_words bigint, {_PRINTS}"
     )
-    items = staged(items.select("item_id", F.inline("prints")), "benchmark-prints")
+    # Where in an item a fingerprint stands doesn't matter, so a repeated passage counts once.
+    items = staged(items.select("item_id", F.inline("prints")).drop("at").distinct(), "benchmark-prints")
     lengths = sorted(r[0] for r in items.select("length").distinct().collect())  # window of them at most
     texts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
         _scan(["row", "doc_id"], lengths or [window], window, bit_table(items.select("mark"))),

@@ -62,3 +62,11 @@ def test_empty_tables(spark):
     documents, items = spark.createDataFrame([(1, "a b", "x", 1)], DOCUMENTS), spark.createDataFrame([], ITEMS)
     assert [tuple(r) for r in contamination(documents, items).collect()] == [(1, 2, 0, [])]
     assert contamination(documents.limit(0), items).count() == 0
+
+
+def test_repeated_text_is_found_without_pairing_its_repeats(spark):
+    text = "a b " * 10_000
+    documents = spark.createDataFrame([(1, text), (2, "b a " * 4), (3, "a c " * 9)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([("x", text)], "item_id string, text string")
+    got = {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in contamination(documents, benchmark).collect()}
+    assert got == {1: (20_000, 20_000, ["x"]), 2: (8, 0, []), 3: (18, 0, [])}
