@@ -15,10 +15,9 @@ could so miss a partner; two such sets that agree in empty segments alone
 differ by a single element in one of the others, and are found by its
 contents with one element deleted, which cost an entry for each element.
 
-Sets that meet in the index are compared exactly (see ``set_links``). Most texts
-are like no other. They are left out before: of the x - limit * x + 1 smallest
-elements (by hash) of a set with a partner, the partner has at least one among its
-own smallest.
+Most entries belong to one set alone. The entries are therefore counted first, and
+only those that several sets share are kept, with the sets that have them. These
+are compared exactly (see ``set_links``).
 """
 
 from __future__ import annotations
@@ -30,8 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screentime.llm.set_links import linked_classes, shared_only
-from screentime.llm.words import NOT_SPACE, lists, mixed, shingle_sets, shingles, slices
+from screentime.llm.set_links import linked_classes
+from screentime.llm.words import NOT_SPACE, bit_table, hashed_rows, in_table, mixed, shingle_sets, shingles, slices, wanted_sets
 from screentime.session import staged
 
 _LITTLE = 1e-6
@@ -93,8 +92,8 @@ def index_entries(elements: np.ndarray, counts: np.ndarray, similarity: float) -
     return np.concatenate(entries), np.concatenate(owners)
 
 
-def _described(batches: Iterator[pa.RecordBatch], n_words: int, similarity: float) -> Iterator[pa.RecordBatch]:
-    """The size, a 128-bit digest and the smallest elements of each text's set."""
+def _described(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
+    """The size and a 128-bit digest of each text's set."""
     for batch in batches:
         for low, high in slices(batch["text"]):
             part = batch.slice(low, high - low)
@@ -105,25 +104,36 @@ def _described(batches: Iterator[pa.RecordBatch], n_words: int, similarity: floa
             new = np.ones(len(text), bool)
             new[1:] = (text[1:] != text[:-1]) | (elements[1:] != elements[:-1])
             text, elements = text[new], elements[new]
-            sizes = np.bincount(text, minlength=len(counts))
             digests = []
             for salt in (1, 2):
                 digest = np.zeros(len(counts), np.uint64)
                 np.add.at(digest, text, mixed(elements + np.uint64(salt)))
                 digests.append(pa.array(digest.view(np.int64)))
-            smallest = np.where(sizes > 0, sizes - np.ceil(similarity * sizes - _LITTLE).astype(np.int64) + 1, 0)
-            place = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            kept = elements[place < smallest[text]]
-            columns = [part["row"], part["doc_id"], pa.array(sizes), *digests, lists(kept.view(np.int64), smallest)]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_shingles", "digest_1", "digest_2", "smallest"])
+            columns = [part["row"], part["doc_id"], pa.array(np.bincount(text, minlength=len(counts))), *digests]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_shingles", "digest_1", "digest_2"])
 
 
-def _indexed(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        runs = batch["runs"]
-        counts = runs.value_lengths().to_numpy()
-        entries, owners = index_entries(runs.flatten().to_numpy().view(np.uint64), counts.astype(np.int64), similarity)
-        yield pa.RecordBatch.from_arrays([pa.array(entries.view(np.int64)), batch["row"].take(pa.array(owners))], ["bucket", "b"])
+def shared_entries(texts: DataFrame, wanted: DataFrame, n_words: int, similarity: float) -> DataFrame:
+    """The index of the wanted rows of ``texts`` (row, text): bucket and b, a row
+    that has this entry, for all entries of several rows.
+
+    The entries are made twice, which costs less than to keep them: once to count
+    them, and once to pick those that several rows share."""
+    table = bit_table(wanted.select(F.xxhash64("row")))
+
+    def entries(picked: np.ndarray | None = None) -> DataFrame:
+        def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, elements, counts in wanted_sets(batches, table, n_words, NOT_SPACE):
+                buckets, owners = index_entries(elements, counts, similarity)
+                if picked is not None:
+                    kept = in_table(picked, buckets)
+                    buckets, owners = buckets[kept], owners[kept]
+                yield pa.RecordBatch.from_arrays([pa.array(buckets.view(np.int64)), rows.take(pa.array(owners))], ["bucket", "b"])
+
+        return hashed_rows(texts).mapInArrow(indexed, "bucket bigint, b bigint")
+
+    shared = staged(entries().groupBy("bucket").count().where("count > 1").select("bucket"), "shared-buckets")
+    return staged(entries(bit_table(shared)).join(shared, "bucket").distinct(), "index")
 
 
 def ngram_components(documents: DataFrame, n_words: int = 4, similarity: float = 0.85) -> DataFrame:
@@ -139,21 +149,17 @@ def ngram_components(documents: DataFrame, n_words: int = 4, similarity: float =
     texts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     texts = staged(texts, "texts")
     described = texts.mapInArrow(
-        lambda batches: _described(batches, n_words, similarity),
-        f"row bigint, doc_id {kind}, n_shingles bigint, digest_1 bigint, digest_2 bigint, smallest array<bigint>",
+        lambda batches: _described(batches, n_words),
+        f"row bigint, doc_id {kind}, n_shingles bigint, digest_1 bigint, digest_2 bigint",
     )
-    described = described.select("row", "doc_id", "n_shingles", F.struct("digest_1", "digest_2").alias("copy"), "smallest")
+    described = described.select("row", "doc_id", "n_shingles", F.struct("digest_1", "digest_2").alias("copy"))
     described = staged(described, "described")
     full = described.where("n_shingles > 0")
     firsts = staged(full.groupBy("copy").agg(F.min("row").alias("first"), F.min("doc_id").alias("own_id")), "different-sets")
 
-    smallest = full.select("copy.digest_1", F.explode("smallest").alias("element"))
-    shared = smallest.groupBy("element").agg(F.min("digest_1").alias("low"), F.max("digest_1").alias("high")).where("low <> high")
-    alike = smallest.join(shared.select("element"), "element").select("digest_1").distinct()
-    wanted = staged(firsts.join(alike, F.col("copy.digest_1") == F.col("digest_1")).select(F.col("first").alias("row")), "alike")
-    sets = staged(shingle_sets(texts, wanted, n_words, NOT_SPACE), "shingle-sets")
-    entries = sets.mapInArrow(lambda batches: _indexed(batches, similarity), "bucket bigint, b bigint").distinct()
-    classes = linked_classes(staged(shared_only(entries), "index"), sets, similarity)
+    index = shared_entries(texts, firsts.select(F.col("first").alias("row")), n_words, similarity)
+    sets = staged(shingle_sets(texts, index.select(F.col("b").alias("row")).distinct(), n_words, NOT_SPACE), "shingle-sets")
+    classes = linked_classes(index, sets, similarity)
 
     linked = firsts.join(classes.withColumnRenamed("node", "first"), "first")
     heads = linked.groupBy("component").agg(F.min("own_id").alias("head"))

@@ -146,20 +146,32 @@ def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
 
 
+def wanted_sets(
+    batches: Iterator[pa.RecordBatch], table: np.ndarray, n_words: int, letters: np.ndarray = LETTERS
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """The different runs of words of the texts (row, text, hash) whose hash may be
+    in the table: their rows, all runs one text after the other, and the number of each."""
+    for batch in batches:
+        batch = batch.filter(pa.array(in_table(table, batch["hash"].to_numpy().view(np.uint64))))
+        for low, high in slices(batch["text"]):
+            part = batch.slice(low, high - low)
+            elements, counts = shingles(part["text"], n_words, letters)
+            runs = [np.unique(x) for x in np.split(elements, np.cumsum(counts)[:-1])]
+            yield part["row"], np.concatenate(runs), np.array([len(x) for x in runs])
+
+
+def hashed_rows(texts: DataFrame) -> DataFrame:
+    """The texts (row, text) with the hash by which ``wanted_sets`` picks them."""
+    return texts.select("row", "text", F.xxhash64("row").alias("hash"))
+
+
 def shingle_sets(texts: DataFrame, wanted: DataFrame, n_words: int, letters: np.ndarray = LETTERS) -> DataFrame:
     """row and runs, the different runs of words, of the texts (row, text) in the
     wanted rows and in few others."""
     table = bit_table(wanted.select(F.xxhash64("row")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(in_table(table, batch["hash"].to_numpy().view(np.uint64))))
-            for low, high in slices(batch["text"]):
-                part = batch.slice(low, high - low)
-                elements, counts = shingles(part["text"], n_words, letters)
-                runs = [np.unique(x) for x in np.split(elements, np.cumsum(counts)[:-1])]
-                column = lists(np.concatenate(runs).view(np.int64), np.array([len(x) for x in runs]))
-                yield pa.RecordBatch.from_arrays([part["row"], column], ["row", "runs"])
-
-    hashed = texts.select("row", "text", F.xxhash64("row").alias("hash"))
-    return hashed.mapInArrow(sets, "row bigint, runs array<bigint>")
+        for rows, elements, counts in wanted_sets(batches, table, n_words, letters):
+            yield pa.RecordBatch.from_arrays([rows, lists(elements.view(np.int64), counts)], ["row", "runs"])
+
+    return hashed_rows(texts).mapInArrow(sets, "row bigint, runs array<bigint>")
