@@ -21,10 +21,12 @@ from screentime.operators import (
     intervals,
     matching,
     panel,
+    portraits,
     quality,
     reports,
     revisions,
     sampling,
+    timeline,
 )
 from screentime.operators import frames as frame_ops
 from screentime.operators.model import exit_episode_model as fit_exit_model
@@ -373,6 +375,17 @@ def visibility_before_exit(spark: SparkSession, folder: str) -> DataFrame:
     return panel.visibility_before_exit(cast_episode_panel(spark, folder))
 
 
+def season_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the published data set, partitioned by season, and return it."""
+    path = work_dir(spark, "season_timeline")
+    store.write_timeline(timeline.season_timeline(_log(spark, folder)), path)
+    return store.read_timeline(spark, path)
+
+
+def portrait_label_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return portraits.portrait_label_audit(_log(spark, folder), read_castaways(spark, folder))
+
+
 # ------------------------------------------------------------ saved tables
 
 

@@ -34,6 +34,7 @@ from screentime.operators.blocks import FACT_COLUMNS, fact_from_frames
 from screentime.operators.frames import KEYS, distinct_frames, parsed_rows, unparsed_rows
 from screentime.operators.intervals import episode_sampling_interval, season_interval_label
 from screentime.operators.quality import quality_report
+from screentime.operators.timeline import TIMELINE_COLUMNS
 from screentime.sources.tables import FACT, FACT_HISTORY
 
 FACTS_BY_INTERVAL = T.StructType(
@@ -196,6 +197,29 @@ def fact_slice(spark: SparkSession, facts_path: str, season: str, interval: int)
     )
 
 
+# ---------------------------------------------------------------- timeline
+
+TIMELINE = T.StructType(
+    [
+        T.StructField("season_ts", T.LongType()),
+        T.StructField("episode", T.IntegerType()),
+        T.StructField("episode_ts", T.IntegerType()),
+        T.StructField("castaway_id", T.StringType()),
+        T.StructField("screen_time", T.LongType()),
+        T.StructField("version_season", T.StringType()),
+    ]
+)
+
+
+def write_timeline(rows: DataFrame, path: str) -> None:
+    """Replace the seasons present in ``rows`` in the published data set."""
+    _overwrite_partitions(rows.select(*TIMELINE.fieldNames()), path, "version_season")
+
+
+def read_timeline(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, TIMELINE, path).select(*TIMELINE_COLUMNS)
+
+
 # ---------------------------------------------------------------- history
 
 

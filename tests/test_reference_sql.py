@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from screentime.operators import analytics, blocks, coappearance, frames, grid, intervals, quality, reports
+from screentime.operators import analytics, blocks, coappearance, frames, grid, intervals, portraits, quality, reports, timeline
 from screentime.plans import jobs
 from tests.compare import assert_frame_matches_sql
 from tests.conftest import duck_for
@@ -68,6 +68,8 @@ CASES = {
     "facts_by_interval_write": (jobs.facts_by_interval_write, jobs.FACTS_BY_INTERVAL_WRITE_SQL),
     "fact_history_merge": (jobs.fact_history_merge, jobs.FACT_HISTORY_MERGE_SQL),
     "all_seasons_backfill": (jobs.all_seasons_backfill, jobs.ALL_SEASONS_BACKFILL_SQL),
+    "season_timeline": (jobs.season_timeline, timeline.SEASON_TIMELINE_SQL),
+    "portrait_label_audit": (jobs.portrait_label_audit, portraits.PORTRAIT_LABEL_AUDIT_SQL),
     "episode_fact_upsert": (jobs.episode_fact_upsert, jobs.EPISODE_FACT_UPSERT_SQL),
 }
 
