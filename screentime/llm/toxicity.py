@@ -8,8 +8,11 @@ The score is the highest chance of any word to be toxic; where documents are
 labelled, it is the chance that a text with so many toxic words among so many
 words is labelled toxic, so that a long text may hold a doubtful word.
 
-A chain is a sentence, at most MAX_CHAIN words of it. All chains of a batch are
-processed together with numpy, one word position at a time.
+A chain is a sentence. All chains of a batch are processed together with numpy, one
+word position at a time, so sentences of more than MAX_CHAIN words are processed in
+pieces. A piece also sees CONTEXT words on both sides, beyond which a word's
+influence has faded, so that no word is judged without its neighbours. The field
+is trained on pieces without such context.
 """
 
 from __future__ import annotations
@@ -30,7 +33,9 @@ from screentime.llm.words import slices
 
 WORD = re.compile(r"\w+|[.!?\n]")
 ENDS = frozenset(".!?\n")
-MAX_CHAIN = 24
+MAX_CHAIN, CONTEXT = 24, 12
+#: Least share of a toxic word's surroundings that are in toxic texts.
+MOSTLY = 0.7
 #: Letters of the stems by which words are known.
 STEMS = (4, 5, 6, 7)
 #: Word features are hashed into so many weights.
@@ -48,6 +53,22 @@ def chain_lengths(is_end: np.ndarray) -> np.ndarray:
     return np.diff(np.append(np.flatnonzero(place % MAX_CHAIN == 0), len(sentence)))
 
 
+def pieces_in_context(is_end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pieces of all sentences with the words around them: their words'
+    places (sentence ends don't count), which of these are the piece's own, and the
+    number of words of each."""
+    sentence = np.cumsum(is_end)[~is_end]
+    first = np.flatnonzero(np.diff(sentence, prepend=-1))
+    lengths = chain_lengths(is_end)
+    high = np.cumsum(lengths)
+    low = high - lengths
+    of = np.searchsorted(first, low, "right") - 1
+    begin = np.maximum(low - CONTEXT, first[of])
+    counts = np.minimum(high + CONTEXT, np.append(first, len(sentence))[of + 1]) - begin
+    place = np.arange(counts.sum()) + np.repeat(begin - (np.cumsum(counts) - counts), counts)
+    return place, (place >= np.repeat(low, counts)) & (place < np.repeat(high, counts)), counts
+
+
 def chains(text: str) -> Iterator[list[str]]:
     """The chains of a text, as lists of its words."""
     tokens = WORD.findall(text)
@@ -175,8 +196,10 @@ class ToxicField:
         is_end = np.isnan(toxic)
         chance = np.zeros(len(tokens))
         if different:
-            table, inside = _padded(self.scores(toxic[~is_end]), chain_lengths(is_end))
-            chance[~is_end] = marginals(table, inside, self.moves)[0][:, :, 1].T[inside.T]
+            place, own, lengths = pieces_in_context(is_end)
+            words = np.flatnonzero(~is_end)[place]
+            table, inside = _padded(self.scores(toxic[words]), lengths)
+            chance[words[own]] = marginals(table, inside, self.moves)[0][:, :, 1].T[inside.T][own]
         return chance, np.array(counts, np.int64)
 
     def tag(self, texts: list[str]) -> list[tuple[float, list[tuple[int, int]]]]:
@@ -222,7 +245,7 @@ def labelled_chains(toxic: list[str], clean: list[str], most: int = TRAINING_CHA
 
     Counted are the different surroundings (word before and after) in which a
     feature of a word is seen, so copies of a text count once. A word is toxic if
-    one of its features has at least 90% of its surroundings in toxic texts, and
+    one of its features has most (MOSTLY) of its surroundings in toxic texts, and
     none of the vocabulary would be expected to show that by chance. A
     language with very few toxic examples may so get none."""
 
@@ -240,7 +263,7 @@ def labelled_chains(toxic: list[str], clean: list[str], most: int = TRAINING_CHA
     def is_toxic(feature: str) -> bool:
         n = bad[feature] + good[feature]
         share = bad[feature] / n
-        if share < max(0.9, usual):
+        if share < max(MOSTLY, usual):
             return False
         rest = (1 - share) * np.log((1 - share) / (1 - usual)) if share < 1 else 0.0
         return n * (share * np.log(share / usual) + rest) >= least
@@ -259,11 +282,12 @@ def labelled_chains(toxic: list[str], clean: list[str], most: int = TRAINING_CHA
 def fit_toxic_field(documents: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> ToxicField:
     """A field fitted on labelled documents, at most ``most`` of them.
 
-    ``labels`` has doc_id and toxic (1 or 0); rows with a null are not used."""
+    ``labels`` has doc_id and toxic (1 or 0); rows with a null are not used, and of
+    texts that share a doc_id only the first in order."""
     wanted = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     wanted = wanted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = documents.select("doc_id", "text").where("text is not null").join(wanted, "doc_id").select("text", "toxic").collect()
-    rows.sort()
+    texts = documents.select("doc_id", "text").where("text is not null").join(wanted, "doc_id")
+    rows = sorted(texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")).select("text", "toxic").collect())
     field = ToxicField.fit(labelled_chains([r.text for r in rows if r.toxic == 1], [r.text for r in rows if r.toxic != 1]))
     return field.with_documents([r.text for r in rows], [r.toxic == 1 for r in rows])
 

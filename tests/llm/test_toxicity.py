@@ -6,7 +6,7 @@ from itertools import product
 
 import numpy as np
 
-from screentime.llm.toxicity import ToxicField, document_toxicity, labelled_chains, marginals, toxicity
+from screentime.llm.toxicity import BUCKETS, ToxicField, _buckets, document_toxicity, labelled_chains, marginals, toxicity
 
 
 def test_marginals_equal_the_sum_over_all_taggings():
@@ -29,6 +29,17 @@ def test_marginals_equal_the_sum_over_all_taggings():
     assert np.allclose(moved, all_moves)
 
 
+def test_long_sentences_are_judged_as_a_whole():
+    rng = np.random.default_rng(5)
+    words = [f"w{k}" for k in rng.integers(0, 50, 200)]
+    field = ToxicField(rng.normal(0, 1, BUCKETS) / 3, rng.normal(0, 0.7, (2, 2)))
+    chance, _ = field._chances(["a b. " + " ".join(words[:130]), "", " ".join(words[130:]) + "! c"])
+    for begin, own in ((3, words[:130]), (135, words[130:])):  # sentence ends take a place each
+        scores = field.scores(field.word[_buckets(own)].sum(axis=1))[:, None, :]
+        whole, _ = marginals(scores, np.ones((len(own), 1), bool), field.moves)
+        assert np.allclose(chance[begin : begin + len(own)], whole[:, 0, 1], atol=1e-4)
+
+
 def test_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.01")
     got = document_toxicity(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out").collect()
