@@ -22,8 +22,12 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Words of a passage that counts as repeated.
 PASSAGE = 5
-#: Buckets of hashed n-grams: the size of both models, whatever the corpus.
-BUCKETS = 1 << 14
+#: Least number of buckets of hashed n-grams, the size of both models.
+LEAST_BUCKETS = 1 << 14
+#: Buckets for the cube root of the corpus's characters: 60,000 at 100 MB, 6 million at 100 TB.
+BUCKETS_BY_ROOT = 128
+#: Most buckets that are broadcast, at about 32 bytes each; larger models are joined as Spark sees fit.
+BROADCAST_BUCKETS = 1 << 23
 #: Least mean log ratio of a kept text: its n-grams are on average not 22% rarer in the target than in the corpus.
 LEAST_RATIO = -0.25
 
@@ -77,23 +81,33 @@ def _tokens(text: Column) -> Column:
     return _with(tokens, lambda t: F.arrays_zip(t.alias("token"), F.slice(t, 2, F.greatest(F.size(t), F.lit(1))).alias("following")))
 
 
-def _ngrams(texts: DataFrame) -> DataFrame:
+def n_buckets(documents: DataFrame) -> int:
+    """Buckets for the n-grams of ``documents`` (text).
+
+    They grow with the corpus, but slower: a larger corpus is told apart more
+    finely, and still has more n-grams in each bucket, so that the ratios get
+    no noisier and one threshold serves all sizes."""
+    characters = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+    return max(LEAST_BUCKETS, round(BUCKETS_BY_ROOT * characters ** (1 / 3)))
+
+
+def _ngrams(texts: DataFrame, buckets: int) -> DataFrame:
     """A row for each token and each pair of tokens in ``tokens``, with its
     bucket; a text without any keeps one row. What is needed of a text must be
     computed before, as explode() copies the other columns to each row."""
     others = [c for c in texts.columns if c != "tokens"]
     each = texts.select(*others, F.explode_outer("tokens").alias("t")).select(*others, F.col("t.token").alias("one"), F.col("t.following").alias("two"))
-    bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
+    bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(buckets)).cast("int")
     return each.select(*others, F.explode(F.array(bucket("one"), bucket("one", "two"))).alias("bucket"), F.col("one").isNotNull().alias("any"))
 
 
-def log_ratios(documents: DataFrame, trusted: Column) -> DataFrame:
+def log_ratios(documents: DataFrame, trusted: Column, buckets: int) -> DataFrame:
     """The log ratio of each bucket between the trusted rows and all rows of
-    ``documents`` (text): bucket and log_ratio, BUCKETS rows. Counts start at 1/2."""
+    ``documents`` (text): bucket and log_ratio, a row for each bucket. Counts start at 1/2."""
     tokens = documents.select(F.coalesce(trusted, F.lit(False)).alias("trusted"), _tokens(F.col("text")).alias("tokens"))
-    grams = _ngrams(tokens).where("any")
+    grams = _ngrams(tokens, buckets).where("any")
     counts = grams.groupBy("bucket").agg(F.count("bucket").alias("raw"), F.count_if("trusted").alias("target"))
-    every = documents.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
+    every = documents.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
     n = {c: F.coalesce(F.col(c), F.lit(0)) + F.lit(0.5) for c in ("raw", "target")}
     counted = every.select("bucket", n["target"].alias("target"), n["raw"].alias("raw"))
     overall = counted.agg(F.log(F.sum("target") / F.sum("raw"))).scalar()
@@ -114,7 +128,8 @@ def quality_rules(documents: DataFrame, trusted: Column | None = None, least_rat
     Reads doc_id and text (null: empty) and what ``trusted`` reads. A text fails
     the rules with under 10 words or more than a fifth of them repeated. Without
     n-grams the ratio is 0. Without trusted rows all ratios are near 0."""
-    ratios = log_ratios(documents, is_plain(F.col("text")) if trusted is None else trusted)
+    buckets = n_buckets(documents)
+    ratios = log_ratios(documents, is_plain(F.col("text")) if trusted is None else trusted, buckets)
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     counted = documents.select(
         F.monotonically_increasing_id().alias("row"),
@@ -123,7 +138,7 @@ def quality_rules(documents: DataFrame, trusted: Column | None = None, least_rat
         _tokens(F.col("text")).alias("tokens"),
     )
     counted = counted.select("row", "doc_id", "counts.n_words", *names[1:4], "counts.n_repeat_words", "tokens")
-    each = _ngrams(counted).join(F.broadcast(ratios), "bucket", "left")  # BUCKETS rows, whatever the corpus
+    each = _ngrams(counted, buckets).join(F.broadcast(ratios) if buckets <= BROADCAST_BUCKETS else ratios, "bucket", "left")
     ratio = F.coalesce(F.avg(F.when(F.col("any"), F.col("log_ratio"))), F.lit(0.0)).alias("ratio")
     flat = each.groupBy("row", "doc_id", *names).agg(ratio).drop("row")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from screentime.llm import ngram_rules
 from screentime.llm.ngram_rules import quality_rules
 from tests.llm.texts import TOKEN
 
@@ -48,3 +49,14 @@ def test_ratio_tells_junk_from_prose(spark):
     got = quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()
     assert all(r.kept == (r.doc_id < 1000) for r in got)
     assert quality_rules(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_buckets_grow_with_the_corpus_and_large_models_are_not_broadcast(spark, monkeypatch):
+    texts = lambda n: spark.range(n).selectExpr("id doc_id", "repeat('some words ', 1000) text")
+    sizes = [ngram_rules.n_buckets(texts(n)) for n in (0, 1, 1000, 8000)]
+    assert sizes[0] == sizes[1] == ngram_rules.LEAST_BUCKETS < sizes[2] and abs(sizes[3] - 2 * sizes[2]) <= 1
+    table = spark.createDataFrame([(k, f"word{k % 7} and word{k % 3} " * 9, "x", 1) for k in range(40)], SCHEMA)
+    verdicts = lambda: sorted((r.doc_id, r.kept, round(r.ratio, 9)) for r in quality_rules(table).collect())
+    want = verdicts()
+    monkeypatch.setattr(ngram_rules, "BROADCAST_BUCKETS", 0)
+    assert verdicts() == want
