@@ -5,7 +5,9 @@ Tables:
 * current table: the fact, one version per season, partitioned by
   ``version_season``;
 * facts table: the fact with ``sampling_interval``, partitioned by
-  ``version_season`` and ``sampling_interval``;
+  ``version_season`` and ``sampling_interval``. Each write adds its partitions
+  in a folder of its own and then publishes, in one small file, which
+  partitions now make up the table;
 * episode table: the fact partitioned by ``version_season`` and ``episode``,
   kept current by the daily upsert; an episode that yields nothing keeps one
   marker row with a NULL id, which readers drop, so replacing its partition
@@ -13,8 +15,9 @@ Tables:
 * history: versions of the merged history, partitioned by ``history_version``;
   a new version becomes visible only when its write commits.
 
-Every write replaces partitions with dynamic partition overwrite, so rerunning
-a job gives the same table and partitions it does not produce stay untouched.
+Writes of the other tables replace partitions with dynamic partition overwrite.
+Rerunning a job gives the same table, and partitions it does not produce stay
+untouched.
 No job reads and overwrites the same path in one run.
 """
 
@@ -23,6 +26,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 import datetime as dt
 import time
+from urllib.parse import unquote
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +51,17 @@ FACTS_BY_INTERVAL = T.StructType(
     ]
 )
 
+#: Published states of the facts table: its partitions and the folder of each.
+FACTS_SNAPSHOTS = T.StructType(
+    [
+        T.StructField("snapshot", T.LongType()),
+        T.StructField(
+            "partitions",
+            T.ArrayType(T.StructType([T.StructField("folder", T.StringType()), *FACTS_BY_INTERVAL.fields[3:]])),
+        ),
+    ]
+)
+
 QUALITY_TABLE = T.StructType(
     [
         T.StructField("check", T.StringType()),
@@ -157,25 +172,43 @@ def facts_by_interval(log: DataFrame, block_size: int = 5) -> DataFrame:
     )
 
 
+def _published_facts(spark: SparkSession, path: str) -> tuple[int, list[tuple[str, str, int | None]]]:
+    """The newest snapshot's number, and the folder, season and interval of each
+    of its partitions (a season has a few)."""
+    newest = _read(spark, FACTS_SNAPSHOTS, f"{path}/snapshots").agg(F.max("snapshot"), F.max_by("partitions", "snapshot")).first()
+    return newest[0] or 0, [tuple(p) for p in newest[1] or []]
+
+
 def write_facts(rows: DataFrame, path: str, seasons: Iterable[str] = ()) -> None:
-    """Replace the partitions present in ``rows``; of the named ``seasons``, the
-    partitions of other intervals are emptied."""
-    rows = rows.select("castaway_id", "episode", "screen_time", "version_season", "sampling_interval")
-    if seasons := list(seasons):
-        emptied = _emptied(rows, FACTS_BY_INTERVAL, path, seasons, "version_season", "sampling_interval")
-        rows = rows.unionByName(emptied, allowMissingColumns=True)
-    _overwrite_partitions(
-        rows,
-        path,
-        "version_season",
-        "sampling_interval",
-    )
+    """Replace the partitions present in ``rows``, and drop all others of the
+    named ``seasons``.
+
+    Readers see the whole change or nothing of it. A write that stops early
+    leaves the table as it was, and a reader that has begun keeps the rows it
+    began with. One writer at a time. Folders below ``rows`` that the newest
+    snapshot does not name may be deleted when no reader uses them any more."""
+    spark, keys = rows.sparkSession, ["version_season", "sampling_interval"]
+    before, partitions = _published_facts(spark, path)
+    write = max(time.time_ns(), before + 1)
+    folder = f"{path}/rows/write={write}"
+    _overwrite_partitions(rows.select(*FACTS_BY_INTERVAL.fieldNames()), folder, *keys)
+    files = spark.read.schema(FACTS_BY_INTERVAL).parquet(folder).groupBy(*keys).agg(F.min("_metadata.file_path"))
+    new = {(season, interval): "/".join(unquote(file).split("/")[-4:-1]) for season, interval, file in files.collect()}
+    dropped = set(seasons)
+    kept = [p for p in partitions if p[1:] not in new and p[1] not in dropped]
+    snapshot = spark.createDataFrame([(write, kept + [(place, *key) for key, place in new.items()])], FACTS_SNAPSHOTS)
+    snapshot.coalesce(1).write.mode("append").parquet(f"{path}/snapshots")
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, FACTS_BY_INTERVAL, path).where(F.col("episode").isNotNull()).select(
-        "version_season", "sampling_interval", "castaway_id", "episode", "screen_time"
-    )
+    """The facts table as last published. Only its own partitions are read."""
+    columns = [*FACTS_BY_INTERVAL.fieldNames()[3:], *FACTS_BY_INTERVAL.fieldNames()[:3]]
+    _, partitions = _published_facts(spark, path)
+    if not partitions:
+        return spark.createDataFrame([], FACTS_BY_INTERVAL).select(*columns)
+    schema = T.StructType([*FACTS_BY_INTERVAL.fields, T.StructField("write", T.LongType())])
+    folders = [f"{path}/rows/{folder}" for folder, *_ in partitions]
+    return spark.read.schema(schema).option("basePath", f"{path}/rows").parquet(*folders).select(*columns)
 
 
 def facts_by_interval_write(spark: SparkSession, log: DataFrame, facts_path: str, block_size: int = 5) -> DataFrame:

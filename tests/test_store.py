@@ -19,6 +19,10 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _rows_of(df):
+    return [tuple(r) for r in df.collect()]
+
+
 @pytest.fixture(scope="module")
 def log(spark, data_root):
     return read_frame_log(spark, str(data_root / "sf0.001"))
@@ -80,6 +84,55 @@ def test_facts_table_rewrites_one_partition(spark, log, tmp_path):
     assert "PartitionFilters" in plan or "partition" in plan.lower()
 
 
+FACTS = "version_season string, sampling_interval int, castaway_id string, episode int, screen_time bigint"
+
+
+def test_facts_are_published_as_a_whole(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "facts")
+    table = lambda *rows: spark.createDataFrame(list(rows), FACTS)
+    assert store.read_facts(spark, path).count() == 0
+    first = [("US01", 5, "host", 1, 10), ("US01", 10, "host", 1, 20), ("US02", None, "host", 1, 30), ("US 3/ü", 5, "host", 1, 40)]
+    store.write_facts(table(*first), path)
+    begun = store.read_facts(spark, path)
+
+    # A stop after the rows are written, before they are published.
+    real = store._overwrite_partitions
+
+    def stopped(*args):
+        real(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(store, "_overwrite_partitions", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        store.write_facts(table(("US01", 5, "host", 1, 99)), path)
+    monkeypatch.undo()
+    assert set(_rows_of(store.read_facts(spark, path))) == set(first)
+
+    # One interval is replaced; the season's other interval stays unless the season is named.
+    store.write_facts(table(("US01", 5, "host", 1, 11)), path)
+    assert set(_rows_of(store.read_facts(spark, path))) == {("US01", 5, "host", 1, 11), *first[1:]}
+    store.write_facts(table(("US01", 2, "host", 1, 12)), path, ["US01", "US02"])
+    assert set(_rows_of(store.read_facts(spark, path))) == {("US01", 2, "host", 1, 12), first[3]}
+    assert set(_rows_of(begun)) == set(first)
+
+    store.write_facts(table(), path, ["US01", "US 3/ü"])
+    assert store.read_facts(spark, path).count() == 0
+    store.write_facts(table(first[0]), path)
+    assert _rows_of(store.read_facts(spark, path)) == first[:1]
+
+
+def test_replaced_facts_are_not_read(spark, tmp_path):
+    path = str(tmp_path / "facts")
+    rows = [("US01", 5, "host", 1, 10), ("US02", 5, "host", 1, 20)]
+    store.write_facts(spark.createDataFrame(rows, FACTS), path)
+    store.write_facts(spark.createDataFrame(rows[:1], FACTS), path)
+    scans = store.read_facts(spark, path)
+    scans.collect()
+    plan = scans._jdf.queryExecution().executedPlan()
+    files = plan.collectLeaves().head().metrics().apply("numFiles").value()
+    assert files == 2
+
+
 def test_history_versions_keep_old_readable(spark, log, data_root, tmp_path):
     root = str(tmp_path / "history")
     history = read_fact_history(spark, str(data_root / "sf0.001"))
