@@ -47,6 +47,18 @@ def test_a_value_that_goes_and_comes_back_has_two_spans(spark):
     ]
 
 
+def test_an_episode_has_one_span_per_interval_not_per_day(spark):
+    day = lambda n: dt.date(2025, 3, n)
+    steady = [("US1", 1, 5 * n, day(n)) for n in range(1, 29)]
+    finer = [("US1", 2, 4090, day(1)), ("US1", 2, 4100, day(2)), ("US1", 2, 9000, day(3)), ("US1", 2, 4095, day(4)), ("US1", 2, 9000, day(6))]
+    seconds = spark.createDataFrame([*steady, *finer, ("US1", 3, 5, day(1))], "version_season string, episode int, episode_ts int, day date")
+    assert set(rows_of(revisions.interval_spans(seconds))) == {
+        ("US1", 1, 5, day(2), None),
+        ("US1", 2, 10, day(2), day(4)),
+        ("US1", 2, 5, day(4), day(6)),
+    }
+
+
 def test_revisions_equal_the_fact_of_every_day(spark, data_root):
     log = read_frame_log(spark, str(data_root / "sf0.001"))
     season = [r[0] for r in screen_time_fact(log).groupBy("version_season").count().orderBy("count", "version_season").limit(2).collect()]
