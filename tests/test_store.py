@@ -199,6 +199,15 @@ def test_daily_upsert_ends_at_the_fact_and_replay_changes_nothing(spark, log, tm
     assert _rows(again) == table
 
 
+def test_replaced_episodes_share_files(spark, tmp_path):
+    path = str(tmp_path / "episodes")
+    fact = spark.range(30).selectExpr("'US50' version_season", "'host' castaway_id", "cast(id as int) episode", "id + 5 screen_time")
+    store.replace_episodes(fact, fact.select("version_season", "episode"), path)
+    store.replace_episodes(fact.where("episode = 1"), fact.where("episode < 3").select("version_season", "episode"), path)
+    assert _rows(store.read_episode_table(spark, path)) == _rows(fact.where("episode = 1 or episode > 2"))
+    assert len(list((tmp_path / "episodes").rglob("*.parquet"))) == 2
+
+
 def test_daily_batches_of_one_day_equal_the_fact(spark, tmp_path):
     # Made-up rows: an episode that first has one frame (no interval), gains
     # frames a day later, then a conflicting copy that empties it.
