@@ -172,6 +172,13 @@ def test_backfill_resumes_after_a_stop(spark, log, tmp_path, monkeypatch, stop_a
     assert _rows(spark.read.parquet(w[2])) == _rows(spark.read.parquet(r[2]))
 
 
+def test_backfill_batches_grow_with_the_seasons():
+    names = [f"US{k}" for k in range(6640)]
+    assert [len(b) for b in store.season_batches(names[:60])] == [25, 25, 10]
+    assert len(store.season_batches(names)) == 20
+    assert sum(store.season_batches(names), []) == names
+
+
 def test_backfill_after_a_finished_one_reads_the_log_again(spark, tmp_path):
     # Made-up rows: a season whose first episode lands later, with another
     # interval, and whose lone frame gets a second one; and a season that is new.
