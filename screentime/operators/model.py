@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from screentime.operators.analytics import named_only
 from screentime.operators.quality import exit_episodes
+from screentime.session import staged
 
 SEASON_ID = ["version_season", "castaway_id"]
 FEATURES = ["early_screen_time", "early_confessionals", "early_share"]
@@ -72,7 +73,8 @@ def exit_episode_model(
     Columns: version_season, castaway_id, split, early_screen_time,
     early_confessionals, early_share, exit_episode, predicted_exit. Held-out rows
     never train the model: without any other, predictions are null."""
-    rows = holdout_split(exit_features(fact, confessionals, castaways, early_episodes))
+    # Training reads its rows several times: they are kept, so that the fact is computed once.
+    rows = staged(holdout_split(exit_features(fact, confessionals, castaways, early_episodes)), "exit-features")
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     train = assembled.where(F.col("split") == "train")
     if train.limit(1).count() == 0:
