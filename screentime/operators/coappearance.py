@@ -19,7 +19,7 @@ from screentime.operators.components import connected_components
 from screentime.operators.grid import grid_ctes
 from screentime.operators.quality import SPECIAL_IDS
 from screentime.operators.sql import with_ctes
-from screentime.session import checkpoint_root
+from screentime.session import checkpoint_root, staged
 
 CHECKPOINT_EVERY = 5
 
@@ -85,11 +85,12 @@ def co_appearance_rank(
     """Weighted random-walk rank of each person in the season's co-appearance
     graph: r_i = (1-d)/N + d * sum_j r_j * w_ij / W_j, ranks summing to 1.
 
-    Power iteration; the largest relative change is checked every few rounds,
-    where the ranks are also checkpointed. Raises if ranks still change by more
-    than ``tolerance`` after ``max_rounds``."""
-    spark = pairs.sparkSession
-    _ensure_checkpoint_dir(spark)
+    Power iteration; the largest relative change of each season is checked every
+    few rounds, where the ranks are also checkpointed. Once half of the seasons have
+    settled, only the others go on. Raises if ranks still change by more than
+    ``tolerance`` after ``max_rounds``."""
+    _ensure_checkpoint_dir(pairs.sparkSession)
+    pairs = staged(pairs, "co-appearance-pairs")  # read several times below
     edges = _both_directions(pairs, F.col("shared_seconds").cast("double").alias("w"))
     out_weight = edges.groupBy("version_season", "src").agg(F.sum("w").alias("_W"))
     n_nodes = out_weight.groupBy("version_season").agg(F.count(F.lit(1)).cast("double").alias("_N"))
@@ -102,7 +103,7 @@ def co_appearance_rank(
         "version_season", F.col("src").alias("node"), "_N"
     ).checkpoint()
     ranks = nodes.select("version_season", "node", (F.lit(1.0) / F.col("_N")).alias("rank"))
-    previous = ranks
+    previous, settled_ranks = ranks, []
     for round_no in range(1, max_rounds + 1):
         received = (
             moves.join(ranks.select("version_season", F.col("node").alias("src"), "rank"), ["version_season", "src"])
@@ -116,16 +117,26 @@ def co_appearance_rank(
         )
         if round_no % CHECKPOINT_EVERY == 0:
             ranks = ranks.checkpoint()
-            change = (
+            change = F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))
+            seasons = (
                 ranks.join(previous.withColumnRenamed("rank", "_old"), ["version_season", "node"])
-                .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("d"))
-                .first()["d"]
+                .groupBy("version_season")
+                .agg((change < tolerance).alias("settled"))
+                .checkpoint()
             )
             previous = ranks
-            if change is None or change < tolerance:
+            n_seasons, n_open = seasons.agg(F.count(F.lit(1)), F.count_if(~F.col("settled"))).first()
+            if n_open == 0:
                 break
+            if 2 * n_open <= n_seasons:
+                of = lambda rows, settled: rows.join(seasons.where(F.col("settled") == settled), "version_season", "left_semi")
+                settled_ranks.append(of(ranks, True))
+                moves, nodes, ranks = (of(rows, False).checkpoint() for rows in (moves, nodes, ranks))
+                previous = ranks
     else:
         raise RuntimeError(f"ranks did not settle within {max_rounds} rounds")
+    for rows in settled_ranks:
+        ranks = ranks.unionByName(rows)
     return ranks.select("version_season", F.col("node").alias("castaway_id"), "rank")
 
 

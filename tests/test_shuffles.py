@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from screentime.operators import blocks, model
+from screentime.operators import blocks, coappearance, model
 from screentime.sources.tables import FRAME_LOG
 
 
@@ -46,3 +46,11 @@ def test_exit_model_computes_the_fact_once(spark, log):
     interviews = spark.createDataFrame([], "version_season string, castaway_id string, episode int, confessional_count bigint")
     assert model.exit_episode_model(fact, interviews, cast).count() == 4
     assert n_read.value - before <= 2 * n_rows  # persons, and season totals
+
+
+def test_rank_computes_the_pairs_once(spark):
+    rows = [("US1", "a", "b", 10), ("US1", "b", "c", 20), ("US2", "a", "b", 10), ("US3", "a", "b", 5)]
+    pairs, n_read = counted(spark.createDataFrame(rows, "version_season string, id_a string, id_b string, shared_seconds bigint"))
+    ranks = {(r[0], r[1]): r[2] for r in coappearance.co_appearance_rank(pairs).collect()}
+    assert n_read.value == len(rows)
+    assert len(ranks) == 7 and ranks["US2", "a"] == pytest.approx(0.5) and ranks["US1", "b"] > ranks["US1", "c"]
