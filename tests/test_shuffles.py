@@ -36,6 +36,18 @@ def counted(df):
     return df.mapInArrow(rows, df.schema), n_read
 
 
+def exchanges(df) -> int:
+    """Shuffles that a query has run."""
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return sum("Exchange hashpartitioning" in line and "Reused" not in line for line in final.split("\n"))
+
+
+@pytest.mark.parametrize("job", [blocks.screen_time_fact])
+def test_one_shuffle_serves_all_steps(log, job):
+    assert exchanges(job(log)) == 1
+
+
 def test_exit_model_computes_the_fact_once(spark, log):
     fact, n_read = counted(blocks.screen_time_fact(log).coalesce(1))
     n_rows = fact.count()
