@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from screentime.operators import blocks, coappearance, model
+from screentime.operators import blocks, coappearance, matching, model
 from screentime.sources.tables import FRAME_LOG
 
 
@@ -48,6 +48,12 @@ def test_one_shuffle_serves_all_steps(log, job):
     assert exchanges(job(log)) == 1
 
 
+def test_scores_join_moves_no_frames(spark, log):
+    rows = [("us1E01_00005.png", [0.9]), ("us1E01_00010.png", [0.9, 0.1])]
+    scores = spark.createDataFrame(rows, "file string, scores array<double>")
+    assert exchanges(matching.scored_frames(log, scores)) == 2  # the log and the scores
+
+
 def test_exit_model_computes_the_fact_once(spark, log):
     fact, n_read = counted(blocks.screen_time_fact(log).coalesce(1))
     n_rows = fact.count()
