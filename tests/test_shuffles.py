@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from screentime.operators import blocks, coappearance, matching, model
+from screentime.operators import blocks, coappearance, matching, model, quality
 from screentime.sources.tables import FRAME_LOG
 
 
@@ -43,7 +43,7 @@ def exchanges(df) -> int:
     return sum("Exchange hashpartitioning" in line and "Reused" not in line for line in final.split("\n"))
 
 
-@pytest.mark.parametrize("job", [blocks.screen_time_fact])
+@pytest.mark.parametrize("job", [blocks.screen_time_fact, quality.late_frames])
 def test_one_shuffle_serves_all_steps(log, job):
     assert exchanges(job(log)) == 1
 
