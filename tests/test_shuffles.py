@@ -43,7 +43,7 @@ def exchanges(df) -> int:
     return sum("Exchange hashpartitioning" in line and "Reused" not in line for line in final.split("\n"))
 
 
-@pytest.mark.parametrize("job", [blocks.screen_time_fact, quality.late_frames])
+@pytest.mark.parametrize("job", [blocks.screen_time_fact, quality.conflicting_frames, quality.late_frames])
 def test_one_shuffle_serves_all_steps(log, job):
     assert exchanges(job(log)) == 1
 
