@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from screentime.operators import blocks, coappearance, matching, model, quality
+from screentime.plans import store
 from screentime.sources.tables import FRAME_LOG
 
 
@@ -72,3 +73,12 @@ def test_rank_computes_the_pairs_once(spark):
     ranks = {(r[0], r[1]): r[2] for r in coappearance.co_appearance_rank(pairs).collect()}
     assert n_read.value == len(rows)
     assert len(ranks) == 7 and ranks["US2", "a"] == pytest.approx(0.5) and ranks["US1", "b"] > ranks["US1", "c"]
+
+
+def test_saved_tables_read_the_log_once_for_each_result(spark, log, tmp_path):
+    n_rows = log.count()
+    rows, n_read = counted(log)
+    store.facts_by_interval_write(spark, rows, str(tmp_path / "facts"))
+    assert n_read.value == n_rows
+    store.write_quality_report(rows, str(tmp_path / "quality"))
+    assert n_read.value <= 4 * n_rows
