@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screentime.operators.blocks import screen_time_fact
-from screentime.operators.frames import parsed_rows, unparsed_rows
+from screentime.operators.frames import unparsed_rows
 from screentime.plans import store
 from screentime.session import staged
 from screentime.sources.json_frames import read_frame_documents
@@ -35,9 +34,10 @@ def process_json_logs(
     unnamed = unparsed_rows(log).select(F.lit(None).cast("string").alias("document"), F.col("file").alias("record"), "reason")
     rejected = records.where("reason is not null").select("document", "record", "reason").unionByName(unnamed)
     rejected.write.mode("overwrite").parquet(quarantine_path)
-    seasons = sorted(r[0] for r in parsed_rows(log).select("version_season").distinct().collect())
-    store.write_current(screen_time_fact(log, block_size), current_path, seasons)
+    fact = staged(store.labelled_fact(log, block_size), "labelled-fact")
+    seasons = sorted(r[0] for r in fact.select("version_season").distinct().collect())
+    store.write_current(fact.where("episode is not null"), current_path, seasons)
     store.write_quality_report(log, quality_path)
     if facts_path is not None:
-        store.facts_by_interval_write(spark, log, facts_path, block_size)
+        store.save_labelled(fact, facts_path)
     return store.read_current(spark, current_path).where(F.col("version_season").isin(*seasons))
