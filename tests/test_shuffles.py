@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from screentime.operators import blocks, coappearance, matching, model, quality
-from screentime.plans import store
+from screentime.plans import jobs, store
 from screentime.sources.tables import FRAME_LOG
 
 
@@ -82,3 +82,10 @@ def test_saved_tables_read_the_log_once_for_each_result(spark, log, tmp_path):
     assert n_read.value == n_rows
     store.write_quality_report(rows, str(tmp_path / "quality"))
     assert n_read.value <= 4 * n_rows
+
+
+def test_fact_slice_takes_the_label_from_the_saved_table(spark, log, tmp_path, monkeypatch):
+    log.write.parquet(str(tmp_path / "frame_log.parquet"))
+    monkeypatch.delattr(jobs, "_labels")  # would read the log again
+    rows = jobs.fact_slice(spark, str(tmp_path)).collect()
+    assert rows and {(r["version_season"], r["sampling_interval"]) for r in rows} == {("US2", 5)}
