@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from screentime.operators import blocks, coappearance, matching, model, quality
+from screentime.operators import analytics, blocks, coappearance, grid, intervals, matching, model, quality, reports, timeline
+from screentime.operators.frames import distinct_frames
 from screentime.plans import jobs, store
 from screentime.sources.tables import FRAME_LOG
 
@@ -37,11 +38,15 @@ def counted(df):
     return df.mapInArrow(rows, df.schema), n_read
 
 
+def final_plan(df) -> list[str]:
+    """The lines of the plan that a query has run."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].split("\n")
+
+
 def exchanges(df) -> int:
     """Shuffles that a query has run."""
-    df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    return sum("Exchange hashpartitioning" in line and "Reused" not in line for line in final.split("\n"))
+    return sum("Exchange hashpartitioning" in line and "Reused" not in line for line in final_plan(df))
 
 
 @pytest.mark.parametrize("job", [blocks.screen_time_fact, quality.conflicting_frames, quality.late_frames])
@@ -89,3 +94,8 @@ def test_fact_slice_takes_the_label_from_the_saved_table(spark, log, tmp_path, m
     monkeypatch.delattr(jobs, "_labels")  # would read the log again
     rows = jobs.fact_slice(spark, str(tmp_path)).collect()
     assert rows and {(r["version_season"], r["sampling_interval"]) for r in rows} == {("US2", 5)}
+
+
+@pytest.mark.parametrize("job", [blocks.screen_time_fact, blocks.labelled_fact])
+def test_frames_are_computed_once(log, job):
+    assert not [line for line in final_plan(job(log)) if "ReusedExchange" in line]
