@@ -57,7 +57,7 @@ def test_one_shuffle_serves_all_steps(log, job):
 def test_scores_are_found_in_one_join(spark, log):
     rows = [("us1E01_00005.png", [0.9]), ("us1E01_00010.png", [0.9, 0.1])]
     scores = spark.createDataFrame(rows, "file string, scores array<double>")
-    assert exchanges(matching.scored_frames(log, scores)) == 3  # frames by episode, then frames and scores by file
+    assert exchanges(matching.scored_frames(log, scores)) == 2  # frames and scores, both by episode
 
 
 def test_exit_model_computes_the_fact_once(spark, log):
