@@ -99,3 +99,7 @@ def test_fact_slice_takes_the_label_from_the_saved_table(spark, log, tmp_path, m
 @pytest.mark.parametrize("job", [blocks.screen_time_fact, blocks.labelled_fact])
 def test_frames_are_computed_once(log, job):
     assert not [line for line in final_plan(job(log)) if "ReusedExchange" in line]
+
+
+def test_names_are_parsed_once(log):
+    assert not [line for line in final_plan(timeline.season_timeline(log)) if "Filter" in line and "regexp" in line]
