@@ -101,24 +101,20 @@ def interval_totals(
 
 def interval_comparison(totals: DataFrame, source_x: str, source_y: str) -> DataFrame:
     """Per person, total minutes under run ``x`` against run ``y`` side by side,
-    for seasons where both runs have different, non-NULL interval labels."""
+    for seasons where both runs have different, non-NULL interval labels.
+
+    A window over the season's totals finds its two labels, so the totals are
+    computed once."""
     if source_x == source_y:
         raise ValueError(f"compare two different runs, got {source_x!r} twice")
     is_x = F.col("source") == source_x
     is_y = F.col("source") == source_y
-    seasons = (
-        totals.groupBy("version_season")
-        .agg(
-            F.max(F.when(is_x, F.col("sampling_interval"))).alias("interval_x"),
-            F.max(F.when(is_y, F.col("sampling_interval"))).alias("interval_y"),
-        )
-        .where(
-            F.col("interval_x").isNotNull()
-            & F.col("interval_y").isNotNull()
-            & (F.col("interval_x") != F.col("interval_y"))
-        )
-    )
-    both = totals.where(is_x | is_y).join(seasons, "version_season")
+    season = Window.partitionBy("version_season")
+    both = totals.where(is_x | is_y).select(
+        "*",
+        F.max(F.when(is_x, F.col("sampling_interval"))).over(season).alias("interval_x"),
+        F.max(F.when(is_y, F.col("sampling_interval"))).over(season).alias("interval_y"),
+    ).where("interval_x <> interval_y")
     return both.groupBy("version_season", "castaway_id", "full_name", "interval_x", "interval_y").agg(
         (F.sum(F.when(is_x, F.col("total_screen_time"))) / F.lit(60.0)).alias("x"),
         (F.sum(F.when(is_y, F.col("total_screen_time"))) / F.lit(60.0)).alias("y"),

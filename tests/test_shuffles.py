@@ -103,3 +103,12 @@ def test_frames_are_computed_once(log, job):
 
 def test_names_are_parsed_once(log):
     assert not [line for line in final_plan(timeline.season_timeline(log)) if "Filter" in line and "regexp" in line]
+
+
+def test_comparison_computes_the_totals_once(spark):
+    rows = [("a", "US1", 5, "x", "X", 60), ("b", "US1", 1, "x", "X", 120), ("a", "US2", 5, "x", "X", 60), ("b", "US2", 5, "x", "X", 60)]
+    columns = "source string, version_season string, sampling_interval int, castaway_id string, full_name string, total_screen_time bigint"
+    totals, n_read = counted(spark.createDataFrame(rows, columns))
+    points = reports.comparison_in_range(reports.interval_comparison(totals, "a", "b"))
+    assert [tuple(r) for r in points.collect()] == [("US1", "x", "X", 5, 1, 1.0, 2.0)]
+    assert n_read.value == len(rows)
