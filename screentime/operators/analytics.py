@@ -201,17 +201,23 @@ def rerun_frame_agreement(frames_a: DataFrame, frames_b: DataFrame) -> DataFrame
     """How often two detector runs name the same people at shared seconds.
 
     Only episodes with an interval in both runs; per shared second the ids
-    (labels without an id ignored) are compared as multisets."""
+    (labels without an id ignored) are compared as multisets.
 
-    def ok(frames: DataFrame, name: str) -> DataFrame:
-        framed = frames_with_interval(frames)
+    Such an episode has one frame a second in each run. Both runs' frames are
+    sorted together where the episode is, and a shared second is two rows in
+    succession; a join by second would shuffle all frames again."""
+
+    def ok(frames: DataFrame) -> DataFrame:
         ids = F.array_sort(F.filter(F.col("ids"), lambda x: x.isNotNull()))
-        return framed.select(*KEYS, "episode_ts", F.coalesce(ids, F.array().cast("array<string>")).alias(name))
+        ids = F.coalesce(ids, F.array().cast("array<string>"))
+        return frames_with_interval(frames).select(*KEYS, "episode_ts", ids.alias("ids"))
 
-    shared = ok(frames_a, "_a").join(ok(frames_b, "_b"), [*KEYS, "episode_ts"])
-    per = shared.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("n_shared"),
-        F.count(F.when(F.col("_a") == F.col("_b"), 1)).alias("n_equal"),
+    before = lambda c: F.lag(c).over(Window.partitionBy(*KEYS).orderBy("episode_ts"))
+    both = ok(frames_a).unionByName(ok(frames_b)).select(
+        *KEYS, (before("episode_ts") == F.col("episode_ts")).alias("shared"), (before("ids") == F.col("ids")).alias("equal")
+    )
+    per = both.where("shared").groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("n_shared"), F.count(F.when(F.col("equal"), 1)).alias("n_equal")
     )
     return per.withColumn("agreement", (F.col("n_equal") / F.col("n_shared")).cast("double"))
 

@@ -112,3 +112,10 @@ def test_comparison_computes_the_totals_once(spark):
     points = reports.comparison_in_range(reports.interval_comparison(totals, "a", "b"))
     assert [tuple(r) for r in points.collect()] == [("US1", "x", "X", 5, 1, 1.0, 2.0)]
     assert n_read.value == len(rows)
+
+
+def test_runs_meet_where_their_episodes_are(log):
+    rerun = log.where("file not like '%_00010.png'")
+    agreement = analytics.rerun_frame_agreement(distinct_frames(log), distinct_frames(rerun))
+    assert exchanges(agreement) == 2
+    assert {(r["n_shared"], r["n_equal"]) for r in agreement.collect()} == {(7, 7)}
