@@ -74,19 +74,16 @@ def exit_label_order(report: DataFrame) -> DataFrame:
     return per_label.withColumn("sort_key", F.row_number().over(order).cast("int"))
 
 
-def interval_totals(
-    runs: dict[str, tuple[DataFrame, DataFrame]],
-    castaways: DataFrame,
-) -> DataFrame:
+def interval_totals(runs: dict[str, DataFrame], castaways: DataFrame) -> DataFrame:
     """Total screen seconds per person and season for each detector run.
 
-    ``runs`` maps a source name to (fact, season labels); the label table has
-    version_season and sampling_interval. The name is the cast list's full
-    name, or the id in title case when there is none."""
+    ``runs`` maps a source name to its fact, tagged with the season's
+    ``sampling_interval``. The name is the cast list's full name, or the id in
+    title case when there is none."""
     cast = castaways.select(*SEASON_ID, F.col("full_name").alias("_name"))
     out = None
-    for source, (fact, labels) in runs.items():
-        tagged = fact.join(labels, "version_season", "left").join(cast, SEASON_ID, "left")
+    for source, fact in runs.items():
+        tagged = fact.join(cast, SEASON_ID, "left")
         name = F.coalesce(F.col("_name"), title_case(F.col("castaway_id")))
         totals = tagged.groupBy(
             F.lit(source).alias("source"),
