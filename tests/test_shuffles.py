@@ -119,3 +119,11 @@ def test_runs_meet_where_their_episodes_are(log):
     agreement = analytics.rerun_frame_agreement(distinct_frames(log), distinct_frames(rerun))
     assert exchanges(agreement) == 2
     assert {(r["n_shared"], r["n_equal"]) for r in agreement.collect()} == {(7, 7)}
+
+
+def test_many_seasons_are_written_by_several_tasks(spark, tmp_path):
+    rows = [("a", 1, 5, f"US{k}", 5) for k in range(40)]
+    store.write_facts(spark.createDataFrame(rows, store.FACTS_BY_INTERVAL), str(tmp_path))
+    files = [f.name for f in tmp_path.glob("rows/**/part-*.parquet")]
+    assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 1
+    assert store.read_facts(spark, str(tmp_path)).count() == 40
