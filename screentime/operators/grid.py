@@ -10,7 +10,7 @@ dropping empty ticks keeps exactly the frames with ``second >= i`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screentime.operators.frames import KEYS
@@ -55,17 +55,29 @@ def grid_frame_join(frames: DataFrame, intervals: DataFrame) -> DataFrame:
     has_frame tells whether a frame sits on the tick; n_ids counts the ids its
     labels yield (0 for an empty or NULL list, NULL without a frame). ``ids``
     carries the frame's ids for the tables built on this one.
+
+    Ticks and frames of an episode are already together, so they are stacked and
+    matched there; a join by second would shuffle all frames again.
     """
-    ticks = time_grid(intervals)
-    on_grid = frames.select(*KEYS, "episode_ts", "ids", F.lit(True).alias("has_frame"))
-    joined = ticks.join(on_grid, [*KEYS, "episode_ts"], "left")
-    has_frame = F.coalesce(F.col("has_frame"), F.lit(False))
+    ticks = time_grid(intervals).withColumn("has_frame", F.lit(False))
+    taken = frames.select(*KEYS, "episode_ts", "ids", F.lit(True).alias("has_frame"))
+    second = Window.partitionBy(*KEYS, "episode_ts")
+    both = ticks.unionByName(taken, allowMissingColumns=True).select(
+        *KEYS,
+        "episode_ts",
+        F.max("sampling_interval").over(second).alias("sampling_interval"),
+        "has_frame",
+        F.max("has_frame").over(second).alias("_taken"),
+        "ids",
+    )
+    has_frame = F.col("has_frame")
+    matched = both.where(F.col("sampling_interval").isNotNull() & (has_frame | ~F.col("_taken")))
     n_ids = F.when(has_frame, F.coalesce(F.size(_named_ids(F.col("ids"))), F.lit(0)))
-    return joined.select(
+    return matched.select(
         *KEYS,
         "episode_ts",
         "sampling_interval",
-        has_frame.alias("has_frame"),
+        "has_frame",
         n_ids.cast("int").alias("n_ids"),
         "ids",
     )

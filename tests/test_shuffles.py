@@ -127,3 +127,8 @@ def test_many_seasons_are_written_by_several_tasks(spark, tmp_path):
     files = [f.name for f in tmp_path.glob("rows/**/part-*.parquet")]
     assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 1
     assert store.read_facts(spark, str(tmp_path)).count() == 40
+
+
+def test_ticks_meet_frames_where_their_episodes_are(log):
+    frames = distinct_frames(log)
+    assert exchanges(grid.grid_frame_join(frames, intervals.episode_sampling_interval(frames))) == 1
