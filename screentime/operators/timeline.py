@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from screentime.operators.blocks import detections, fact_ctes
+from screentime.operators.blocks import fact_ctes, occurrences, on_grid
 from screentime.operators.frames import KEYS, distinct_frames
-from screentime.operators.intervals import episode_sampling_interval
+from screentime.operators.intervals import episode_sampling_interval, timed_frames
 from screentime.operators.sql import with_ctes
 
 TIMELINE_COLUMNS = ["version_season", "season_ts", "episode", "episode_ts", "castaway_id", "screen_time"]
@@ -31,7 +31,7 @@ def episode_starts(intervals: DataFrame) -> DataFrame:
 def season_timeline(log: DataFrame) -> DataFrame:
     """Seconds on screen (not rounded to blocks) per season, episode, counted second and id."""
     frames = distinct_frames(log)
-    seen = detections(frames).groupBy(*KEYS, "episode_ts", "castaway_id").agg(F.sum("sampling_interval").cast("bigint").alias("screen_time"))
+    seen = occurrences(on_grid(timed_frames(frames))).groupBy(*KEYS, "episode_ts", "castaway_id").agg(F.sum("sampling_interval").cast("bigint").alias("screen_time"))
     timed = seen.join(episode_starts(episode_sampling_interval(frames)), KEYS)
     return timed.withColumn("season_ts", F.col("starts_at") + F.col("episode_ts")).select(*TIMELINE_COLUMNS)
 
