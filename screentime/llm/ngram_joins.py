@@ -16,8 +16,11 @@ differ by a single element in one of the others, and are found by its
 contents with one element deleted, which cost an entry for each element.
 
 Most entries belong to one set alone. The entries are therefore counted first, and
-only those that several sets share are kept, with the sets that have them. These
-are compared exactly (see ``set_links``).
+only those that several sets share are kept, with the sets that have them. Spare
+segments that are not empty count as well: a linked pair mostly shares three entries
+or more. Entries of few sets are listed as pairs, and pairs that share too few of them
+are dropped. What is left, and the sets of entries that many share, is compared
+exactly (see ``set_links``).
 """
 
 from __future__ import annotations
@@ -31,7 +34,10 @@ from pyspark.sql import functions as F
 
 from screentime.llm.set_links import linked_classes
 from screentime.llm.words import NOT_SPACE, bit_table, hashed_rows, in_table, mixed, shingle_sets, shingles, slices, wanted_sets
-from screentime.session import staged
+from screentime.session import remove_staged, staged, staged_folders
+
+#: An entry that up to so many sets share is listed as pairs.
+FEW = 8
 
 _LITTLE = 1e-6
 
@@ -61,8 +67,14 @@ def index_entries(elements: np.ndarray, counts: np.ndarray, similarity: float) -
 
     ``elements`` holds the sets' hashes one set after the other, ``counts`` their
     sizes. Any two different sets that reach the similarity share an entry."""
+    return weighed_entries(elements, counts, similarity)[:2]
+
+
+def weighed_entries(elements: np.ndarray, counts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The index entries, the set that each belongs to, and how many entries of
+    its size band that set shares at least with any different set it is linked with."""
     bands = SizeBands(similarity, int(counts.max(initial=1)))
-    entries, owners = [], []
+    entries, owners, needed = [], [], []
     for below in (0, 1):  # a set is searched in its own band and in the one of smaller partners
         band = bands.of(counts) - below
         used = (band >= 0) & (counts > 0) & (bands.differing[band] > 0)  # sets that differ in nothing are equal
@@ -82,6 +94,8 @@ def index_entries(elements: np.ndarray, counts: np.ndarray, similarity: float) -
 
         n_full = np.bincount(of[full], minlength=len(counts))
         sparse = used & (segments - n_full > bands.spare[band])
+        least = np.maximum(1, 1 + bands.spare[band] - (segments - n_full))  # the agreeing segments that can't be empty
+        n_before = len(owners) - 1
         if sparse.any():
             own, deleted = sparse[owner], mixed(name + np.uint64(2))
             entries += [mixed(content + deleted)[full & sparse[of]], mixed((content + deleted)[place] - value)[own]]
@@ -89,7 +103,8 @@ def index_entries(elements: np.ndarray, counts: np.ndarray, similarity: float) -
             bare = np.flatnonzero(sparse & (2 * n_full <= bands.differing[band]))  # too few segments for the argument
             entries.append(mixed(band[bare].astype(np.uint64) + np.uint64(3)))
             owners.append(bare)
-    return np.concatenate(entries), np.concatenate(owners)
+        needed += [least[x] for x in owners[n_before:]]
+    return np.concatenate(entries), np.concatenate(owners), np.concatenate(needed)
 
 
 def _described(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
@@ -114,8 +129,8 @@ def _described(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.R
 
 
 def shared_entries(texts: DataFrame, wanted: DataFrame, n_words: int, similarity: float) -> DataFrame:
-    """The index of the wanted rows of ``texts`` (row, text): bucket and b, a row
-    that has this entry, for all entries of several rows.
+    """The index of the wanted rows of ``texts`` (row, text): bucket, b (a row that
+    has this entry) and needed (see ``weighed_entries``), for all entries of several rows.
 
     The entries are made twice, which costs less than to keep them: once to count
     them, and once to pick those that several rows share."""
@@ -124,16 +139,35 @@ def shared_entries(texts: DataFrame, wanted: DataFrame, n_words: int, similarity
     def entries(picked: np.ndarray | None = None) -> DataFrame:
         def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, elements, counts in wanted_sets(batches, table, n_words, NOT_SPACE):
-                buckets, owners = index_entries(elements, counts, similarity)
+                buckets, owners, needed = weighed_entries(elements, counts, similarity)
                 if picked is not None:
                     kept = in_table(picked, buckets)
-                    buckets, owners = buckets[kept], owners[kept]
-                yield pa.RecordBatch.from_arrays([pa.array(buckets.view(np.int64)), rows.take(pa.array(owners))], ["bucket", "b"])
+                    buckets, owners, needed = buckets[kept], owners[kept], needed[kept]
+                columns = [pa.array(buckets.view(np.int64)), rows.take(pa.array(owners)), pa.array(needed)]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "b", "needed"])
 
-        return hashed_rows(texts).mapInArrow(indexed, "bucket bigint, b bigint")
+        return hashed_rows(texts).mapInArrow(indexed, "bucket bigint, b bigint, needed bigint")
 
     shared = staged(entries().groupBy("bucket").count().where("count > 1").select("bucket"), "shared-buckets")
-    return staged(entries(bit_table(shared)).join(shared, "bucket").distinct(), "index")
+    index = entries(bit_table(shared)).join(shared, "bucket")
+    return staged(index.groupBy("bucket", "b").agg(F.min("needed").alias("needed")), "index")
+
+
+def candidates(index: DataFrame, few: int = FEW) -> tuple[DataFrame, DataFrame]:
+    """What may be linked by an index (bucket, b, needed): the rows (bucket, b) of
+    buckets with more than ``few`` sets, and the pairs (a, b) of the other buckets
+    that share as many of them as linked sets do.
+
+    A pair that also shares a larger bucket may be missing among the pairs."""
+    enough = index.groupBy("b").agg(F.count("bucket").alias("n"), F.min("needed").alias("least")).where("n >= least").select("b")
+    index = index.join(enough, "b")
+    sizes = index.groupBy("bucket").agg(F.count("b").alias("size")).where("size > 1")
+    filled = staged(index.join(sizes, "bucket"), "entries")
+    small = filled.where(F.col("size") <= few)
+    one, other = small.select("bucket", F.col("b").alias("a"), F.col("needed").alias("needed_a")), small.select("bucket", "b", "needed")
+    pairs = one.join(other, "bucket").where("a < b").groupBy("a", "b")
+    pairs = pairs.agg(F.count("bucket").alias("n"), F.min(F.greatest("needed", "needed_a")).alias("least")).where("n >= least")
+    return filled.where(F.col("size") > few).select("bucket", "b"), staged(pairs.select("a", "b"), "entry-pairs")
 
 
 def ngram_components(documents: DataFrame, n_words: int = 4, similarity: float = 0.85) -> DataFrame:
@@ -147,7 +181,8 @@ def ngram_components(documents: DataFrame, n_words: int = 4, similarity: float =
     component_id. Other columns are not read."""
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    texts = staged(texts, "texts")
+    with staged_folders() as text_folder:
+        texts = staged(texts, "texts")
     described = texts.mapInArrow(
         lambda batches: _described(batches, n_words),
         f"row bigint, doc_id {kind}, n_shingles bigint, digest_1 bigint, digest_2 bigint",
@@ -158,8 +193,11 @@ def ngram_components(documents: DataFrame, n_words: int = 4, similarity: float =
     firsts = staged(full.groupBy("copy").agg(F.min("row").alias("first"), F.min("doc_id").alias("own_id")), "different-sets")
 
     index = shared_entries(texts, firsts.select(F.col("first").alias("row")), n_words, similarity)
-    sets = staged(shingle_sets(texts, index.select(F.col("b").alias("row")).distinct(), n_words, NOT_SPACE), "shingle-sets")
-    classes = linked_classes(index, sets, similarity)
+    members, pairs = candidates(index)
+    wanted = members.select("b").union(pairs.select("a")).union(pairs.select("b")).distinct().toDF("row")
+    sets = staged(shingle_sets(texts, wanted, n_words, NOT_SPACE), "shingle-sets")
+    remove_staged(documents.sparkSession, text_folder)  # the sets replace the texts from here on
+    classes = linked_classes(members, sets, similarity, pairs)
 
     linked = firsts.join(classes.withColumnRenamed("node", "first"), "first")
     heads = linked.groupBy("component").agg(F.min("own_id").alias("head"))

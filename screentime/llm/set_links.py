@@ -59,12 +59,13 @@ def _left_apart(known: DataFrame, classes: DataFrame, sets: DataFrame, h: float)
     marks = F.concat(F.array_except("runs_b", "runs_a"), F.array_except("runs_a", "runs_b"))
     sizes = F.size("runs_a").alias("size_a"), F.size("runs_b").alias("size")
     differing = _side_by_side(rows.join(several, "a"), sets).select("a", "b", "class", (F.col("class") == F.col("home")).alias("at_home"), *sizes, marks.alias("marks"))
+    differing = differing.withColumn("n_marks", F.size("marks"))
     differing = staged(differing, "marks")
     each = differing.select("a", "b", "class", F.explode("marks").alias("mark"))
     common = each.groupBy("a", "mark").agg(F.count("b").alias("holders"), F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
     common = staged(each.join(common.select("a", "mark", "holders"), ["a", "mark"]), "common-marks")
 
-    n_marks, n_common = F.size("marks"), F.col("n_common")
+    n_marks, n_common = F.col("n_marks"), F.col("n_common")
     counted = differing.join(common.groupBy("a", "b").agg(F.count("mark").alias("n_common")), ["a", "b"])
     least = F.ceil((n_marks - h * (F.col("size") + F.col("size_a"))) / (1 + h) - _LITTLE)  # marks shared with any set it is linked with
     apart = n_marks - n_common - h * F.col("size")
@@ -87,21 +88,26 @@ def _left_apart(known: DataFrame, classes: DataFrame, sets: DataFrame, h: float)
     return pairs.select(F.col("x").alias("a"), F.col("x_y").alias("b")).distinct()
 
 
-def linked_classes(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def linked_classes(members: DataFrame, sets: DataFrame, similarity: float, pairs: DataFrame | None = None) -> DataFrame:
     """node and component (its smallest node) for each set that is linked.
 
     ``members`` has bucket and b, the number of a set; only sets of a common
-    bucket are linked. ``sets`` has row (that number) and runs, an array of
+    bucket, and those of ``pairs`` (a, b), are linked. ``sets`` has row (that number) and runs, an array of
     different elements. Sets without elements are linked with nothing."""
     h = (1 - similarity) / (1 + similarity)
 
-    def compared(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame, sets: DataFrame = sets) -> DataFrame:
         shared: Column = F.size(F.array_intersect("runs_a", "runs_b"))
         enough = shared >= similarity * (F.size("runs_a") + F.size("runs_b") - shared) - _LITTLE
-        return _side_by_side(pairs, sets).select("a", "b", ((shared > 0) & enough).alias("linked"))
+        return _side_by_side(pairs, sets).select(*pairs.columns, ((shared > 0) & enough).alias("linked"))
 
-    known = staged(compared(staged(_central(members), "bucket-pairs")), "compared")
+    first = _central(members).withColumn("central", F.lit(True))
+    if pairs is not None:
+        first = first.unionByName(pairs.select("a", "b", F.lit(False).alias("central")))
+    known = staged(compared(staged(first, "bucket-pairs")), "compared")
     links = known.where("linked").select("a", "b")
     classes = staged(connected_components(links, "a", "b"), "classes")
-    more = staged(compared(staged(_left_apart(known, classes, sets, h), "pairs-apart")).where("linked").select("a", "b"), "links-apart")
+    apart = staged(_left_apart(known.where("central"), classes, sets, h), "pairs-apart")
+    few = sets.join(apart.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "row", "left_semi")
+    more = staged(compared(apart, few).where("linked").select("a", "b"), "links-apart")
     return classes if more.isEmpty() else staged(connected_components(links.unionByName(more), "a", "b"), "classes")

@@ -7,7 +7,8 @@ import random
 import numpy as np
 import pytest
 
-from screentime.llm.ngram_joins import document_components, index_entries, ngram_components
+from screentime.llm.ngram_joins import candidates, document_components, index_entries, ngram_components, weighed_entries
+from screentime.session import staged_folders
 from tests.llm.texts import LOWER, TOKEN
 
 SCHEMA = "doc_id bigint, text string, row string, component_id int"
@@ -56,6 +57,35 @@ def test_any_linked_pair_shares_an_entry(similarity):
             assert np.intersect1d(entries[owners == 0], entries[owners == 1]).size, (size, gone, new)
 
 
+def test_linked_pairs_share_as_many_entries_as_needed():
+    rng = np.random.default_rng(3)
+    for size in [*range(2, 80, 3), 400, 2000]:
+        for _ in range(10):
+            one = rng.integers(0, 2**63, size).astype(np.uint64)
+            n = rng.integers(0, int(0.15 * size / 1.85) + 1)  # so many elements are replaced
+            two = np.concatenate((one[n:], rng.integers(0, 2**63, n).astype(np.uint64)))
+            if n:
+                entries, owners, needed = weighed_entries(np.concatenate((one, two)), np.array([size, size]), 0.85)
+                n_shared = np.intersect1d(entries[owners == 0], entries[owners == 1]).size
+                assert n_shared >= max(needed[owners == 0].min(), needed[owners == 1].min()), (size, n)
+
+
+def test_pairs_that_share_too_few_entries_are_dropped(spark):
+    rows = [(k, b, 3) for k in range(3) for b in (1, 2)] + [(3, 2, 3), (3, 3, 3), (4, 3, 3), (4, 4, 3), (5, 3, 3), (5, 5, 1)]
+    rows += [(6, b, 1) for b in range(20, 26)]
+    members, pairs = candidates(spark.createDataFrame(rows, "bucket long, b long, needed long"), few=5)
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2)]
+    assert sorted(tuple(r) for r in members.collect()) == [(6, b) for b in range(20, 26)]
+
+
+def test_no_copy_of_the_texts_is_left(spark):
+    rows = [(k, f"one two three four five {k % 3}", "x", 1) for k in range(9)]
+    with staged_folders() as folders:
+        assert ngram_components(spark.createDataFrame(rows, SCHEMA)).count() == 9
+    exists = lambda path: (p := spark._jvm.org.apache.hadoop.fs.Path(path)).getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+    assert folders and not [f for f in folders if exists(f) and "text" in spark.read.parquet(f).columns]
+
+
 def test_equals_all_pairs(spark):
     rng = random.Random(4)
     word = lambda: f"w{rng.randrange(5000)}"
